@@ -213,3 +213,35 @@ def lookback_requests(countries: DataFrame, as_of: str, lookback_days: int = 30)
     start, end = expected_window(F.to_date(F.lit(as_of)), lookback_days)
     return countries.select("country_name", "latitude", "longitude",
                             start.alias("start_date"), end.alias("end_date"))
+
+
+# Reference SQL (DuckDB) over tables registered under their own names.
+DUPLICATE_LANDINGS_SQL = """
+SELECT 'weather_feed' AS source, fetch_id AS landing_id, count(*) AS copies
+FROM weather_feed GROUP BY fetch_id HAVING count(*) > 1
+UNION ALL
+SELECT 'country_feed', response_id, count(*) FROM country_feed GROUP BY response_id HAVING count(*) > 1"""
+
+LOOKBACK_REQUESTS_SQL = """
+SELECT country_name, latitude, longitude,
+       CAST(DATE '2025-12-31' - INTERVAL 5 DAY - INTERVAL 29 DAY AS DATE) AS start_date,
+       CAST(DATE '2025-12-31' - INTERVAL 5 DAY AS DATE) AS end_date
+FROM countries"""
+
+OFF_SCHEDULE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, run_id, country_name, start_date, end_date
+           FROM weather_feed ORDER BY request_id),
+     j AS (SELECT r.request_id, r.run_id, r.country_name,
+                  try_strptime(r.start_date, '%Y-%m-%d')::DATE AS start_date,
+                  try_strptime(r.end_date, '%Y-%m-%d')::DATE AS end_date,
+                  CAST(l.as_of - INTERVAL 5 DAY - (l.lookback_days - 1) * INTERVAL 1 DAY AS DATE) AS expected_start,
+                  CAST(l.as_of - INTERVAL 5 DAY AS DATE) AS expected_end, l.run_id IS NULL AS no_run
+           FROM r LEFT JOIN run_log l ON l.run_id = r.run_id)
+SELECT request_id, run_id, country_name, start_date, end_date, expected_start, expected_end FROM j
+WHERE no_run OR start_date IS DISTINCT FROM expected_start OR end_date IS DISTINCT FROM expected_end"""
+
+RATE_LIMITED_LOCATIONS_SQL = """
+WITH f AS (SELECT DISTINCT country_name, fetch_id, http_status FROM weather_feed)
+SELECT country_name, count(*) AS attempts, count(*) FILTER (WHERE http_status = 429) AS rate_limited,
+       (count(*) FILTER (WHERE http_status = 429))::DOUBLE / count(*) AS share
+FROM f GROUP BY country_name ORDER BY rate_limited DESC, country_name LIMIT 10"""
