@@ -143,3 +143,10 @@ def refreshed_period_summary(country_feed: DataFrame, countries: DataFrame,
     new_countries = country_load(country_feed, countries, run_ts)
     new_daily = weather_load(weather_feed, daily, countries, run_log, run_ts)
     return period_summary(new_daily, new_countries)
+
+
+def flatten_countries_latest(country_feed: DataFrame) -> DataFrame:
+    """The last valid record per country name, ordered as the country load applies them."""
+    records = flatten_countries(country_feed)
+    return latest_per_key(records, ["country_name"], ["fetched_at", "response_id", "position"],
+                          COUNTRY_COLUMNS[1:])
