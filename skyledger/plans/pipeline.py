@@ -22,6 +22,7 @@ from skyledger.operators.upsert import merge_replace
 from skyledger.operators.weather_payloads import DAILY_COLUMNS, malformed_payloads
 from skyledger.plans import jobs, views
 from skyledger.plans.warehouse import MONTH, Warehouse, with_month
+from skyledger.session import ensure_rdd_checkpoint_dir
 from skyledger.sources import http
 from skyledger.sources.tables import SCHEMAS
 
@@ -83,6 +84,7 @@ def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFra
     """Load the landed feeds into the warehouse, then register views, verify and preview."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     token = token or f"run-{str(run_ts).replace(' ', 'T').replace(':', '')}"
+    ensure_rdd_checkpoint_dir(spark)
     wh = Warehouse(spark, warehouse_root)
     wh.ensure_tables()
     load_countries(wh, country_feed, run_ts, token)

@@ -82,24 +82,33 @@ class Warehouse:
 
     def commit(self, table: str, state: DataFrame, token: str, months_only: bool = False) -> None:
         """Replace ``table`` (or, with ``months_only``, the months present in
-        ``state``) by ``state``, via a staged copy named by ``token``.
+        ``state``, through dynamic partition overwrite) by ``state``, via a
+        staged copy named by ``token``.
 
         If a complete staged copy for ``token`` exists (a stopped run), it is
         committed as is. Staging made by this call is removed after the commit.
         """
-        staged = self._staging(table, token)
+        self.commit_to(self.path(table), table, state, token, MONTH if months_only else None)
+
+    def commit_to(self, target: str, name: str, state: DataFrame, token: str,
+                  partition_by: str | None = None) -> None:
+        """``commit`` for any table folder ``target``; ``name`` labels the staging.
+
+        With ``partition_by`` only the partitions present in ``state`` are replaced.
+        """
+        staged = self._staging(name, token)
         made_here = False
         if not self.exists(f"{staged}/_SUCCESS"):
             writer = state.write.mode("overwrite")
-            if months_only:
-                writer = writer.partitionBy(MONTH)
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
             writer.parquet(staged)
             made_here = True
         staged_df = self.spark.read.parquet(staged)
         writer = staged_df.write.mode("overwrite")
-        if months_only:
-            writer = writer.partitionBy(MONTH).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+        if partition_by:
+            writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(target)
         if made_here:
             fs, hpath = self._fs(staged)
             fs.delete(hpath, True)

@@ -296,3 +296,49 @@ def refreshed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "country_feed"), _t(spark, tables_dir, "countries"),
         _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "daily_weather"),
         _t(spark, tables_dir, "run_log"))
+
+
+# Streams: each consumes the whole landed table with an available-now trigger
+# and returns the resulting table.
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    import uuid
+
+    from skyledger.session import job_scratch_root
+    base = f"{job_scratch_root(spark)}/skyledger-streams/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{base}/tables", f"{base}/checkpoint"
+
+
+def weather_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyledger.streaming import loads
+    root, ckpt = _stream_dirs(spark, "weather")
+    feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
+    loads.weather_stream_load(spark, feed, _t(spark, tables_dir, "daily_weather"),
+                              _t(spark, tables_dir, "countries"), _t(spark, tables_dir, "run_log"),
+                              root, ckpt).awaitTermination()
+    return loads.weather_stream_result(spark, root)
+
+
+def raw_weather_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyledger.streaming import loads
+    root, ckpt = _stream_dirs(spark, "raw-weather")
+    feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
+    loads.raw_weather_stream_upsert(spark, feed, _t(spark, tables_dir, "raw_weather"), root,
+                                    ckpt).awaitTermination()
+    return loads.raw_weather_stream_result(spark, root)
+
+
+def country_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyledger.streaming import loads
+    root, ckpt = _stream_dirs(spark, "countries")
+    feed = loads.feed_stream(spark, tables_dir, "country_feed", "country_feed.parquet")
+    loads.country_stream_load(spark, feed, _t(spark, tables_dir, "countries"), root,
+                              ckpt).awaitTermination()
+    return loads.country_stream_result(spark, root)
+
+
+def fetch_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyledger.streaming import loads
+    root, ckpt = _stream_dirs(spark, "fetch-counts")
+    feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
+    loads.fetch_counts_stream(spark, feed, root, ckpt).awaitTermination()
+    return loads.fetch_counts_result(spark, root)

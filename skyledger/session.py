@@ -43,3 +43,23 @@ def shared_checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return path.rstrip("/")
+
+
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared folder when it is not set yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{shared_checkpoint_dir(spark)}/skyledger-rdd"
+    sc.setCheckpointDir(folder)
+    return folder
+
+
+def job_scratch_root(spark: SparkSession) -> str:
+    """Where jobs keep their working tables: the shared checkpoint folder, or
+    else the session's SQL warehouse folder (shared storage on a cluster)."""
+    try:
+        return shared_checkpoint_dir(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
