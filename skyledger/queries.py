@@ -342,3 +342,19 @@ def fetch_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
     loads.fetch_counts_stream(spark, feed, root, ckpt).awaitTermination()
     return loads.fetch_counts_result(spark, root)
+
+
+def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run over the landed feeds into a fresh warehouse; returns the check report.
+
+    The warehouse lives under the job scratch folder (the shared checkpoint
+    folder on a cluster).
+    """
+    import uuid
+
+    from skyledger.plans.pipeline import run_pipeline
+    from skyledger.session import job_scratch_root
+    root = f"{job_scratch_root(spark)}/skyledger-warehouse/{uuid.uuid4().hex[:12]}"
+    result = run_pipeline(spark, root, _t(spark, tables_dir, "country_feed"),
+                          _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "run_log"))
+    return result.report
