@@ -17,12 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.weather_payloads import attempt_succeeded
+from skyledger.operators.weather_payloads import attempt_succeeded, spread
 
 
 def attempt_rows(feed: DataFrame) -> DataFrame:
     """One narrow row per landing: ids, attempt number, status and success flag."""
-    return feed.select("fetch_id", "request_id", "run_id", "country_name", "attempt",
+    return spread(feed).select("fetch_id", "request_id", "run_id", "country_name", "attempt",
                        "fetched_at", "http_status",
                        attempt_succeeded(F.col("http_status"), F.col("body")).alias("succeeded"))
 

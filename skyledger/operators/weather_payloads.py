@@ -26,6 +26,21 @@ _OK_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
                "allowNonNumericNumbers": "true"}
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over the cluster before costly per-row parsing when the scan
+    produced fewer tasks than there are cores (one large file or row group).
+
+    With ``keys`` the rows are hash-partitioned on them, so a later
+    de-duplication or aggregation on those keys reuses the partitioning. On a
+    large input the scan already yields far more tasks than cores and this
+    adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df
+
+
 def json_body_ok(body: Column) -> Column:
     """True when ``body`` parses as JSON (bare NaN and Infinity allowed).
 
@@ -52,7 +67,7 @@ def unnest_daily_series(df: DataFrame, body_col: str, keep: list[str]) -> DataFr
     become hours rounded to 2 places. The ``keep`` columns are carried along.
     """
     parsed = (df.select(*keep, parse_weather_body(F.col(body_col)).alias("_p"))
-                .filter(F.col("_p.ok")))
+              .filter(F.col("_p.ok")))
     arrays = parsed.select(
         *keep,
         daily_array(F.col("_p.daily"), "time").alias("_time"),
@@ -80,14 +95,16 @@ def parsed_daily_rows(feed: DataFrame, dedupe: bool = True) -> DataFrame:
 
     A successful fetch has HTTP 200 and a body that parses as JSON. Repeated
     landings (same ``fetch_id``) are identical, so with ``dedupe`` they are
-    removed on the small exploded rows by (fetch_id, position). Callers that
-    group by a key anyway can pass ``dedupe=False`` and let their own shuffle
-    absorb the copies.
+    removed before unnesting: one shuffle of the status-200 rows keyed by
+    ``fetch_id``, after which the parse runs spread over all tasks. Callers
+    that group by a key anyway can pass ``dedupe=False`` and let their own
+    shuffle absorb the copies.
     """
-    rows = unnest_daily_series(
-        feed.filter(F.col("http_status") == 200), "body",
-        ["fetch_id", "run_id", "country_name", "fetched_at"]).select(*PARSED_COLUMNS)
-    return rows.dropDuplicates(["fetch_id", "position"]) if dedupe else rows
+    keep = ["fetch_id", "run_id", "country_name", "fetched_at"]
+    landed = feed.filter(F.col("http_status") == 200).select(*keep, "body")
+    landed = (spread(landed, "fetch_id").dropDuplicates(["fetch_id"]) if dedupe
+              else spread(landed))
+    return unnest_daily_series(landed, "body", keep).select(*PARSED_COLUMNS)
 
 
 def malformed_payloads(feed: DataFrame) -> DataFrame:
@@ -99,7 +116,8 @@ def malformed_payloads(feed: DataFrame) -> DataFrame:
     """
     p = parse_weather_body(F.col("body"))
     has_time = daily_array(p["daily"], "time").isNotNull()
-    flagged = (feed.filter(F.col("http_status") == 200)
+    flagged = (spread(feed.filter(F.col("http_status") == 200)
+                      .select("fetch_id", "run_id", "country_name", "body"))
                .select("fetch_id", "run_id", "country_name",
                        F.when(~p["ok"], F.lit("unparsable"))
                        .when(~has_time, F.lit("no_daily_time")).alias("problem"))
@@ -109,7 +127,7 @@ def malformed_payloads(feed: DataFrame) -> DataFrame:
 
 def _successful_series(feed: DataFrame, extra: list[str]) -> DataFrame:
     """Parsed status-200 bodies with a ``daily.time`` array, one row per landing."""
-    parsed = (feed.filter(F.col("http_status") == 200)
+    parsed = (spread(feed.filter(F.col("http_status") == 200).select("fetch_id", *extra, "body"))
               .select("fetch_id", *extra, parse_weather_body(F.col("body")).alias("_p"))
               .filter(F.col("_p.ok")))
     return (parsed.select("fetch_id", *extra, F.col("_p.daily").alias("_daily"),
@@ -163,7 +181,7 @@ def measure_value_coercion(feed: DataFrame) -> DataFrame:
 
     All positions are listed, surplus elements included.
     """
-    parsed = (feed.filter(F.col("http_status") == 200)
+    parsed = (spread(feed.filter(F.col("http_status") == 200).select("fetch_id", "body"))
               .select("fetch_id", parse_weather_body(F.col("body")).alias("_p"))
               .filter(F.col("_p.ok")))
     per_variable = parsed.select(
@@ -193,7 +211,8 @@ def rebuild_daily_from_raw(raw_weather: DataFrame) -> DataFrame:
     listed twice keeps its later position: one ``max(struct(position, ...))``
     per (country_name, date), which combines map-side before the shuffle.
     """
-    rows = unnest_daily_series(raw_weather, "payload", ["country_name"])
+    rows = unnest_daily_series(spread(raw_weather.select("country_name", "payload")), "payload",
+                               ["country_name"])
     days = rows.filter(F.col("date").isNotNull())
     measures = DAILY_COLUMNS[2:]
     latest = (days.groupBy("country_name", "date")

@@ -18,8 +18,10 @@ from skyledger.operators.weather_payloads import (
     DAILY_COLUMNS,
     attempt_succeeded,
     parsed_daily_rows,
+    spread,
 )
 from skyledger.plans.views import period_summary
+from skyledger.session import ensure_rdd_checkpoint_dir
 
 MEASURES = DAILY_COLUMNS[2:]
 
@@ -56,9 +58,12 @@ def weather_batches(feed: DataFrame, countries: DataFrame) -> DataFrame:
     """Per (country_name, date, run_id): the run's winning parsed row and whether
     the group breaks a constraint (NULL date, or a name absent from countries).
 
-    Bodies are parsed once; the per-(key, run) aggregate combines map-side and
-    is what both the refusal check and the final pick read.
+    Bodies are parsed once; the per-(key, run) aggregate combines map-side. It
+    is checkpointed to the shared checkpoint folder because both the refusal
+    check and the final pick read it: without that the plan would parse every
+    body twice, and the checkpoint also cuts the lineage back to the feed.
     """
+    ensure_rdd_checkpoint_dir(feed.sparkSession)
     rows = parsed_daily_rows(feed, dedupe=False)
     per_key_run = latest_per_key(rows, ["country_name", "date", "run_id"],
                                  ["fetched_at", "fetch_id", "position"],
@@ -66,7 +71,7 @@ def weather_batches(feed: DataFrame, countries: DataFrame) -> DataFrame:
     known = countries.select("country_name", F.lit(True).alias("_known"))
     tagged = per_key_run.join(known, "country_name", "left")
     return tagged.withColumn("_bad", F.col("date").isNull() | F.col("_known").isNull()) \
-        .drop("_known")
+        .drop("_known").checkpoint()
 
 
 def accepted_daily_updates(feed: DataFrame, countries: DataFrame, run_log: DataFrame,
@@ -111,7 +116,8 @@ def raw_weather_upsert(raw_weather: DataFrame, feed: DataFrame,
     The latest is by fetched_at, ties to the higher fetch_id; the payload is the
     body text unchanged. Countries without a candidate keep their row.
     """
-    candidates = feed.filter(attempt_succeeded(F.col("http_status"), F.col("body"))) \
+    candidates = spread(feed.filter(F.col("http_status") == 200)) \
+        .filter(attempt_succeeded(F.col("http_status"), F.col("body"))) \
         .select("country_name", "fetched_at", "fetch_id", F.col("body").alias("payload"))
     return upsert(raw_weather.select("country_name", "payload", "loaded_at"), candidates,
                   ["country_name"], ["fetched_at", "fetch_id"], ["country_name", "payload"],
