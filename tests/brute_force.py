@@ -362,7 +362,8 @@ def exact_stat(values, kind_):
     if not vals:
         return None
     if any(math.isinf(v) for v in vals):
-        raise AssertionError("non-finite values are not covered by the brute-force summary")
+        agg = {"avg": sum(vals) / len(vals), "sum": sum(vals), "min": min(vals), "max": max(vals)}
+        return round(agg[kind_], 2)
     dec = [Decimal(repr(v)) for v in vals]
     if kind_ == "avg":
         return round2(sum(dec) / len(dec))
@@ -386,7 +387,10 @@ def period_summary(daily_rows, country_rows):
             continue
         both = [r for r in rs if r["temperature_max_c"] is not None and r["temperature_min_c"] is not None]
         mid = None
-        if both:
+        if both and any(math.isinf(r["temperature_max_c"] + r["temperature_min_c"]) for r in both):
+            mid = round(sum((r["temperature_max_c"] + r["temperature_min_c"]) / 2 for r in both)
+                        / len(both), 2)
+        elif both:
             s = sum(Decimal(repr(r["temperature_max_c"])) + Decimal(repr(r["temperature_min_c"]))
                     for r in both)
             mid = round2(s / (2 * len(both)))
@@ -404,3 +408,149 @@ def period_summary(daily_rows, country_rows):
             "total_sunshine_hours": exact_stat(_column(rs, "sunshine_hours"), "sum"),
             "avg_daily_sunshine_hours": exact_stat(_column(rs, "sunshine_hours"), "avg")})
     return out
+
+
+def constraint_violations(folder):
+    known = {r["country_name"] for r in rows(folder, "countries")}
+    out = []
+    for p in parsed_daily_rows(folder):
+        v = "null_date" if p["date"] is None else (
+            "unknown_country" if p["country_name"] not in known else None)
+        if v:
+            out.append({"fetch_id": p["fetch_id"], "position": p["position"], "run_id": p["run_id"],
+                        "country_name": p["country_name"], "violation": v})
+    return out
+
+
+ATTRS = ["capital_city", "latitude", "longitude", "population", "area_km2"]
+
+
+def country_change_history(folder):
+    by_name = defaultdict(list)
+    for r in flatten_countries(folder):
+        by_name[r["country_name"]].append(r)
+    out = []
+    for name, rs in by_name.items():
+        rs.sort(key=lambda r: (r["fetched_at"], r["response_id"], r["position"]))
+        versions = []
+        for r in rs:
+            if not versions or tuple(r[a] for a in ATTRS) != tuple(versions[-1][a] for a in ATTRS):
+                versions.append({"country_name": name, **{a: r[a] for a in ATTRS},
+                                 "valid_from": r["fetched_at"]})
+        for i, v in enumerate(versions):
+            v["version"] = i + 1
+            v["valid_to"] = versions[i + 1]["valid_from"] if i + 1 < len(versions) else None
+            out.append(v)
+    return out
+
+
+def reject_counts_by_run(folder):
+    counts = defaultdict(int)
+    for r in country_records(folder):
+        if r["reject_reason"]:
+            counts[(r["run_id"], r["reject_reason"])] += 1
+    return [{"run_id": k[0], "reject_reason": k[1], "records": v} for k, v in counts.items()]
+
+
+def raw_country_snapshot(folder):
+    usable = []
+    for page in distinct_by(rows(folder, "country_feed"), "response_id"):
+        ok, doc = loads(page["body"]) if page["http_status"] == 200 else (False, None)
+        if ok and isinstance(doc, list):
+            usable.append(page)
+    newest = max(usable, key=lambda p: (p["fetched_at"], p["response_id"]))
+    return [{"run_id": p["run_id"], "response_id": p["response_id"], "page": p["page"],
+             "payload": p["body"]} for p in usable if p["run_id"] == newest["run_id"]]
+
+
+def raw_clean_reconciliation(folder):
+    rebuilt = {(r["country_name"], r["date"]): r for r in rebuild_daily_from_raw(folder)}
+    names = {r["country_name"] for r in rows(folder, "raw_weather")}
+    stored = {(r["country_name"], r["date"]): r for r in rows(folder, "daily_weather")
+              if r["country_name"] in names}
+    out = []
+    for key in set(rebuilt) | set(stored):
+        if key not in stored:
+            issue = "missing_in_clean"
+        elif key not in rebuilt:
+            issue = "missing_in_raw"
+        elif any(rebuilt[key][m] != stored[key][m] for m in MEASURES):
+            issue = "values_differ"
+        else:
+            continue
+        out.append({"country_name": key[0], "date": key[1], "issue": issue})
+    return out
+
+
+def resume_stopped_runs(folder):
+    feed = distinct_by(rows(folder, "weather_feed"), "fetch_id")
+    ok = defaultdict(bool)
+    seen = set()
+    for r in feed:
+        seen.add((r["run_id"], r["country_name"]))
+        ok[(r["run_id"], r["country_name"])] |= success(r)
+    out = []
+    for run in rows(folder, "run_log"):
+        if run["restart_of"] is None:
+            continue
+        stopped, restart = run["restart_of"], run["run_id"]
+        names = {n for (rid, n) in seen if rid in (stopped, restart)}
+        for n in names:
+            before, after = ok[(stopped, n)], ok[(restart, n)]
+            out.append({"run_id": stopped, "restart_run_id": restart, "country_name": n,
+                        "fetched_before_stop": before, "fetched_on_restart": after,
+                        "refetched": before and after})
+    return out
+
+
+def revision_history(folder):
+    groups = defaultdict(list)
+    for p in parsed_daily_rows(folder):
+        if p["date"] is not None:
+            groups[(p["country_name"], p["date"])].append(p)
+    out = []
+    for (name, day), ps in groups.items():
+        versions = {tuple("NaN" if isinstance(p[m], float) and math.isnan(p[m]) else p[m]
+                          for m in MEASURES) for p in ps}
+        if len(versions) <= 1:
+            continue
+        tmax = [p["temperature_max_c"] for p in ps if p["temperature_max_c"] is not None]
+        out.append({"country_name": name, "date": day, "versions": len(versions),
+                    "fetches": len({p["fetch_id"] for p in ps}),
+                    "first_fetched_at": min(p["fetched_at"] for p in ps),
+                    "last_fetched_at": max(p["fetched_at"] for p in ps),
+                    "max_change_max_c": (max(tmax) - min(tmax)) if tmax else None})
+    return out
+
+
+def run_summary(folder):
+    summaries = request_summaries(folder)
+    refused = {v["run_id"] for v in constraint_violations(folder)}
+    per_run = defaultdict(list)
+    for s in summaries.values():
+        per_run[s["run_id"]].append(s)
+    out = []
+    for run in rows(folder, "run_log"):
+        ss = per_run.get(run["run_id"], [])
+        ok = sum(1 for s in ss if s["succeeded"])
+        out.append({"run_id": run["run_id"], "status": run["status"], "requests": len(ss),
+                    "succeeded_requests": ok, "failed_requests": len(ss) - ok,
+                    "attempts": sum(s["attempts"] for s in ss),
+                    "first_fetch_at": min((s["first_fetch_at"] for s in ss), default=None),
+                    "last_fetch_at": max((s["last_fetch_at"] for s in ss), default=None),
+                    "refused": run["run_id"] in refused})
+    return out
+
+
+def stale_locations(folder, as_of):
+    last = {}
+    for r in rows(folder, "weather_feed"):
+        if r["fetched_at"] < as_of and success(r):
+            last[r["country_name"]] = max(last.get(r["country_name"], r["fetched_at"]), r["fetched_at"])
+    out = []
+    for c in rows(folder, "countries"):
+        ts = last.get(c["country_name"])
+        if ts is None or ts < as_of - dt.timedelta(days=30):
+            out.append({"country_name": c["country_name"], "last_success_at": ts,
+                        "days_since": None if ts is None else (as_of - ts).days})
+    return out
