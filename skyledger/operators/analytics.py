@@ -207,3 +207,32 @@ WITH t AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, country_name
 SELECT month, arg_min(country_name, struct_pack(k := -total_precipitation_mm, n := country_name)) AS country_name,
        max(total_precipitation_mm) AS total_precipitation_mm
 FROM t GROUP BY month"""
+
+
+def monthly_coverage(daily: DataFrame) -> DataFrame:
+    """Per country and calendar month: stored days against the days in the month.
+
+    complete_days counts days with all five measures present; coverage is
+    days_stored / days_in_month. Months without any stored day are absent.
+    """
+    measures = ["temperature_max_c", "temperature_min_c", "precipitation_mm",
+                "wind_speed_max_kmh", "sunshine_hours"]
+    complete = F.lit(True)
+    for m in measures:
+        complete = complete & F.col(m).isNotNull()
+    out = daily.groupBy("country_name", F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("days_stored"), F.count_if(complete).alias("complete_days"))
+    days_in_month = F.dayofmonth(F.last_day("month"))
+    return out.select("country_name", "month", "days_stored",
+                      days_in_month.cast("int").alias("days_in_month"), "complete_days",
+                      (F.col("days_stored") / days_in_month).alias("coverage"))
+
+
+MONTHLY_COVERAGE_SQL = """
+SELECT country_name, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS days_stored,
+       CAST(day(last_day(min(date))) AS INTEGER) AS days_in_month,
+       count(*) FILTER (WHERE temperature_max_c IS NOT NULL AND temperature_min_c IS NOT NULL
+                        AND precipitation_mm IS NOT NULL AND wind_speed_max_kmh IS NOT NULL
+                        AND sunshine_hours IS NOT NULL) AS complete_days,
+       count(*) / day(last_day(min(date))) AS coverage
+FROM daily_weather GROUP BY 1, 2"""

@@ -50,8 +50,15 @@ def check_weather_loaded(daily: DataFrame) -> DataFrame:
 
 
 def countries_without_weather(countries: DataFrame, daily: DataFrame) -> DataFrame:
-    """Stored countries with no daily row at all (exact name match)."""
-    return (countries.join(daily.select("country_name"), "country_name", "left_anti")
+    """Stored countries with no daily row at all (exact name match).
+
+    The fact side is first reduced to its distinct names, which combines
+    map-side: the anti join then sees one row per name instead of every fact
+    row, so a place holding a large share of the facts cannot overload a task,
+    and adaptive execution can broadcast the small side.
+    """
+    names = daily.select("country_name").distinct()
+    return (countries.join(names, "country_name", "left_anti")
             .select("country_name", "capital_city"))
 
 

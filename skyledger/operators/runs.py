@@ -35,3 +35,26 @@ def run_summary(run_log: DataFrame, feed: DataFrame, countries: DataFrame) -> Da
         F.coalesce("attempts", zero).alias("attempts"),
         "first_fetch_at", "last_fetch_at",
         F.coalesce("_refused", F.lit(False)).alias("refused"))
+
+
+def run_duration_summary(run_log: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per run: wall time, requests, attempts, back-off spent and attempt rate.
+
+    duration_minutes is NULL for a run that stopped (no finish time);
+    backoff_share is the back-off seconds over the run's wall time.
+    """
+    per_run = request_summary(feed).groupBy("run_id").agg(
+        F.count("*").alias("requests"),
+        F.sum("attempts").cast("long").alias("attempts"),
+        F.sum("backoff_seconds").cast("long").alias("backoff_seconds"))
+    seconds = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1e6)
+    zero = F.lit(0).cast("long")
+    joined = run_log.select("run_id", "status", "started_at", "finished_at").join(
+        per_run, "run_id", "left")
+    return joined.select(
+        "run_id", "status", (seconds / 60).alias("duration_minutes"),
+        F.coalesce("requests", zero).alias("requests"),
+        F.coalesce("attempts", zero).alias("attempts"),
+        F.coalesce("backoff_seconds", zero).alias("backoff_seconds"),
+        (F.coalesce("attempts", zero) / (seconds / 60)).alias("attempts_per_minute"),
+        (F.coalesce("backoff_seconds", zero) / seconds).alias("backoff_share"))

@@ -154,6 +154,10 @@ def climate_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.climate_profile_clusters(_t(spark, tables_dir, "daily_weather"))
 
 
+def monthly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.monthly_coverage(_t(spark, tables_dir, "daily_weather"))
+
+
 # Country list.
 def flatten_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cty.flatten_countries(_t(spark, tables_dir, "country_feed"))
@@ -171,6 +175,10 @@ def country_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cty.country_change_history(_t(spark, tables_dir, "country_feed"))
 
 
+def country_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cty.country_attribute_drift(_t(spark, tables_dir, "country_feed"))
+
+
 def country_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cty.country_name_collisions(_t(spark, tables_dir, "countries"))
 
@@ -262,6 +270,11 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                      _t(spark, tables_dir, "countries"))
 
 
+def run_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skyledger.operators.runs import run_duration_summary as durations
+    return durations(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"))
+
+
 # Load jobs (results computed without writing; see skyledger.plans.warehouse).
 def country_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.country_load(_t(spark, tables_dir, "country_feed"),

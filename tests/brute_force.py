@@ -554,3 +554,36 @@ def stale_locations(folder, as_of):
             out.append({"country_name": c["country_name"], "last_success_at": ts,
                         "days_since": None if ts is None else (as_of - ts).days})
     return out
+
+
+def run_duration_summary(folder):
+    per_run = defaultdict(list)
+    for s in request_summaries(folder).values():
+        per_run[s["run_id"]].append(s)
+    out = []
+    for run in rows(folder, "run_log"):
+        ss = per_run.get(run["run_id"], [])
+        secs = None if run["finished_at"] is None else \
+            (run["finished_at"] - run["started_at"]).total_seconds()
+        attempts = sum(s["attempts"] for s in ss)
+        backoff = sum(s["backoff_seconds"] for s in ss)
+        out.append({"run_id": run["run_id"], "status": run["status"],
+                    "duration_minutes": None if secs is None else secs / 60,
+                    "requests": len(ss), "attempts": attempts, "backoff_seconds": backoff,
+                    "attempts_per_minute": None if not secs else attempts / (secs / 60),
+                    "backoff_share": None if not secs else backoff / secs})
+    return out
+
+
+def country_attribute_drift(folder):
+    by_name = defaultdict(list)
+    for v in country_change_history(folder):
+        by_name[v["country_name"]].append(v)
+    out = []
+    for name, vs in by_name.items():
+        vs.sort(key=lambda v: v["version"])
+        out.append({"country_name": name, "versions": len(vs),
+                    "first_population": vs[0]["population"], "latest_population": vs[-1]["population"],
+                    "population_change": vs[-1]["population"] - vs[0]["population"],
+                    "first_capital": vs[0]["capital_city"], "latest_capital": vs[-1]["capital_city"]})
+    return out

@@ -196,3 +196,21 @@ def test_approximate_answers_stay_within_bounds(spark, request, folder):
             n = len(vals)
             assert sum(v < q for v in vals) <= p * n + 0.01 * n
             assert sum(v <= q for v in vals) >= p * n - 0.01 * n
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_added_run_and_country_reports(spark, request, folder):
+    from skyledger.operators.runs import run_duration_summary
+    d = request.getfixturevalue(folder)
+    got = run_duration_summary(read_table(spark, d, "run_log"), read_table(spark, d, "weather_feed"))
+    want = bf.run_duration_summary(d)
+    cols = ["run_id", "status", "requests", "attempts", "backoff_seconds"]
+    _compare(got, want, cols)
+    rates = {r.run_id: (r.duration_minutes, r.attempts_per_minute) for r in got.collect()}
+    for w in want:
+        for a, b in zip(rates[w["run_id"]], (w["duration_minutes"], w["attempts_per_minute"])):
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b))
+    _compare(cty.country_attribute_drift(read_table(spark, d, "country_feed")),
+             bf.country_attribute_drift(d),
+             ["country_name", "versions", "first_population", "latest_population",
+              "population_change", "first_capital", "latest_capital"])
