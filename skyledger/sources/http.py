@@ -135,3 +135,18 @@ def country_requests(spark, regions: list[str] | None = None) -> DataFrame:
     rows = [(r, f"{COUNTRY_URL.rsplit('/', 1)[0]}/{r}", {"fields": COUNTRY_FIELDS})
             for r in regions]
     return spark.createDataFrame(rows, "region string, url string, params map<string,string>")
+
+
+def weather_source(windows: DataFrame, partitions: int, transport: Transport = urllib_transport,
+                   sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Look up the daily weather window of every location: one row per attempt.
+
+    ``windows`` has country_name, latitude, longitude, start_date and end_date
+    (from ``lookback_requests``); the result has the landed feed's columns.
+    """
+    attempts = fetch_json_with_retry(weather_requests(windows), "url", "params", partitions,
+                                     transport, sleep)
+    return attempts.select(
+        F.monotonically_increasing_id().alias("fetch_id"), "request_id", "country_name",
+        "latitude", "longitude", "start_date", "end_date", "attempt", "fetched_at",
+        "http_status", "body")
