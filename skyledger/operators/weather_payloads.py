@@ -26,17 +26,23 @@ _OK_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
                "allowNonNumericNumbers": "true"}
 
 
+def needs_spread(df: DataFrame) -> bool:
+    """True when the scan produced fewer tasks than there are cores (one large
+    file or row group), so costly per-row parsing would leave cores idle."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cluster before costly per-row parsing when the scan
-    produced fewer tasks than there are cores (one large file or row group).
+    is narrow (see ``needs_spread``).
 
     With ``keys`` the rows are hash-partitioned on them, so a later
     de-duplication or aggregation on those keys reuses the partitioning. On a
     large input the scan already yields far more tasks than cores and this
     adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if needs_spread(df):
+        cores = df.sparkSession.sparkContext.defaultParallelism
         return df.repartition(cores, *keys) if keys else df.repartition(cores)
     return df
 
@@ -98,12 +104,13 @@ def parsed_daily_rows(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     removed before unnesting: one shuffle of the status-200 rows keyed by
     ``fetch_id``, after which the parse runs spread over all tasks. Callers
     that group by a key anyway can pass ``dedupe=False`` and let their own
-    shuffle absorb the copies.
+    shuffle absorb the copies; when the scan is narrow and must be spread
+    anyway, the copies are still removed in that same shuffle at no cost.
     """
     keep = ["fetch_id", "run_id", "country_name", "fetched_at"]
     landed = feed.filter(F.col("http_status") == 200).select(*keep, "body")
-    landed = (spread(landed, "fetch_id").dropDuplicates(["fetch_id"]) if dedupe
-              else spread(landed))
+    if dedupe or needs_spread(landed):
+        landed = spread(landed, "fetch_id").dropDuplicates(["fetch_id"])
     return unnest_daily_series(landed, "body", keep).select(*PARSED_COLUMNS)
 
 
