@@ -27,261 +27,319 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 # Views and reports over the stored tables.
 def avg_temperature_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries by mean daily midpoint temperature, warmest first."""
     return views.avg_temperature_ranking(_t(spark, tables_dir, "daily_weather"))
 
 
 def rainfall_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries by total precipitation, wettest first."""
     return views.rainfall_ranking(_t(spark, tables_dir, "daily_weather"))
 
 
 def period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dimension attributes plus counts, date range and rounded statistics per country."""
     return views.period_summary(_t(spark, tables_dir, "daily_weather"),
                                 _t(spark, tables_dir, "countries"))
 
 
 def top_warmest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five warmest countries, as a run's preview prints them."""
     return views.top_warmest(_t(spark, tables_dir, "daily_weather"))
 
 
 def top_wettest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five wettest countries, as a run's preview prints them."""
     return views.top_wettest(_t(spark, tables_dir, "daily_weather"))
 
 
 def country_summary_lookup(spark: SparkSession, tables_dir: str,
                            name: str = LOOKUP_NAME) -> DataFrame:
+    """The period summary of one exactly named country."""
     return views.country_summary_lookup(_t(spark, tables_dir, "daily_weather"),
                                         _t(spark, tables_dir, "countries"), name)
 
 
 def coldest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five coldest stored days over all countries."""
     return views.coldest_days(_t(spark, tables_dir, "daily_weather"))
 
 
 def wettest_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stored days with the most precipitation."""
     return views.wettest_days(_t(spark, tables_dir, "daily_weather"))
 
 
 def top_sunniest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with the most total sunshine."""
     return views.top_sunniest(_t(spark, tables_dir, "daily_weather"),
                               _t(spark, tables_dir, "countries"))
 
 
 # Data-quality checks.
 def check_countries_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: countries holds at least one row."""
     return quality.check_countries_loaded(_t(spark, tables_dir, "countries"))
 
 
 def check_weather_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: daily_weather holds at least one row."""
     return quality.check_weather_loaded(_t(spark, tables_dir, "daily_weather"))
 
 
 def check_weather_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: every stored country has a daily row."""
     return quality.check_weather_coverage(_t(spark, tables_dir, "countries"),
                                           _t(spark, tables_dir, "daily_weather"))
 
 
 def check_temperature_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: no day has its maximum below its minimum."""
     return quality.check_temperature_order(_t(spark, tables_dir, "daily_weather"))
 
 
 def check_precipitation_non_negative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: no stored precipitation is negative."""
     return quality.check_precipitation_non_negative(_t(spark, tables_dir, "daily_weather"))
 
 
 def check_sunshine_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: sunshine lies within 0 to 24 hours."""
     return quality.check_sunshine_range(_t(spark, tables_dir, "daily_weather"))
 
 
 def check_raw_preserved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check: both raw layers hold rows."""
     return quality.check_raw_preserved(_t(spark, tables_dir, "country_feed"),
                                        _t(spark, tables_dir, "raw_weather"))
 
 
 def countries_without_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored countries with no daily row, the offenders of the coverage check."""
     return quality.countries_without_weather(_t(spark, tables_dir, "countries"),
                                              _t(spark, tables_dir, "daily_weather"))
 
 
 def verification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven post-load checks in one report."""
     return quality.verification_report(
         _t(spark, tables_dir, "countries"), _t(spark, tables_dir, "daily_weather"),
         _t(spark, tables_dir, "country_feed"), _t(spark, tables_dir, "raw_weather"))
 
 
 def invalid_measure_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored days breaking a measure rule, one row per rule, for quarantine."""
     return quality.invalid_measure_rows(_t(spark, tables_dir, "daily_weather"))
 
 
 def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed daily rows that would break the fact table's constraints."""
     return quality.constraint_violations(wp.parsed_daily_rows(_t(spark, tables_dir, "weather_feed")),
                                          _t(spark, tables_dir, "countries"))
 
 
 # Analytics over the stored facts.
 def monthly_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and month: day count and unrounded statistics."""
     return analytics.monthly_country_summary(_t(spark, tables_dir, "daily_weather"))
 
 
 def rolling_7day_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean maximum temperature over the seven days ending each stored day."""
     return analytics.rolling_7day_temperature(_t(spark, tables_dir, "daily_weather"))
 
 
 def extreme_days_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's hottest and coldest stored day."""
     return analytics.extreme_days_per_country(_t(spark, tables_dir, "daily_weather"))
 
 
 def missing_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing days between a country's stored days."""
     return analytics.missing_day_gaps(_t(spark, tables_dir, "daily_weather"))
 
 
 def temperature_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of daily maxima per country."""
     return analytics.temperature_percentiles(_t(spark, tables_dir, "daily_weather"))
 
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily maxima per country."""
     return analytics.approx_temperature_quantiles(_t(spark, tables_dir, "daily_weather"))
 
 
 def longest_dry_spell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's longest run of consecutive dry days."""
     return analytics.longest_dry_spell(_t(spark, tables_dir, "daily_weather"))
 
 
 def wettest_country_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country with the most precipitation in each month."""
     return analytics.wettest_country_per_month(_t(spark, tables_dir, "daily_weather"))
 
 
 def climate_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Countries grouped into climate profiles by k-means."""
     return analytics.climate_profile_clusters(_t(spark, tables_dir, "daily_weather"))
 
 
 def monthly_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country and month: stored days against days in the month."""
     return analytics.monthly_coverage(_t(spark, tables_dir, "daily_weather"))
 
 
 # Country list.
 def flatten_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid country record of every usable page as six typed columns."""
     return cty.flatten_countries(_t(spark, tables_dir, "country_feed"))
 
 
 def country_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country records lacking a usable capital or coordinates, with the reason."""
     return cty.country_rejects(_t(spark, tables_dir, "country_feed"))
 
 
 def reject_counts_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected country records per run and reason."""
     return cty.reject_counts_by_run(_t(spark, tables_dir, "country_feed"))
 
 
 def country_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version history of each country's attributes across fetches."""
     return cty.country_change_history(_t(spark, tables_dir, "country_feed"))
 
 
 def country_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and latest version of each country, with the population change."""
     return cty.country_attribute_drift(_t(spark, tables_dir, "country_feed"))
 
 
 def country_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored names equal up to case, surrounding space or composition."""
     return cty.country_name_collisions(_t(spark, tables_dir, "countries"))
 
 
 def lookback_requests(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_DATE,
                       lookback_days: int = 30) -> DataFrame:
+    """Every stored country's weather window ending five days before ``as_of``."""
     return fetches.lookback_requests(_t(spark, tables_dir, "countries"), as_of, lookback_days)
 
 
 # Weather feed: payloads.
 def parsed_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every successful weather payload as one typed row per reported day."""
     return wp.parsed_daily_rows(_t(spark, tables_dir, "weather_feed"))
 
 
 def malformed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status-200 responses that cannot be read as a daily series."""
     return wp.malformed_payloads(_t(spark, tables_dir, "weather_feed"))
 
 
 def ragged_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric arrays whose length differs from the time array."""
     return wp.ragged_series(_t(spark, tables_dir, "weather_feed"))
 
 
 def window_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses whose dates do not cover the requested window exactly."""
     return wp.window_completeness(_t(spark, tables_dir, "weather_feed"))
 
 
 def measure_value_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric elements that are not plain finite numbers, with their coerced value."""
     return wp.measure_value_coercion(_t(spark, tables_dir, "weather_feed"))
 
 
 def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose values changed between fetches."""
     return wp.revision_history(wp.parsed_daily_rows(_t(spark, tables_dir, "weather_feed"),
                                                     dedupe=False))
 
 
 def rebuild_daily_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rows rebuilt from the stored raw payloads."""
     return wp.rebuild_daily_from_raw(_t(spark, tables_dir, "raw_weather"))
 
 
 def raw_clean_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored days missing from or differing with the rebuilt ones."""
     from skyledger.operators.reconcile import raw_clean_reconciliation as reconcile
     return reconcile(_t(spark, tables_dir, "daily_weather"), _t(spark, tables_dir, "raw_weather"))
 
 
 # Weather feed: fetch statistics.
 def fetch_attempt_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's attempts, outcome, final status and back-off."""
     return fetches.fetch_attempt_summary(_t(spark, tables_dir, "weather_feed"))
 
 
 def failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that never got a usable response."""
     return fetches.failed_fetches(_t(spark, tables_dir, "weather_feed"))
 
 
 def fetch_failure_rate_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: requests, attempts, rate limiting and failed requests."""
     return fetches.fetch_failure_rate_by_run(_t(spark, tables_dir, "weather_feed"))
 
 
 def rate_limited_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten locations rate limited most."""
     return fetches.rate_limited_locations(_t(spark, tables_dir, "weather_feed"))
 
 
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed responses written more than once, in both feeds."""
     return fetches.duplicate_landings(_t(spark, tables_dir, "weather_feed"),
                                       _t(spark, tables_dir, "country_feed"))
 
 
 def off_schedule_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose window differs from the one their run implies."""
     return fetches.off_schedule_requests(_t(spark, tables_dir, "weather_feed"),
                                          _t(spark, tables_dir, "run_log"))
 
 
 def resume_stopped_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations fetched before a stop, on restart, or both."""
     return fetches.resume_stopped_runs(_t(spark, tables_dir, "run_log"),
                                        _t(spark, tables_dir, "weather_feed"))
 
 
 def stale_locations(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_TIME) -> DataFrame:
+    """Stored countries without a successful fetch in the 30 days before ``as_of``."""
     return fetches.stale_locations(_t(spark, tables_dir, "countries"),
                                    _t(spark, tables_dir, "weather_feed"), as_of)
 
 
 def approx_distinct_locations_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct locations requested per run."""
     return fetches.approx_distinct_locations_per_run(_t(spark, tables_dir, "weather_feed"))
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per run: status, requests, outcomes and refusal."""
     from skyledger.operators.runs import run_summary as summarize
     return summarize(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"),
                      _t(spark, tables_dir, "countries"))
 
 
 def run_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: wall time, attempts, back-off and attempt rate."""
     from skyledger.operators.runs import run_duration_summary as durations
     return durations(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"))
 
 
 # Load jobs (results computed without writing; see skyledger.plans.warehouse).
 def country_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """countries after upserting every valid landed record by exact name."""
     return jobs.country_load(_t(spark, tables_dir, "country_feed"),
                              _t(spark, tables_dir, "countries"))
 
 
 def weather_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """daily_weather after applying every run in order, refusing broken runs."""
     return jobs.weather_load(_t(spark, tables_dir, "weather_feed"),
                              _t(spark, tables_dir, "daily_weather"),
                              _t(spark, tables_dir, "countries"), _t(spark, tables_dir, "run_log"))
@@ -289,6 +347,7 @@ def weather_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_weather_load(spark: SparkSession, tables_dir: str,
                              since: str = INCREMENTAL_SINCE) -> DataFrame:
+    """daily_weather after applying only the runs started since ``since``."""
     return jobs.weather_load(_t(spark, tables_dir, "weather_feed"),
                              _t(spark, tables_dir, "daily_weather"),
                              _t(spark, tables_dir, "countries"), _t(spark, tables_dir, "run_log"),
@@ -296,15 +355,18 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str,
 
 
 def raw_weather_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """raw_weather after keeping the latest successful payload per country."""
     return jobs.raw_weather_upsert(_t(spark, tables_dir, "raw_weather"),
                                    _t(spark, tables_dir, "weather_feed"))
 
 
 def raw_country_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest successful country-list fetch, every usable page whole."""
     return jobs.raw_country_snapshot(_t(spark, tables_dir, "country_feed"))
 
 
 def refreshed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period summary after loading all landed countries and weather."""
     return jobs.refreshed_period_summary(
         _t(spark, tables_dir, "country_feed"), _t(spark, tables_dir, "countries"),
         _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "daily_weather"),
@@ -322,6 +384,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def weather_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """daily_weather loaded from the weather feed as a stream."""
     from skyledger.streaming import loads
     root, ckpt = _stream_dirs(spark, "weather")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
@@ -332,6 +395,7 @@ def weather_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_weather_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """raw_weather loaded from the weather feed as a stream."""
     from skyledger.streaming import loads
     root, ckpt = _stream_dirs(spark, "raw-weather")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
@@ -341,6 +405,7 @@ def raw_weather_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def country_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """countries loaded from the country feed as a stream."""
     from skyledger.streaming import loads
     root, ckpt = _stream_dirs(spark, "countries")
     feed = loads.feed_stream(spark, tables_dir, "country_feed", "country_feed.parquet")
@@ -350,6 +415,7 @@ def country_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-hour attempts, failures and rate limiting, as a stream."""
     from skyledger.streaming import loads
     root, ckpt = _stream_dirs(spark, "fetch-counts")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
