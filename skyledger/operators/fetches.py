@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import utc_timestamp
 from skyledger.operators.weather_payloads import attempt_succeeded, spread
 
 
@@ -187,7 +188,7 @@ def stale_locations(countries: DataFrame, feed: DataFrame, as_of: str,
     ``as_of`` is a UTC timestamp text. days_since is whole days from the last
     success to ``as_of``, rounded down; NULL when never fetched.
     """
-    cutoff = F.to_timestamp(F.lit(as_of))
+    cutoff = utc_timestamp(as_of)
     last = (feed.filter((F.col("fetched_at") < cutoff)
                         & attempt_succeeded(F.col("http_status"), F.col("body")))
             .groupBy("country_name").agg(F.max("fetched_at").alias("last_success_at")))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.times import utc_timestamp
 from skyledger.operators.countries import COUNTRY_COLUMNS, flatten_countries, usable_pages
 from skyledger.operators.upsert import latest_per_key, merge_replace, upsert
 from skyledger.operators.weather_payloads import (
@@ -30,7 +31,7 @@ def stamp_of(run_ts: dt.datetime | str | None) -> Column:
     """The ``loaded_at`` value for rows written by this run (the current time if None)."""
     if run_ts is None:
         return F.current_timestamp()
-    return F.to_timestamp(F.lit(str(run_ts)))
+    return utc_timestamp(run_ts)
 
 
 def country_load(country_feed: DataFrame, countries: DataFrame,
@@ -49,7 +50,7 @@ def country_load(country_feed: DataFrame, countries: DataFrame,
 def _run_order(run_log: DataFrame, since: str | None) -> DataFrame:
     runs = run_log.select("run_id", "started_at")
     if since is not None:
-        runs = runs.filter(F.col("started_at") >= F.to_timestamp(F.lit(since)))
+        runs = runs.filter(F.col("started_at") >= utc_timestamp(since))
     # run_log holds one row per scheduled run: a calendar-bounded table.
     return F.broadcast(runs)
 

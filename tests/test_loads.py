@@ -99,3 +99,17 @@ def test_report_on_empty_tables(spark):
                                        empty["country_feed"], empty["raw_weather"]).collect()
     assert [(r.check_no, r.passed) for r in rows] == [(1, False), (2, False), (3, True), (4, True),
                                                       (5, True), (6, True), (7, False)]
+
+
+def test_time_literals_do_not_depend_on_session_zone(spark):
+    from skyledger.functions.times import utc_hour, utc_timestamp
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = spark.range(1).select(
+            F.unix_micros(utc_timestamp("2025-12-31 00:00:00")).alias("a"),
+            F.unix_micros(utc_hour(utc_timestamp("2025-12-31 10:45:00"))).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.a == int(dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc).timestamp() * 1e6)
+    assert row.h == int(dt.datetime(2025, 12, 31, 10, tzinfo=dt.timezone.utc).timestamp() * 1e6)
