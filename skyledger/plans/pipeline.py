@@ -57,10 +57,12 @@ def load_countries(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -
 
 
 def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run_ts,
-                 token: str, since: str | None = None) -> None:
+                 token: str, since: str | None = None,
+                 reference_countries: DataFrame | None = None) -> None:
     """Land payloads, quarantine unreadable ones and upsert the touched months of daily_weather.
 
-    Country references are checked against the stored countries table.
+    Country references are checked against ``reference_countries``, by default
+    the stored countries table.
     """
     stamp = _stamp(run_ts)
     wh.commit("raw_weather", jobs.raw_weather_upsert(wh.read("raw_weather"), weather_feed, run_ts),
@@ -69,7 +71,8 @@ def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run
     wh.commit("malformed_payloads",
               merge_replace(wh.read("malformed_payloads"), flagged, ["fetch_id"],
                             ["fetch_id", "run_id", "country_name", "problem"], stamp), token)
-    latest = jobs.accepted_daily_updates(weather_feed, wh.read("countries"), run_log, since)
+    known = reference_countries if reference_countries is not None else wh.read("countries")
+    latest = jobs.accepted_daily_updates(weather_feed, known, run_log, since)
     latest = with_month(latest).checkpoint()
     touched = latest.select(MONTH).distinct()
     stored = wh.read("daily_weather").join(F.broadcast(touched), MONTH, "left_semi")
@@ -80,15 +83,21 @@ def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run
 
 def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFrame,
                  weather_feed: DataFrame, run_log: DataFrame, run_ts=None,
-                 token: str | None = None) -> RunResult:
-    """Load the landed feeds into the warehouse, then register views, verify and preview."""
+                 token: str | None = None, seed: dict[str, DataFrame] | None = None,
+                 reference_countries: DataFrame | None = None) -> RunResult:
+    """Load the landed feeds into the warehouse, then register views, verify and preview.
+
+    ``seed`` gives the starting state of tables that do not exist yet;
+    ``reference_countries`` overrides the table fact rows are checked against.
+    """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     token = token or f"run-{str(run_ts).replace(' ', 'T').replace(':', '')}"
     ensure_rdd_checkpoint_dir(spark)
     wh = Warehouse(spark, warehouse_root)
+    wh.seed(seed or {})
     wh.ensure_tables()
     load_countries(wh, country_feed, run_ts, token)
-    load_weather(wh, weather_feed, run_log, run_ts, token)
+    load_weather(wh, weather_feed, run_log, run_ts, token, reference_countries=reference_countries)
     daily, countries = wh.read("daily_weather").drop(MONTH), wh.read("countries")
     names = views.register_views(spark, daily, countries)
     report = quality.verification_report(countries, daily, country_feed, wh.read("raw_weather"))

@@ -69,6 +69,19 @@ class Warehouse:
                 writer = writer.partitionBy(MONTH)
             writer.parquet(self.path(name))
 
+    def seed(self, tables: dict[str, DataFrame]) -> None:
+        """Start absent tables from existing state (for example the stored tables
+        of an earlier system); tables already present are left alone."""
+        for name, df in tables.items():
+            if self.exists(f"{self.path(name)}/_SUCCESS"):
+                continue
+            cols = [f.name for f in TABLES[name].fields]
+            if name == "daily_weather":
+                with_month(df.select(*cols)).write.mode("overwrite").partitionBy(MONTH) \
+                    .parquet(self.path(name))
+            else:
+                df.select(*cols).write.mode("overwrite").parquet(self.path(name))
+
     def read(self, table: str) -> DataFrame:
         """A stored table with its declared columns."""
         schema = TABLES[table]

@@ -366,11 +366,25 @@ def raw_country_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refreshed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The period summary after loading all landed countries and weather."""
-    return jobs.refreshed_period_summary(
-        _t(spark, tables_dir, "country_feed"), _t(spark, tables_dir, "countries"),
-        _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "daily_weather"),
-        _t(spark, tables_dir, "run_log"))
+    """The period summary after loading all landed countries and weather.
+
+    Runs the load into a fresh warehouse started from the stored tables (fact
+    references checked against the stored countries), registers the views
+    over the new tables and returns the summary view.
+    """
+    import uuid
+
+    from skyledger.plans.pipeline import run_pipeline
+    from skyledger.plans.views import VIEW_NAMES
+    from skyledger.session import job_scratch_root
+    root = f"{job_scratch_root(spark)}/skyledger-warehouse/{uuid.uuid4().hex[:12]}"
+    countries = _t(spark, tables_dir, "countries")
+    run_pipeline(spark, root, _t(spark, tables_dir, "country_feed"),
+                 _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "run_log"),
+                 seed={"countries": countries, "daily_weather": _t(spark, tables_dir, "daily_weather"),
+                       "raw_weather": _t(spark, tables_dir, "raw_weather")},
+                 reference_countries=countries)
+    return spark.table(VIEW_NAMES["period_summary"])
 
 
 # Streams: each consumes the whole landed table with an available-now trigger
@@ -424,7 +438,8 @@ def fetch_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One run over the landed feeds into a fresh warehouse; returns the check report.
+    """One run over the landed feeds into a warehouse started from the stored
+    tables; returns the check report.
 
     The warehouse lives under the job scratch folder (the shared checkpoint
     folder on a cluster).
@@ -434,6 +449,8 @@ def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     from skyledger.plans.pipeline import run_pipeline
     from skyledger.session import job_scratch_root
     root = f"{job_scratch_root(spark)}/skyledger-warehouse/{uuid.uuid4().hex[:12]}"
+    seed = {name: _t(spark, tables_dir, name) for name in ["countries", "daily_weather", "raw_weather"]}
     result = run_pipeline(spark, root, _t(spark, tables_dir, "country_feed"),
-                          _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "run_log"))
+                          _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "run_log"),
+                          seed=seed)
     return result.report

@@ -116,3 +116,14 @@ def test_fetch_feeds_with_fake_transport(spark):
         [("Alpha", 1.0), ("Alpha", 0.01), ("Alpha", 0.12)]
     checks = {r["check_name"]: (r["passed"], r["observed"]) for r in result.report.collect()}
     assert checks["weather_coverage"] == (False, 1)
+
+
+def test_refreshed_summary_job_writes_and_matches_pure_plan(spark, odd_dir):
+    from skyledger import queries
+    from skyledger.plans.views import PERIOD_SUMMARY_COLUMNS
+    written = queries.refreshed_period_summary(spark, odd_dir)
+    pure = jobs.refreshed_period_summary(
+        read_table(spark, odd_dir, "country_feed"), read_table(spark, odd_dir, "countries"),
+        read_table(spark, odd_dir, "weather_feed"), read_table(spark, odd_dir, "daily_weather"),
+        read_table(spark, odd_dir, "run_log"))
+    assert as_rows(written, PERIOD_SUMMARY_COLUMNS) == as_rows(pure, PERIOD_SUMMARY_COLUMNS)
