@@ -65,3 +65,20 @@ def job_scratch_root(spark: SparkSession) -> str:
         return shared_checkpoint_dir(spark)
     except RuntimeError:
         return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions start at about one per ``partition_bytes`` of input (at
+    least two per core) and adaptive execution coalesces them to its advisory
+    size; scan splits are capped at the same size so a task's parsed rows fit
+    in executor memory.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
