@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.times import utc_timestamp
 from skyledger.operators.countries import COUNTRY_COLUMNS, flatten_countries, usable_pages
 from skyledger.operators.upsert import latest_per_key, merge_replace, upsert
+from skyledger.functions.payloads import (
+    METRIC_ARRAYS,
+    coerce_measure,
+    daily_array,
+    element_date,
+    parse_weather_body,
+    sunshine_seconds_to_hours,
+)
 from skyledger.operators.weather_payloads import (
     DAILY_COLUMNS,
     attempt_succeeded,
@@ -82,14 +90,7 @@ def accepted_daily_updates(feed: DataFrame, countries: DataFrame, run_log: DataF
     Runs apply in run_log.started_at order (only those started at or after
     ``since`` when given); a run with any constraint violation is refused whole.
     """
-    batches = weather_batches(feed, countries)
-    refused = batches.filter(F.col("_bad")).select("run_id").distinct()
-    accepted = (batches.filter(~F.col("_bad"))
-                .join(F.broadcast(refused), "run_id", "left_anti")
-                .join(_run_order(run_log, since), "run_id"))
-    return latest_per_key(accepted, ["country_name", "date"],
-                          ["started_at", "run_id", "fetched_at", "fetch_id", "position"],
-                          MEASURES)
+    return accepted_from_batches(weather_batches(feed, countries), run_log, since)
 
 
 def weather_load(feed: DataFrame, daily: DataFrame, countries: DataFrame, run_log: DataFrame,
@@ -157,3 +158,83 @@ def flatten_countries_latest(country_feed: DataFrame) -> DataFrame:
     records = flatten_countries(country_feed)
     return latest_per_key(records, ["country_name"], ["fetched_at", "response_id", "position"],
                           COUNTRY_COLUMNS[1:])
+
+
+FANOUT_VALUES = ["fetched_at", "fetch_id", "position", *MEASURES, "payload", "problem"]
+
+
+def weather_fanout(feed: DataFrame) -> DataFrame:
+    """Everything a weather load needs from the feed, in one scan and one parse.
+
+    Every status-200 landing is parsed once and exploded into its day rows plus
+    two extra entries: its payload when it parses (a raw-layer candidate) and
+    its problem when it cannot be read as a daily series. One aggregate keeps,
+    per output key, the row with the greatest (fetched_at, fetch_id, position):
+
+    - kind 'day': per (country_name, date, run_id), the run's winning day row;
+    - kind 'raw': per country_name, the latest successful payload;
+    - kind 'problem': per fetch_id, the unreadable landing.
+
+    Repeated landings tie and collapse. The result is checkpointed, so the raw
+    layer, the quarantine and the fact upsert all read it instead of the feed.
+    """
+    ensure_rdd_checkpoint_dir(feed.sparkSession)
+    meta = ["fetch_id", "run_id", "country_name", "fetched_at"]
+    landed = spread(feed.filter(F.col("http_status") == 200).select(*meta, "body"))
+    parsed = landed.select(*meta, "body", parse_weather_body(F.col("body")).alias("_p"))
+    time_arr = daily_array(F.col("_p.daily"), "time")
+    metrics = [daily_array(F.col("_p.daily"), key).alias(f"_m{i}")
+               for i, (key, _) in enumerate(METRIC_ARRAYS)]
+    problem = (F.when(~F.col("_p.ok"), F.lit("unparsable"))
+               .when(time_arr.isNull(), F.lit("no_daily_time")))
+    slots = F.concat(F.array(F.lit(None).cast("variant"), F.lit(None).cast("variant")),
+                     F.coalesce(time_arr, F.array().cast("array<variant>")))
+    staged = parsed.select(*meta, "body", F.col("_p.ok").alias("_ok"), problem.alias("problem"),
+                           *metrics, F.posexplode(slots).alias("_slot", "_t"))
+    day_pos = F.col("_slot") - 2
+    kind = (F.when(F.col("_slot") == 0, F.when(F.col("_ok"), F.lit("raw")))
+            .when(F.col("_slot") == 1, F.when(F.col("problem").isNotNull(), F.lit("problem")))
+            .otherwise(F.lit("day")))
+    is_day = F.col("_slot") >= 2
+    measures = []
+    for i, (_, out) in enumerate(METRIC_ARRAYS):
+        value = coerce_measure(F.get(F.col(f"_m{i}"), day_pos))
+        if out == "sunshine_hours":
+            value = sunshine_seconds_to_hours(value)
+        measures.append(F.when(is_day, value).alias(out))
+    entries = staged.select(
+        kind.alias("kind"),
+        F.col("country_name"),
+        F.when(is_day, element_date(F.col("_t"))).alias("date"),
+        F.when(is_day | (F.col("_slot") == 1), F.col("run_id")).alias("run_id"),
+        F.when(F.col("_slot") == 1, F.col("fetch_id")).alias("problem_fetch_id"),
+        "fetched_at", "fetch_id",
+        F.when(is_day, day_pos).otherwise(F.lit(-1)).cast("int").alias("position"),
+        *measures,
+        F.when(F.col("_slot") == 0, F.col("body")).alias("payload"),
+        F.when(F.col("_slot") == 1, F.col("problem")).alias("problem"),
+    ).filter(F.col("kind").isNotNull())
+    keys = ["kind", "country_name", "date", "run_id", "problem_fetch_id"]
+    best = latest_per_key(entries, keys, ["fetched_at", "fetch_id", "position"], FANOUT_VALUES)
+    return best.checkpoint()
+
+
+def fanout_days(fanout: DataFrame, countries: DataFrame) -> DataFrame:
+    """The per-(key, run) day rows of a fan-out, flagged as ``weather_batches`` does."""
+    days = fanout.filter(F.col("kind") == "day").select(
+        "country_name", "date", "run_id", "fetched_at", "fetch_id", "position", *MEASURES)
+    known = countries.select("country_name", F.lit(True).alias("_known"))
+    return (days.join(known, "country_name", "left")
+            .withColumn("_bad", F.col("date").isNull() | F.col("_known").isNull()).drop("_known"))
+
+
+def accepted_from_batches(batches: DataFrame, run_log: DataFrame,
+                          since: str | None = None) -> DataFrame:
+    """The winning row per (country_name, date) over accepted runs of flagged batches."""
+    refused = batches.filter(F.col("_bad")).select("run_id").distinct()
+    accepted = (batches.filter(~F.col("_bad"))
+                .join(F.broadcast(refused), "run_id", "left_anti")
+                .join(_run_order(run_log, since), "run_id"))
+    return latest_per_key(accepted, ["country_name", "date"],
+                          ["started_at", "run_id", "fetched_at", "fetch_id", "position"],
+                          MEASURES)

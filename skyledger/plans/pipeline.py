@@ -19,7 +19,7 @@ from skyledger.operators import quality
 from skyledger.operators.countries import classified_records
 from skyledger.operators.fetches import lookback_requests
 from skyledger.operators.upsert import merge_replace
-from skyledger.operators.weather_payloads import DAILY_COLUMNS, malformed_payloads
+from skyledger.operators.weather_payloads import DAILY_COLUMNS
 from skyledger.plans import jobs, views
 from skyledger.plans.warehouse import MONTH, Warehouse, with_month
 from skyledger.session import ensure_rdd_checkpoint_dir
@@ -61,18 +61,22 @@ def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run
                  reference_countries: DataFrame | None = None) -> None:
     """Land payloads, quarantine unreadable ones and upsert the touched months of daily_weather.
 
-    Country references are checked against ``reference_countries``, by default
-    the stored countries table.
+    The feed is scanned and parsed once (``jobs.weather_fanout``); the three
+    commits read the checkpointed fan-out. Country references are checked
+    against ``reference_countries``, by default the stored countries table.
     """
     stamp = _stamp(run_ts)
-    wh.commit("raw_weather", jobs.raw_weather_upsert(wh.read("raw_weather"), weather_feed, run_ts),
-              token)
-    flagged = malformed_payloads(weather_feed)
+    fanout = jobs.weather_fanout(weather_feed)
+    payloads = fanout.filter(F.col("kind") == "raw").select("country_name", "payload")
+    wh.commit("raw_weather", merge_replace(wh.read("raw_weather"), payloads, ["country_name"],
+                                           ["country_name", "payload"], stamp), token)
+    flagged = fanout.filter(F.col("kind") == "problem").select("fetch_id", "run_id",
+                                                              "country_name", "problem")
     wh.commit("malformed_payloads",
               merge_replace(wh.read("malformed_payloads"), flagged, ["fetch_id"],
                             ["fetch_id", "run_id", "country_name", "problem"], stamp), token)
     known = reference_countries if reference_countries is not None else wh.read("countries")
-    latest = jobs.accepted_daily_updates(weather_feed, known, run_log, since)
+    latest = jobs.accepted_from_batches(jobs.fanout_days(fanout, known), run_log, since)
     latest = with_month(latest).checkpoint()
     touched = latest.select(MONTH).distinct()
     stored = wh.read("daily_weather").join(F.broadcast(touched), MONTH, "left_semi")
