@@ -41,50 +41,86 @@ def _stamp(run_ts) -> F.Column:
     return jobs.stamp_of(run_ts)
 
 
-def load_countries(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
-    """Quarantine rejects, replace the raw snapshot and upsert countries, one commit each."""
-    stamp = _stamp(run_ts)
+def stamp_audit_columns(df: DataFrame, run_ts) -> DataFrame:
+    """Set ``loaded_at`` on rows a run writes."""
+    return df.withColumn("loaded_at", _stamp(run_ts))
+
+
+def quarantine_country_rejects(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
+    """Keep rejected country records, with their reason, in the quarantine table."""
     rejects = (classified_records(country_feed).filter(F.col("reject_reason").isNotNull())
                .select("run_id", "response_id", F.col("position").cast("int").alias("position"),
                        "country_name", "reject_reason"))
     quarantine = merge_replace(wh.read("country_rejects"), rejects, ["response_id", "position"],
                                ["response_id", "position", "run_id", "country_name",
-                                "reject_reason"], stamp)
+                                "reject_reason"], _stamp(run_ts))
     wh.commit("country_rejects", quarantine, token)
-    snapshot = jobs.raw_country_snapshot(country_feed).withColumn("loaded_at", stamp)
-    wh.commit("raw_countries", snapshot, token)
+
+
+def overwrite_raw_snapshot(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
+    """Replace the raw country snapshot with the newest usable fetch, pages kept whole."""
+    wh.commit("raw_countries",
+              stamp_audit_columns(jobs.raw_country_snapshot(country_feed), run_ts), token)
+
+
+def upsert_countries(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
+    """Replace or insert whole country rows by exact name, the last record winning."""
     wh.commit("countries", jobs.country_load(country_feed, wh.read("countries"), run_ts), token)
 
 
-def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run_ts,
-                 token: str, since: str | None = None,
-                 reference_countries: DataFrame | None = None) -> None:
-    """Land payloads, quarantine unreadable ones and upsert the touched months of daily_weather.
+def load_countries(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
+    """Quarantine rejects, replace the raw snapshot and upsert countries, one commit each."""
+    quarantine_country_rejects(wh, country_feed, run_ts, token)
+    overwrite_raw_snapshot(wh, country_feed, run_ts, token)
+    upsert_countries(wh, country_feed, run_ts, token)
 
-    The feed is scanned and parsed once (``jobs.weather_fanout``); the three
-    commits read the checkpointed fan-out. Country references are checked
-    against ``reference_countries``, by default the stored countries table.
-    """
-    stamp = _stamp(run_ts)
-    fanout = jobs.weather_fanout(weather_feed)
+
+def upsert_raw_weather(wh: Warehouse, fanout: DataFrame, run_ts, token: str) -> None:
+    """Keep the latest successful payload per country in raw_weather."""
     payloads = fanout.filter(F.col("kind") == "raw").select("country_name", "payload")
     wh.commit("raw_weather", merge_replace(wh.read("raw_weather"), payloads, ["country_name"],
-                                           ["country_name", "payload"], stamp), token)
+                                           ["country_name", "payload"], _stamp(run_ts)), token)
+
+
+def quarantine_malformed_payloads(wh: Warehouse, fanout: DataFrame, run_ts, token: str) -> None:
+    """Keep status-200 responses that cannot be read as a daily series in quarantine."""
     flagged = fanout.filter(F.col("kind") == "problem").select("fetch_id", "run_id",
                                                               "country_name", "problem")
     wh.commit("malformed_payloads",
               merge_replace(wh.read("malformed_payloads"), flagged, ["fetch_id"],
-                            ["fetch_id", "run_id", "country_name", "problem"], stamp), token)
-    known = reference_countries if reference_countries is not None else wh.read("countries")
-    latest = jobs.accepted_from_batches(jobs.fanout_days(fanout, known), run_log, since)
+                            ["fetch_id", "run_id", "country_name", "problem"], _stamp(run_ts)),
+              token)
+
+
+def upsert_daily_weather(wh: Warehouse, latest: DataFrame, run_ts, token: str) -> None:
+    """Replace or insert whole fact rows by (country_name, date); only the months
+    holding an updated day are read, merged and rewritten."""
     latest = with_month(latest).checkpoint()
     touched = latest.select(MONTH).distinct()
     stored = wh.read("daily_weather").join(F.broadcast(touched), MONTH, "left_semi")
     merged = merge_replace(stored.select(*DAILY_COLUMNS, "loaded_at"), latest.drop(MONTH),
-                           ["country_name", "date"], DAILY_COLUMNS, stamp)
+                           ["country_name", "date"], DAILY_COLUMNS, _stamp(run_ts))
     wh.commit("daily_weather", with_month(merged), token, months_only=True)
 
 
+def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run_ts,
+                 token: str, since: str | None = None,
+                 reference_countries: DataFrame | None = None) -> None:
+    """Land payloads, quarantine unreadable ones and upsert the touched months of daily_weather.
+
+    The feed is scanned and parsed once (``jobs.weather_fanout``); the three
+    commits read the checkpointed fan-out. Country references are checked
+    against ``reference_countries``, by default the stored countries table; a
+    run breaking NOT NULL or the reference is refused whole.
+    """
+    fanout = jobs.weather_fanout(weather_feed)
+    upsert_raw_weather(wh, fanout, run_ts, token)
+    quarantine_malformed_payloads(wh, fanout, run_ts, token)
+    known = reference_countries if reference_countries is not None else wh.read("countries")
+    latest = jobs.accepted_from_batches(jobs.fanout_days(fanout, known), run_log, since)
+    upsert_daily_weather(wh, latest, run_ts, token)
+
+
 def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFrame,
                  weather_feed: DataFrame, run_log: DataFrame, run_ts=None,
                  token: str | None = None, seed: dict[str, DataFrame] | None = None,
