@@ -7,12 +7,19 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import analytics, countries as cty, fetches, quality
+from skyledger.operators import analytics, fetches, quality, reconcile, runs
+from skyledger.operators import countries as cty
 from skyledger.operators import weather_payloads as wp
 from skyledger.plans import jobs, views
+from skyledger.plans.pipeline import run_pipeline
+from skyledger.plans.views import VIEW_NAMES
+from skyledger.session import job_scratch_root
 from skyledger.sources.tables import read_table
+from skyledger.streaming import loads
 
 # Defaults of the parameterised jobs.
 LOOKUP_NAME = "Ostrevania"
@@ -264,8 +271,7 @@ def rebuild_daily_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_clean_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored days missing from or differing with the rebuilt ones."""
-    from skyledger.operators.reconcile import raw_clean_reconciliation as reconcile
-    return reconcile(_t(spark, tables_dir, "daily_weather"), _t(spark, tables_dir, "raw_weather"))
+    return reconcile.raw_clean_reconciliation(_t(spark, tables_dir, "daily_weather"), _t(spark, tables_dir, "raw_weather"))
 
 
 # Weather feed: fetch statistics.
@@ -320,15 +326,13 @@ def approx_distinct_locations_per_run(spark: SparkSession, tables_dir: str) -> D
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per run: status, requests, outcomes and refusal."""
-    from skyledger.operators.runs import run_summary as summarize
-    return summarize(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"),
+    return runs.run_summary(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"),
                      _t(spark, tables_dir, "countries"))
 
 
 def run_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: wall time, attempts, back-off and attempt rate."""
-    from skyledger.operators.runs import run_duration_summary as durations
-    return durations(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"))
+    return runs.run_duration_summary(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"))
 
 
 # Load jobs (results computed without writing; see skyledger.plans.warehouse).
@@ -372,11 +376,6 @@ def refreshed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     references checked against the stored countries), registers the views
     over the new tables and returns the summary view.
     """
-    import uuid
-
-    from skyledger.plans.pipeline import run_pipeline
-    from skyledger.plans.views import VIEW_NAMES
-    from skyledger.session import job_scratch_root
     root = f"{job_scratch_root(spark)}/skyledger-warehouse/{uuid.uuid4().hex[:12]}"
     countries = _t(spark, tables_dir, "countries")
     run_pipeline(spark, root, _t(spark, tables_dir, "country_feed"),
@@ -390,16 +389,12 @@ def refreshed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams: each consumes the whole landed table with an available-now trigger
 # and returns the resulting table.
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    import uuid
-
-    from skyledger.session import job_scratch_root
     base = f"{job_scratch_root(spark)}/skyledger-streams/{name}-{uuid.uuid4().hex[:12]}"
     return f"{base}/tables", f"{base}/checkpoint"
 
 
 def weather_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """daily_weather loaded from the weather feed as a stream."""
-    from skyledger.streaming import loads
     root, ckpt = _stream_dirs(spark, "weather")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
     loads.weather_stream_load(spark, feed, _t(spark, tables_dir, "daily_weather"),
@@ -410,7 +405,6 @@ def weather_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_weather_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_weather loaded from the weather feed as a stream."""
-    from skyledger.streaming import loads
     root, ckpt = _stream_dirs(spark, "raw-weather")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
     loads.raw_weather_stream_upsert(spark, feed, _t(spark, tables_dir, "raw_weather"), root,
@@ -420,7 +414,6 @@ def raw_weather_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def country_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """countries loaded from the country feed as a stream."""
-    from skyledger.streaming import loads
     root, ckpt = _stream_dirs(spark, "countries")
     feed = loads.feed_stream(spark, tables_dir, "country_feed", "country_feed.parquet")
     loads.country_stream_load(spark, feed, _t(spark, tables_dir, "countries"), root,
@@ -430,7 +423,6 @@ def country_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-hour attempts, failures and rate limiting, as a stream."""
-    from skyledger.streaming import loads
     root, ckpt = _stream_dirs(spark, "fetch-counts")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
     loads.fetch_counts_stream(spark, feed, root, ckpt).awaitTermination()
@@ -444,10 +436,6 @@ def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     The warehouse lives under the job scratch folder (the shared checkpoint
     folder on a cluster).
     """
-    import uuid
-
-    from skyledger.plans.pipeline import run_pipeline
-    from skyledger.session import job_scratch_root
     root = f"{job_scratch_root(spark)}/skyledger-warehouse/{uuid.uuid4().hex[:12]}"
     seed = {name: _t(spark, tables_dir, name) for name in ["countries", "daily_weather", "raw_weather"]}
     result = run_pipeline(spark, root, _t(spark, tables_dir, "country_feed"),
