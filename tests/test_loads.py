@@ -66,7 +66,7 @@ def test_null_date_refuses_the_run(spark):
     assert jobs.weather_load(feed, daily, countries, _run_log(spark, [1])).count() == 0
 
 
-def _checks(spark, rows):
+def _check_results(spark, rows):
     daily = helpers.table(spark, "daily_weather", rows)
     return {r.check_name: (r.passed, r.observed) for r in
             [*quality.check_temperature_order(daily).collect(),
@@ -77,14 +77,14 @@ def _checks(spark, rows):
 def test_boundary_values_pass(spark):
     rows = [("A", D1, 5.0, 5.0, 0.0, 1.0, 0.0, T), ("A", D2, None, 3.0, None, 1.0, 24.0, T),
             ("A", D3, None, None, None, None, None, T)]
-    assert _checks(spark, rows) == {"temperature_order": (True, 0),
+    assert _check_results(spark, rows) == {"temperature_order": (True, 0),
                                     "precipitation_non_negative": (True, 0),
                                     "sunshine_range": (True, 0)}
 
 
 def test_violations_fail_without_raising(spark):
     rows = [("A", D1, 4.0, 5.0, -0.1, 1.0, 24.01, T)]
-    assert _checks(spark, rows) == {"temperature_order": (False, 1),
+    assert _check_results(spark, rows) == {"temperature_order": (False, 1),
                                     "precipitation_non_negative": (False, 1),
                                     "sunshine_range": (False, 1)}
     bad = quality.invalid_measure_rows(helpers.table(spark, "daily_weather", rows)).collect()
