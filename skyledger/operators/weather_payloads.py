@@ -100,18 +100,21 @@ def parsed_daily_rows(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every successful weather fetch as one typed row per reported day.
 
     A successful fetch has HTTP 200 and a body that parses as JSON. Repeated
-    landings (same ``fetch_id``) are identical, so with ``dedupe`` they are
-    removed before unnesting: one shuffle of the status-200 rows keyed by
-    ``fetch_id``, after which the parse runs spread over all tasks. Callers
-    that group by a key anyway can pass ``dedupe=False`` and let their own
-    shuffle absorb the copies; when the scan is narrow and must be spread
-    anyway, the copies are still removed in that same shuffle at no cost.
+    landings (same ``fetch_id``) are identical, so with ``dedupe`` their rows
+    are removed. On a wide scan that happens after unnesting, on the narrow day
+    rows keyed by (fetch_id, position), which moves less data than shuffling
+    the bodies. When the scan is narrow and the bodies must be spread over the
+    cores anyway, the copies are removed in that same shuffle, at no cost.
+    Callers that group by a key anyway can pass ``dedupe=False`` and let their
+    own shuffle absorb the copies.
     """
     keep = ["fetch_id", "run_id", "country_name", "fetched_at"]
     landed = feed.filter(F.col("http_status") == 200).select(*keep, "body")
-    if dedupe or needs_spread(landed):
+    if needs_spread(landed):
         landed = spread(landed, "fetch_id").dropDuplicates(["fetch_id"])
-    return unnest_daily_series(landed, "body", keep).select(*PARSED_COLUMNS)
+        return unnest_daily_series(landed, "body", keep).select(*PARSED_COLUMNS)
+    rows = unnest_daily_series(landed, "body", keep).select(*PARSED_COLUMNS)
+    return rows.dropDuplicates(["fetch_id", "position"]) if dedupe else rows
 
 
 def malformed_payloads(feed: DataFrame) -> DataFrame:
