@@ -127,3 +127,30 @@ def test_refreshed_summary_job_writes_and_matches_pure_plan(spark, odd_dir):
         read_table(spark, odd_dir, "weather_feed"), read_table(spark, odd_dir, "daily_weather"),
         read_table(spark, odd_dir, "run_log"))
     assert as_rows(written, PERIOD_SUMMARY_COLUMNS) == as_rows(pure, PERIOD_SUMMARY_COLUMNS)
+
+
+def test_two_scheduled_batches_equal_one_load(spark, small_dir):
+    from pyspark.sql import functions as F
+    country_feed, weather_feed, run_log = _feeds(spark, small_dir)
+    countries = read_table(spark, small_dir, "countries")
+    cut = run_log.agg(F.percentile_approx("started_at", 0.5)).first()[0]
+    early = run_log.filter(F.col("started_at") < F.lit(cut)).select("run_id")
+    late = run_log.filter(F.col("started_at") >= F.lit(cut)).select("run_id")
+
+    def part(feed, runs):
+        return feed.join(runs, "run_id", "left_semi")
+
+    once, twice = tempfile.mkdtemp(prefix="skyledger-once-"), tempfile.mkdtemp(prefix="skyledger-twice-")
+    run_pipeline(spark, once, country_feed, weather_feed, run_log, run_ts="2026-01-01 00:00:00",
+                 token="all", reference_countries=countries)
+    for i, runs in enumerate([early, late]):
+        run_pipeline(spark, twice, part(country_feed, runs), part(weather_feed, runs), run_log,
+                     run_ts=f"2026-01-0{i + 1} 00:00:00", token=f"half{i}",
+                     reference_countries=countries)
+    a, b = Warehouse(spark, once), Warehouse(spark, twice)
+    assert as_rows(a.read("daily_weather").drop(MONTH), DAILY_COLUMNS) == \
+        as_rows(b.read("daily_weather").drop(MONTH), DAILY_COLUMNS)
+    cols = ["country_name", "capital_city", "latitude", "longitude", "population", "area_km2"]
+    assert as_rows(a.read("countries"), cols) == as_rows(b.read("countries"), cols)
+    assert as_rows(a.read("raw_weather"), ["country_name", "payload"]) == \
+        as_rows(b.read("raw_weather"), ["country_name", "payload"])
