@@ -200,8 +200,12 @@ def measure_value_coercion(feed: DataFrame) -> DataFrame:
             F.struct(F.lit(key).alias("variable"),
                      daily_array(F.col("_p.daily"), key).alias("values"))
             for key, _ in METRIC_ARRAYS])))
-    elements = per_variable.select("fetch_id", "variable",
-                                   F.posexplode("values").alias("position", "e"))
+    # Most arrays hold only plain numbers: their JSON text has nothing but digits,
+    # signs, dots, exponents and commas (NaN and Infinity are written quoted), so
+    # one pattern test per array skips exploding and classifying them.
+    odd = per_variable.filter(F.col("values").isNotNull()
+                              & ~F.to_json("values").rlike(r"^\[[-+0-9.eE,]*\]$"))
+    elements = odd.select("fetch_id", "variable", F.posexplode("values").alias("position", "e"))
     classified = elements.select(
         "fetch_id", "variable", F.col("position").cast("int").alias("position"),
         measure_kind(F.col("e")).alias("kind"), coerce_measure(F.col("e")).alias("value"))
