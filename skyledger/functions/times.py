@@ -7,24 +7,28 @@ here so a job gives the same answer whatever ``spark.sql.session.timeZone`` is.
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HAS_ZONE = re.compile(r"(Z|[+-]\d\d:?\d\d)$")
 _HOUR_MICROS = 3_600_000_000
 
 
-def utc_timestamp(value: str | dt.datetime) -> Column:
-    """A timestamp literal read as UTC wall time unless it names its own zone."""
+def utc_timestamp(value: str | dt.date | dt.datetime) -> Column:
+    """A timestamp literal read as UTC wall time unless it names its own zone.
+
+    Accepts ISO dates and date-times (``2025-12-31``, ``2025-12-31 00:00:00``,
+    ``2025-12-31T00:00:00+02:00``) and Python dates and datetimes.
+    """
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        value = value.isoformat(sep=" ")
-    text = str(value).strip()
-    if not _HAS_ZONE.search(text):
-        text = f"{text}+00:00"
+        moment = value
+    elif isinstance(value, dt.date):
+        moment = dt.datetime(value.year, value.month, value.day)
+    else:
+        moment = dt.datetime.fromisoformat(str(value).strip().replace("Z", "+00:00"))
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    text = moment.astimezone(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f") + "+00:00"
     return F.to_timestamp(F.lit(text))
 
 

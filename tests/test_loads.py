@@ -113,3 +113,12 @@ def test_time_literals_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.a == int(dt.datetime(2025, 12, 31, tzinfo=dt.timezone.utc).timestamp() * 1e6)
     assert row.h == int(dt.datetime(2025, 12, 31, 10, tzinfo=dt.timezone.utc).timestamp() * 1e6)
+
+
+def test_time_literal_forms(spark):
+    from skyledger.functions.times import utc_timestamp
+    forms = ["2026-01-01", "2026-01-01 00:00:00", "2026-01-01T02:00:00+02:00", "2026-01-01T00:00:00Z",
+             dt.datetime(2026, 1, 1), dt.date(2026, 1, 1)]
+    row = spark.range(1).select(*[F.unix_micros(utc_timestamp(f)).alias(f"c{i}")
+                                  for i, f in enumerate(forms)]).first()
+    assert set(row) == {int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1e6)}
