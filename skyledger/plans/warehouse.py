@@ -61,6 +61,8 @@ class Warehouse:
     def ensure_tables(self) -> None:
         """Create every table that is absent, leaving existing data alone."""
         for name, schema in TABLES.items():
+            if self.exists(self.path(name)):
+                continue
             if name == "daily_weather":
                 schema = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType())])
             empty = self.spark.createDataFrame([], schema)
