@@ -28,7 +28,14 @@ _OK_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 
 def needs_spread(df: DataFrame) -> bool:
     """True when the scan produced fewer tasks than there are cores (one large
-    file or row group), so costly per-row parsing would leave cores idle."""
+    file or row group), so costly per-row parsing would leave cores idle.
+
+    Input that already went through a shuffle has as many partitions as the
+    shuffle settings give and is left alone; checking the physical plan for an
+    exchange first keeps this test from running any part of the job.
+    """
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return False
     return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
