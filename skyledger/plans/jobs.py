@@ -49,7 +49,13 @@ def country_load(country_feed: DataFrame, countries: DataFrame,
     Records apply in (fetched_at, response_id, position) order, so the last
     one wins; untouched rows keep their loaded_at.
     """
-    records = flatten_countries(country_feed)
+    return upsert_country_records(flatten_countries(country_feed), countries, run_ts)
+
+
+def upsert_country_records(records: DataFrame, countries: DataFrame,
+                           run_ts: dt.datetime | str | None = None) -> DataFrame:
+    """countries after valid flattened records replaced or inserted rows by name,
+    in (fetched_at, response_id, position) order."""
     return upsert(countries, records, ["country_name"],
                   ["fetched_at", "response_id", "position"], COUNTRY_COLUMNS,
                   stamp_of(run_ts))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import quality
-from skyledger.operators.countries import classified_records
+from skyledger.operators.countries import classified_records, rejected_rows, valid_rows
 from skyledger.operators.fetches import lookback_requests
 from skyledger.operators.upsert import merge_replace
 from skyledger.operators.weather_payloads import DAILY_COLUMNS
@@ -46,11 +46,9 @@ def stamp_audit_columns(df: DataFrame, run_ts) -> DataFrame:
     return df.withColumn("loaded_at", _stamp(run_ts))
 
 
-def quarantine_country_rejects(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
+def quarantine_country_rejects(wh: Warehouse, classified: DataFrame, run_ts, token: str) -> None:
     """Keep rejected country records, with their reason, in the quarantine table."""
-    rejects = (classified_records(country_feed).filter(F.col("reject_reason").isNotNull())
-               .select("run_id", "response_id", F.col("position").cast("int").alias("position"),
-                       "country_name", "reject_reason"))
+    rejects = rejected_rows(classified, with_run=True)
     quarantine = merge_replace(wh.read("country_rejects"), rejects, ["response_id", "position"],
                                ["response_id", "position", "run_id", "country_name",
                                 "reject_reason"], _stamp(run_ts))
@@ -63,16 +61,22 @@ def overwrite_raw_snapshot(wh: Warehouse, country_feed: DataFrame, run_ts, token
               stamp_audit_columns(jobs.raw_country_snapshot(country_feed), run_ts), token)
 
 
-def upsert_countries(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
+def upsert_countries(wh: Warehouse, classified: DataFrame, run_ts, token: str) -> None:
     """Replace or insert whole country rows by exact name, the last record winning."""
-    wh.commit("countries", jobs.country_load(country_feed, wh.read("countries"), run_ts), token)
+    wh.commit("countries", jobs.upsert_country_records(valid_rows(classified), wh.read("countries"),
+                                                       run_ts), token)
 
 
 def load_countries(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
-    """Quarantine rejects, replace the raw snapshot and upsert countries, one commit each."""
-    quarantine_country_rejects(wh, country_feed, run_ts, token)
+    """Quarantine rejects, replace the raw snapshot and upsert countries, one commit each.
+
+    The pages are parsed and their records classified once (checkpointed) for
+    the quarantine and the upsert.
+    """
+    classified = classified_records(country_feed).checkpoint()
+    quarantine_country_rejects(wh, classified, run_ts, token)
     overwrite_raw_snapshot(wh, country_feed, run_ts, token)
-    upsert_countries(wh, country_feed, run_ts, token)
+    upsert_countries(wh, classified, run_ts, token)
 
 
 def upsert_raw_weather(wh: Warehouse, fanout: DataFrame, run_ts, token: str) -> None:

@@ -39,6 +39,10 @@ def test_run_pipeline_matches_jobs_and_reruns_cleanly(spark, small_dir):
     expected_daily = jobs.weather_load(weather_feed, empty_daily, countries, run_log)
     before = as_rows(daily, DAILY_COLUMNS)
     assert before == as_rows(expected_daily, DAILY_COLUMNS)
+    from skyledger.operators.countries import country_rejects
+    assert as_rows(wh.read("country_rejects"), ["response_id", "position", "reject_reason"]) == \
+        as_rows(country_rejects(country_feed), ["response_id", "position", "reject_reason"])
+    assert wh.read("country_rejects").filter("run_id IS NULL").count() == 0
     report = {r["check_name"]: r["passed"] for r in first.report.collect()}
     assert report["countries_loaded"] and report["weather_loaded"] and report["raw_preserved"]
     assert len(first.warmest.collect()) == 5
