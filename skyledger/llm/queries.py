@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, quality_classifier, simhash, storage, token_files
+from skyledger.llm import decontamination, packing, quality_classifier, simhash, storage, token_files, url_filter
 from skyledger.llm import quality_rules as rules
 
 
@@ -56,3 +56,28 @@ def token_id_files(spark: SparkSession, tables: str, tokenizers: str | None = No
     found = found.checkpoint()
     storage.remove(folder)
     return found
+
+
+def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens, with its checksum.
+
+    `tokenizers` is the folder of the tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    pieces = packing.pack_documents(spark.read.parquet(f"{tables}/documents.parquet"),
+                                    f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+URL_RULES = [
+    url_filter.Rule(True, "com", "/"),
+    url_filter.Rule(False, "example.com", "/en/"),
+    url_filter.Rule(True, "www.example.com", "/en/"),
+    url_filter.Rule(False, "net", "/es/"),
+    url_filter.Rule(False, "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Allow or block every page by the url rules, and by how its host fares under them."""
+    return url_filter.judge(spark.read.parquet(f"{tables}/pages.parquet"), URL_RULES)
