@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, packing, quality_classifier, simhash, storage, token_files, url_filter
+from skyledger.llm import decontamination, packing, quality_classifier, simhash, storage, token_files, url_filter, warc
 from skyledger.llm import quality_rules as rules
 
 
@@ -81,3 +81,13 @@ URL_RULES = [
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by the url rules, and by how its host fares under them."""
     return url_filter.judge(spark.read.parquet(f"{tables}/pages.parquet"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """What the WARC archives hold of every page, after writing all pages and reading the files back."""
+    folder = storage.new_folder(spark, "web-archives")
+    warc.write(spark.read.parquet(f"{tables}/pages.parquet"), folder)
+    found = warc.read(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").checkpoint()
+    storage.remove(folder)
+    return found

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from uuid import uuid4
 
-from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -28,16 +26,20 @@ def opened(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(address)
 
 
-def commit(folder: str, name: str, write: Callable[[NativeFile], None]) -> None:
-    """Write a file under a temporary name and rename it when it is complete.
+class Draft:
+    """A file under a temporary name, which gets its own name once it is complete.
 
     The content of a name never varies, so a repeated task may put its file in the place of the first.
     """
-    files, path = opened(folder)
-    unfinished = f"{path}/_unfinished-{uuid4().hex}"
-    with files.open_output_stream(unfinished) as out:
-        write(out)
-    files.move(unfinished, f"{path}/{name}")
+
+    def __init__(self, folder: str):
+        self.files, self.folder = opened(folder)
+        self.unfinished = f"{self.folder}/_unfinished-{uuid4().hex}"
+        self.out = self.files.open_output_stream(self.unfinished)
+
+    def commit(self, name: str) -> None:
+        self.out.close()
+        self.files.move(self.unfinished, f"{self.folder}/{name}")
 
 
 def remove(folder: str) -> None:

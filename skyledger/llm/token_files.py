@@ -60,7 +60,10 @@ def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, file_t
         def closed() -> pa.RecordBatch:
             name = f"tokens-{part:06d}-{number:04d}.bin"
             head, tokens = file_bytes(names, np.concatenate(parts), np.concatenate(ends))
-            storage.commit(folder, name, lambda out: (out.write(head), out.write(tokens)))
+            draft = storage.Draft(folder)
+            draft.out.write(head)
+            draft.out.write(tokens)
+            draft.commit(name)
             return pa.record_batch([[name], [part], [number], [total]], ["file", "part", "number", "tokens"])
 
         for batch in batches:

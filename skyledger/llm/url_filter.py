@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.bloom_cascade import Cascade
 
+#: A host is blocked as a whole if the rules block at least this share of its pages.
+BLOCKED_SHARE = 0.3
 #: Hosts in a shard, on average.
 SHARD_HOSTS = 100_000
 #: Copies of each cascade, over which the pages of its hosts are spread.
@@ -52,10 +54,10 @@ def with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     return parts.select("page_id", "host", "path", found.alias("rule"), allowed.alias("allowed"))
 
 
-def mostly_blocked_hosts(judged: DataFrame) -> DataFrame:
-    """The hosts (host) at least half of whose pages a rule blocks."""
+def blocked_hosts(judged: DataFrame) -> DataFrame:
+    """The hosts (host) with a good part of their pages blocked by a rule."""
     counts = judged.groupBy("host").agg(F.count("*").alias("pages"), F.count_if(~F.col("allowed")).alias("blocked"))
-    return counts.where("2 * blocked >= pages").select("host")
+    return counts.where(F.col("blocked") >= BLOCKED_SHARE * F.col("pages")).select("host")
 
 
 def _keys(table: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -87,8 +89,8 @@ def _hashes(shards: int) -> list[Column]:
 def judge(pages: DataFrame, rules: list[Rule], shard_hosts: int = SHARD_HOSTS) -> DataFrame:
     """One row (page_id, host, path, rule, verdict) per page.
 
-    The longest fitting rule decides. Without one, a page is blocked if the rules block at least half of its host's
-    pages, else allowed. Urls without `://` and null ones have an empty host and path. Other columns are ignored, and
+    The longest fitting rule decides. Without one, a page is blocked if the rules block at least BLOCKED_SHARE of its
+    host's pages, else allowed. Urls without `://` and null ones have an empty host and path. Other columns are ignored, and
     repeated rows come back repeated.
     """
     judged = with_rule(pages, rules)
@@ -97,7 +99,7 @@ def judge(pages: DataFrame, rules: list[Rule], shard_hosts: int = SHARD_HOSTS) -
     open_pages = judged.where("rule is null").select(
         "page_id", "host", "path", *_hashes(shards), F.pmod(F.xxhash64("page_id", "path"), F.lit(COPIES)).alias("copy"),
         F.lit(None).cast("binary").alias("cascade"))
-    filters = cascades(judged, mostly_blocked_hosts(judged), shards).select(
+    filters = cascades(judged, blocked_hosts(judged), shards).select(
         F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("string").alias("host"),
         F.lit(None).cast("string").alias("path"), "shard", F.lit(0).cast("bigint").alias("h1"),
         F.lit(0).cast("bigint").alias("h2"), F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)).cast("array<bigint>")).alias("copy"),
