@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, packing, quality_classifier, simhash, storage, token_files, url_filter, warc
+from skyledger.llm import (
+    decontamination,
+    line_dedup,
+    packing,
+    quality_classifier,
+    simhash,
+    storage,
+    surrogates,
+    token_files,
+    url_filter,
+    warc,
+)
 from skyledger.llm import quality_rules as rules
 
 
@@ -91,3 +102,14 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").checkpoint()
     storage.remove(folder)
     return found
+
+
+def texts_without_personal_data(spark: SparkSession, tables: str, key: str = "change this key") -> DataFrame:
+    """Every document's text with personal data and credentials replaced by surrogates drawn with `key`."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return surrogates.with_surrogates(docs, key)
+
+
+def texts_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text without the lines that earlier documents hold, and where those lines were."""
+    return line_dedup.without_repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"))
