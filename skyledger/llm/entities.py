@@ -34,7 +34,8 @@ _SYLLABLES = {
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "access_key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
-    "password": r"(?:(?<=password=)|(?<=passwd=)|(?<=secret=)|(?<=api_key=))[A-Za-z0-9_./+-]{6,}",
+    "password": r"(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?"
+                r"(?P<hidden>(?=[A-Za-z_./+-]*[0-9])[A-Za-z0-9_./+-]{6,})",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
@@ -45,7 +46,7 @@ _FULL_NAME = {script: rf"(?<!\w)(?:{'|'.join(n for n, (s, _) in _LIST_OF.items()
               for script, surname in _SURNAME.items()}
 _ALL = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in (PATTERNS | _FULL_NAME).items()))
 #: Every text with an entity matches this simpler pattern, which has no look-around.
-MAYBE = "|".join(["@", "AKIA", "password=", "passwd=", "secret=", "api_key=", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]",
+MAYBE = "|".join(["@", "AKIA", "(?i:password|passwd|secret|token|api[_-]?key) ?[=:]", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]",
                   r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}", r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
                   r"\+[0-9]", r"[0-9]{3}\)? ?[-.]?[0-9]{3}[-.][0-9]{4}", *(f"{name} " for name in _LIST_OF)])
 
@@ -76,7 +77,8 @@ def mentions(text: str) -> list[Mention]:
             found.append(Mention(match.end() - len(surname), match.end(), kind, surname))
             surnames[surname] = kind
         else:
-            found.append(Mention(match.start(), match.end(), kind, _value(kind, match[0])))
+            start = match.start("hidden" if kind == "password" else 0)
+            found.append(Mention(start, match.end(), kind, _value(kind, text[start : match.end()])))
     if surnames:
         taken = {m.start for m in found}
         alone = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, surnames))})(?!\w)")
