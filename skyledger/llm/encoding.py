@@ -14,10 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words whose ids are remembered by a Python worker before it starts afresh; about 120 MB.
-REMEMBERED_WORDS = 2_500_000
-#: Words encoded in one string.
-JOINED_WORDS = 500
+#: Words whose ids are remembered by a Python worker before it starts afresh; about 70 MB.
+REMEMBERED_WORDS = 1_500_000
+#: Words encoded in one string, and new words encoded in one call.
+JOINED_WORDS, LEARNED_WORDS = 500, 20_000
+#: Words whose ids are put together at once.
+PLACED_WORDS = 1 << 18
 
 #: A space that does not stand alone between two other characters; such texts are split more carefully.
 _UNEVEN = r"^ | $|[\s\x0b\x1c-\x1f\x{85}\pZ] | [\s\x0b\x1c-\x1f\x{85}\pZ]"
@@ -69,8 +71,10 @@ class Encoder:
         found = pc.index_in(words, value_set=self.words)
         new, places = pc.is_null(found), pc.fill_null(found, -1).to_numpy().astype(np.int64)
         if found.null_count:
-            places[places < 0] = self._learn(words.filter(new))
-        return places
+            words = words.filter(new)
+            places[places < 0] = np.concatenate([self._learn(words.slice(k, LEARNED_WORDS))
+                                                 for k in range(0, len(words), LEARNED_WORDS)])
+        return places.astype(np.int32)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text begins and the last ends. Null counts as empty."""
@@ -97,9 +101,14 @@ class Encoder:
             for k, at in enumerate(np.flatnonzero(uneven.to_numpy(zero_copy_only=False)).tolist()):
                 parts[at] = np.concatenate((heads[len(texts) + k :][:1], later[ends[k] : ends[k + 1]]))
             codes, offsets = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
-        sizes = self.starts[codes + 1] - self.starts[codes]
-        ends = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.repeat(self.starts[codes] - ends[:-1], sizes) + np.arange(ends[-1])]
+        sizes = np.diff(self.starts).astype(np.int32)[codes]
+        ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+        ids = np.empty(ends[-1], np.uint32)
+        for k in range(0, len(codes), PLACED_WORDS):
+            some, size, end = (x[k : k + PLACED_WORDS] for x in (codes, sizes, ends))
+            places = np.repeat(self.starts[some] - end[: len(some)], size) + np.arange(end[0], end[0] + size.sum())
+            ids[end[0] : end[0] + len(places)] = self.ids[places]
+        pa.default_memory_pool().release_unused()
         return ids, ends[offsets]
 
 
