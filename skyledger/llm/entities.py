@@ -24,7 +24,7 @@ GIVEN_NAMES = {
 }
 _LIST_OF = {name: kind for kind, names in GIVEN_NAMES.items() for name in names.split()}
 #: Letters of a surname by script, and syllables that new surnames are made of.
-_SURNAME = {"latin": r"[A-ZÀ-Þ][a-zß-ÿ]+(?:-[A-ZÀ-Þ][a-zß-ÿ]+)?", "cyrillic": "[А-ЯЁ][а-яё]+", "greek": "[Ά-Ώ][ΐ-ώ]+"}
+_SURNAME = {"latin": r"[A-ZÀ-Þ][a-zß-ÿ]+(?:-[A-ZÀ-Þ][a-zß-ÿ]+)?", "cyrillic": "[А-ЯЁ][а-яё]+", "greek": "[Ά-ΏΑ-Ϋ][ΐά-ώ]+"}
 _SYLLABLES = {
     "latin": "bar bel cor dan del far gar hal jan kel lan lor mar mel nor pal ran rol san sel tan tor val ven wil zan",
     "cyrillic": "бар вел гор дан кор лар лен мар мел нор пал ран сав сел тар тор фад хар чер шан",
