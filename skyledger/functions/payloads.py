@@ -24,25 +24,27 @@ METRIC_ARRAYS: list[tuple[str, str]] = [
 # Text that is only a signed decimal number, e.g. "3.14", "-5", "+0.5", ".5".
 NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-_BODY_SCHEMA = "struct<daily: variant, _corrupt_record: string>"
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "allowNonNumericNumbers": "true",
-}
+def parse_json(body: Column) -> Column:
+    """The single JSON document that ``body`` holds (bare NaN and Infinity allowed), as a variant.
+
+    NULL for a NULL, blank or cut-off body and for one with text after the
+    document: the body is parsed as the only element of an array, where such
+    text is an error. A JSON ``null`` is a variant too.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<variant>",
+                         {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"})
+    return F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
 
 
 def parse_weather_body(body: Column) -> Column:
     """Parse a weather body into ``struct<ok boolean, daily variant>``.
 
-    ``ok`` is true when the body is JSON (bare NaN and Infinity allowed). A
-    body that is valid JSON but not an object (an array, ``null``) is ok with
-    no ``daily``; a NULL or cut-off body is not ok.
+    ``ok`` is true when the body is one JSON document. A document that is not
+    an object (an array, ``null``) is ok with no ``daily``.
     """
-    parsed = F.from_json(body, _BODY_SCHEMA, _PARSE_OPTIONS)
-    ok = body.isNotNull() & (
-        parsed["_corrupt_record"].isNull() | F.try_parse_json(body).isNotNull())
-    return F.struct(ok.alias("ok"), parsed["daily"].alias("daily"))
+    parsed = parse_json(body)
+    return F.struct(parsed.isNotNull().alias("ok"),
+                    F.try_variant_get(parsed, "$.daily", "variant").alias("daily"))
 
 
 def daily_array(daily: Column, key: str) -> Column:
@@ -119,5 +121,5 @@ def numeric_value(e: Column) -> Column:
 
 def parse_country_page(body: Column) -> Column:
     """A country-list page as ``array<variant>`` of records; NULL unless the body
-    is a JSON array."""
-    return F.from_json(body, "array<variant>", {"mode": "PERMISSIVE"})
+    is one JSON array."""
+    return F.try_variant_get(parse_json(body), "$", "array<variant>")

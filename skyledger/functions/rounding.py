@@ -1,9 +1,10 @@
 """Exact rounding of statistics.
 
-Stored measures are read as decimals (``decimal(18,6)``; the stored values
-carry at most two decimals), summed and divided exactly, then rounded half
-away from zero to two decimals. A group holding an infinite value cannot be
-read as a decimal, so it falls back to the double aggregate.
+Stored measures are read as decimals with 12 places, summed and divided
+exactly, then rounded half away from zero to two decimals. A group with a value
+that such a decimal does not hold exactly (infinite, beyond 15 digits before
+the point, or with more places) uses the double aggregate, so no value is ever
+left out.
 """
 
 from __future__ import annotations
@@ -11,21 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = "decimal(18,6)"
+DECIMAL = "decimal(27,12)"
+# A total with room for three more digits and a sign in the products below.
+TOTAL = "decimal(33,12)"
 
 
 def as_decimal(c: Column) -> Column:
-    """A finite double as ``decimal(18,6)``; NULL for NULL or non-finite values."""
+    """A double as a decimal; NULL for NULL and for values out of its range."""
     return c.try_cast(DECIMAL)
 
 
-def exact_round2(c: Column) -> Column:
-    """Round a decimal half away from zero to 2 places and return a double."""
-    return F.round(c, 2).cast("double")
+def _inexact(c: Column) -> Column:
+    """How many values the decimal does not hold exactly."""
+    held = F.coalesce(as_decimal(c).cast("double") == c, F.lit(False))
+    return F.count_if(c.isNotNull() & ~held)
 
 
-def _non_finite(c: Column) -> Column:
-    return F.sum(F.when(F.isnan(c) | (F.abs(c) == float("inf")), 1).otherwise(0))
+def _rounded_quotient(total: Column, count: Column) -> Column:
+    """``total / count`` rounded half away from zero to 2 places, without rounding the quotient first."""
+    hundredths = F.abs(total.try_cast(TOTAL)) * F.lit(100)
+    rest = hundredths % count
+    whole = ((hundredths - rest) / count).cast("decimal(36,0)") + F.when(rest * 2 >= count, 1).otherwise(0)
+    return F.when(count > 0, F.signum(total) * (whole / 100).cast("double"))
 
 
 def round_stat(kind: str, c: Column) -> Column:
@@ -35,25 +43,20 @@ def round_stat(kind: str, c: Column) -> Column:
     """
     dec = as_decimal(c)
     if kind == "avg":
-        exact = F.sum(dec) / F.count(dec)
-        fallback = F.avg(c)
-    elif kind == "sum":
-        exact, fallback = F.sum(dec), F.sum(c)
-    elif kind == "min":
-        exact, fallback = F.min(dec), F.min(c)
-    elif kind == "max":
-        exact, fallback = F.max(dec), F.max(c)
+        exact, fallback = _rounded_quotient(F.sum(dec), F.count(dec)), F.avg(c)
+    elif kind in ("sum", "min", "max"):
+        aggregate = {"sum": F.sum, "min": F.min, "max": F.max}[kind]
+        exact, fallback = F.round(aggregate(dec), 2).cast("double"), aggregate(c)
     else:
         raise ValueError(f"unknown statistic {kind!r}")
-    return (F.when(_non_finite(c) > 0, F.round(fallback, 2))
-            .otherwise(exact_round2(exact)))
+    return F.when(_inexact(c) == 0, exact).otherwise(F.round(fallback, 2))
 
 
 def round_midpoint_avg(tmax: Column, tmin: Column) -> Column:
     """Mean of (tmax + tmin) / 2 over rows with both values, exact and rounded."""
     both = tmax.isNotNull() & tmin.isNotNull()
-    dec_sum = F.when(both, as_decimal(tmax) + as_decimal(tmin))
-    exact = F.sum(dec_sum) / (F.count(dec_sum) * 2)
-    mid = F.when(both, (tmax + tmin) / 2.0)
-    return (F.when(_non_finite(mid) > 0, F.round(F.avg(mid), 2))
-            .otherwise(exact_round2(exact)))
+    high, low = F.when(both, tmax), F.when(both, tmin)
+    total = F.sum((as_decimal(high) + as_decimal(low)).cast(DECIMAL))
+    exact = _rounded_quotient(total, F.count(high) * 2)
+    return (F.when(_inexact(high) + _inexact(low) == 0, exact)
+            .otherwise(F.round(F.avg((high + low) / 2.0), 2)))

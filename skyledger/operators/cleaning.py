@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# A decimal number with an optional exponent, or an infinity, between optional spaces.
+_NUMBER = r"(?i)^\s*[+-]?([0-9]+\.?[0-9]*(e[+-]?[0-9]+)?|\.[0-9]+(e[+-]?[0-9]+)?|inf(inity)?)\s*$"
+
+
 def clean_numeric_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Coerce ``columns`` to double: missing, NaN and unparsable values become NULL.
 
@@ -22,7 +26,7 @@ def clean_numeric_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         if isinstance(dtype, T.BooleanType):
             value = c.cast("double")
         elif isinstance(dtype, T.StringType):
-            value = c.try_cast("double")
+            value = F.when(c.rlike(_NUMBER), c.try_cast("double"))
         else:
             value = c.cast("double")
         out[name] = F.nanvl(value, F.lit(None).cast("double"))

@@ -17,52 +17,27 @@ from skyledger.functions.payloads import (
     daily_array,
     element_date,
     measure_kind,
+    parse_json,
     parse_weather_body,
     sunshine_seconds_to_hours,
 )
 
-_OK_SCHEMA = "struct<_corrupt_record: string>"
-_OK_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record",
-               "allowNonNumericNumbers": "true"}
+PARSE_PARTITIONS = "spark.skyledger.parse.partitions"
 
 
-def needs_spread(df: DataFrame) -> bool:
-    """True when the scan produced fewer tasks than there are cores (one large
-    file or row group), so costly per-row parsing would leave cores idle.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows over as many partitions as the setting ``spark.skyledger.parse.partitions`` asks for.
 
-    Input that already went through a shuffle has as many partitions as the
-    shuffle settings give and is left alone; checking the physical plan for an
-    exchange first keeps this test from running any part of the job.
+    Set it when a feed lies in few large row groups, which few tasks would
+    parse. Without it rows are parsed where they are read.
     """
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
-        return False
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over the cluster before costly per-row parsing when the scan
-    is narrow (see ``needs_spread``).
-
-    With ``keys`` the rows are hash-partitioned on them, so a later
-    de-duplication or aggregation on those keys reuses the partitioning. On a
-    large input the scan already yields far more tasks than cores and this
-    adds no shuffle.
-    """
-    if needs_spread(df):
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
+    count = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(count)) if count else df
 
 
 def json_body_ok(body: Column) -> Column:
-    """True when ``body`` parses as JSON (bare NaN and Infinity allowed).
-
-    Uses an empty target schema so the parser only validates and skips the
-    document, which is much cheaper than building the daily series.
-    """
-    parsed = F.from_json(body, _OK_SCHEMA, _OK_OPTIONS)
-    return body.isNotNull() & (
-        parsed["_corrupt_record"].isNull() | F.try_parse_json(body).isNotNull())
+    """True when ``body`` is one JSON document (bare NaN and Infinity allowed)."""
+    return parse_json(body).isNotNull()
 
 
 def attempt_succeeded(feed_status: Column, body: Column) -> Column:
@@ -107,19 +82,13 @@ def parsed_daily_rows(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Every successful weather fetch as one typed row per reported day.
 
     A successful fetch has HTTP 200 and a body that parses as JSON. Repeated
-    landings (same ``fetch_id``) are identical, so with ``dedupe`` their rows
-    are removed. On a wide scan that happens after unnesting, on the narrow day
-    rows keyed by (fetch_id, position), which moves less data than shuffling
-    the bodies. When the scan is narrow and the bodies must be spread over the
-    cores anyway, the copies are removed in that same shuffle, at no cost.
-    Callers that group by a key anyway can pass ``dedupe=False`` and let their
-    own shuffle absorb the copies.
+    landings (same ``fetch_id``) are identical; with ``dedupe`` they are removed
+    on the narrow day rows, keyed by (fetch_id, position), which moves less data
+    than shuffling the bodies. Callers that group by a key anyway can pass
+    ``dedupe=False`` and let their own shuffle absorb the copies.
     """
     keep = ["fetch_id", "run_id", "country_name", "fetched_at"]
-    landed = feed.filter(F.col("http_status") == 200).select(*keep, "body")
-    if needs_spread(landed):
-        landed = spread(landed, "fetch_id").dropDuplicates(["fetch_id"])
-        return unnest_daily_series(landed, "body", keep).select(*PARSED_COLUMNS)
+    landed = spread(feed.filter(F.col("http_status") == 200).select(*keep, "body"))
     rows = unnest_daily_series(landed, "body", keep).select(*PARSED_COLUMNS)
     return rows.dropDuplicates(["fetch_id", "position"]) if dedupe else rows
 

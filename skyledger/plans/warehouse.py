@@ -119,7 +119,7 @@ class Warehouse:
                 writer = writer.partitionBy(partition_by)
             writer.parquet(staged)
             made_here = True
-        staged_df = self.spark.read.parquet(staged)
+        staged_df = self.spark.read.schema(state.schema).parquet(staged)  # an empty copy has no files to infer from
         writer = staged_df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")

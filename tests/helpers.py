@@ -10,7 +10,7 @@ from skyledger.sources.tables import SCHEMAS
 T0 = dt.datetime(2026, 1, 5, 2, 0, 0)
 
 
-def weather_feed(spark, bodies, country="Estonia", run_id=1, status=200):
+def weather_feed(spark, bodies, country="Norvale", run_id=1, status=200):
     """A weather_feed frame with one fetch per body (dicts are serialised; text is kept as is)."""
     rows = []
     for i, body in enumerate(bodies):

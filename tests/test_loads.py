@@ -36,8 +36,8 @@ def _body(days, tmax):
 
 
 def test_weather_load_runs_in_order_and_refuses_broken_runs(spark):
-    countries = helpers.table(spark, "countries", [("Estonia", "Tallinn", 1.0, 2.0, 1, 1.0, T)])
-    daily = helpers.table(spark, "daily_weather", [("Estonia", D3, 9.0, None, None, None, None, T)])
+    countries = helpers.table(spark, "countries", [("Norvale", "Issen", 1.0, 2.0, 1, 1.0, T)])
+    daily = helpers.table(spark, "daily_weather", [("Norvale", D3, 9.0, None, None, None, None, T)])
     run1 = helpers.weather_feed(spark, [_body(["2026-01-01", "2026-01-02"], [1, 2])], run_id=1)
     run2 = helpers.weather_feed(spark, [_body(["2026-01-02"], [None])], run_id=2) \
         .withColumn("fetch_id", F.lit(10)).withColumn("request_id", F.lit(10))
@@ -60,7 +60,7 @@ def test_weather_load_runs_in_order_and_refuses_broken_runs(spark):
 
 
 def test_null_date_refuses_the_run(spark):
-    countries = helpers.table(spark, "countries", [("Estonia", "Tallinn", 1.0, 2.0, 1, 1.0, T)])
+    countries = helpers.table(spark, "countries", [("Norvale", "Issen", 1.0, 2.0, 1, 1.0, T)])
     daily = helpers.table(spark, "daily_weather", [])
     feed = helpers.weather_feed(spark, [_body(["2026-01-01", "bad"], [1, 2])])
     assert jobs.weather_load(feed, daily, countries, _run_log(spark, [1])).count() == 0

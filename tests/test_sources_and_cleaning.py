@@ -73,3 +73,10 @@ def test_constraints(spark):
     with pytest.raises(ValueError):
         enforce_constraints(batch, ["date"], ["country_name", "date"], countries, "country_name")
     enforce_constraints(batch.limit(1), ["date"], ["country_name", "date"], countries, "country_name")
+
+
+def test_text_that_only_java_reads_as_a_number_is_null(spark):
+    values = ["1d", "0x1p3", "2.5f", " 7 ", "1e3", "-.5", "5.", "inf", "", "nan", None]
+    rows = clean_numeric_columns(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string"), ["v"])
+    assert [r.v for r in rows.orderBy("i").collect()] == [
+        None, None, None, 7.0, 1000.0, -0.5, 5.0, float("inf"), None, None, None]

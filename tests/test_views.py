@@ -9,14 +9,15 @@ import pytest
 from skyledger.plans import views
 from tests import helpers
 
-T = dt.datetime(2026, 1, 4)
-D1, D2, D3 = dt.date(2026, 1, 1), dt.date(2026, 1, 2), dt.date(2026, 1, 3)
+T = dt.datetime(2025, 4, 2)
+D1, D2, D3, D4 = (dt.date(2025, 3, day) for day in (7, 8, 9, 12))
 
-COUNTRIES = [("Alpha", "AlphaCity", 10.0, 20.0, 1000000, 500.0, T),
-             ("Beta", "BetaCity", 30.0, 40.0, 2000000, 800.0, T)]
-DAILY = [("Alpha", D1, 10.0, 0.0, 1.0, 15.0, 1.0, T), ("Alpha", D2, 12.0, 2.0, 2.0, 20.0, 2.0, T),
-         ("Alpha", D3, 14.0, 4.0, 3.0, 25.0, 3.0, T), ("Beta", D1, 20.0, 10.0, 10.0, 30.0, 5.0, T),
-         ("Beta", D2, 22.0, 12.0, 20.0, 35.0, 6.0, T), ("Beta", D3, 24.0, 14.0, 30.0, 40.0, 7.0, T)]
+# Made-up places: Norvale has four cold days, Sudmark two hot ones.
+COUNTRIES = [("Norvale", "Issen", 66.1, -14.5, 48210, 377.5, T),
+             ("Sudmark", "Calado", -8.25, 31.0, 7300500, 91250.0, T)]
+DAILY = [("Norvale", D1, 3.0, -5.0, 0.4, 40.0, 0.5, T), ("Norvale", D2, 5.0, -3.0, 0.0, 12.0, 8.0, T),
+         ("Norvale", D3, -1.0, -7.0, 7.1, 33.0, 3.5, T), ("Norvale", D4, 9.0, 1.0, 2.5, 15.0, 6.0, T),
+         ("Sudmark", D1, 31.0, 18.0, 0.2, 9.0, 12.0, T), ("Sudmark", D4, 27.0, 16.0, 0.1, 14.0, 11.0, T)]
 
 
 @pytest.fixture()
@@ -24,32 +25,35 @@ def tables(spark):
     return helpers.table(spark, "daily_weather", DAILY), helpers.table(spark, "countries", COUNTRIES)
 
 
-def test_temperature_ranking(tables):
+def test_rankings(tables):
     daily, _ = tables
-    rows = views.avg_temperature_ranking(daily).collect()
-    assert [r.country_name for r in rows] == ["Beta", "Alpha"]
-    assert tuple(rows[1])[1:] == (7.0, 12.0, 2.0, 3)
-    assert tuple(rows[0])[1:] == (17.0, 22.0, 12.0, 3)
-
-
-def test_rainfall_ranking(tables):
-    daily, _ = tables
-    rows = views.rainfall_ranking(daily).collect()
-    assert [tuple(r) for r in rows] == [("Beta", 60.0, 20.0, 3), ("Alpha", 6.0, 2.0, 3)]
+    assert [tuple(r) for r in views.avg_temperature_ranking(daily).collect()] == [
+        ("Sudmark", 23.0, 29.0, 17.0, 2), ("Norvale", 0.25, 4.0, -3.5, 4)]
+    assert [tuple(r) for r in views.rainfall_ranking(daily).collect()] == [
+        ("Norvale", 10.0, 2.5, 4), ("Sudmark", 0.3, 0.15, 2)]
 
 
 def test_period_summary(tables):
     daily, countries = tables
-    rows = views.period_summary(daily, countries).collect()
-    assert [r.country_name for r in rows] == ["Alpha", "Beta"]
-    alpha, beta = rows
-    assert (alpha.capital_city, alpha.population, alpha.area_km2) == ("AlphaCity", 1000000, 500.0)
-    assert (alpha.period_start, alpha.period_end, alpha.days_observed) == (D1, D3, 3)
-    assert (alpha.avg_temperature_c, alpha.min_temperature_c, alpha.max_temperature_c) == (7.0, 0.0, 14.0)
-    assert (beta.avg_temperature_c, beta.min_temperature_c, beta.max_temperature_c) == (17.0, 10.0, 24.0)
-    assert (alpha.total_precipitation_mm, alpha.avg_daily_precipitation_mm) == (6.0, 2.0)
-    assert (beta.peak_wind_speed_kmh, beta.avg_wind_speed_kmh) == (40.0, 35.0)
-    assert (beta.total_sunshine_hours, beta.avg_daily_sunshine_hours) == (18.0, 6.0)
+    north, south = (r.asDict() for r in views.period_summary(daily, countries).collect())
+    expected = {"country_name": "Norvale", "capital_city": "Issen", "population": 48210, "area_km2": 377.5,
+                "period_start": D1, "period_end": D4, "days_observed": 4, "avg_temperature_c": 0.25,
+                "min_temperature_c": -7.0, "max_temperature_c": 9.0, "total_precipitation_mm": 10.0,
+                "avg_daily_precipitation_mm": 2.5, "peak_wind_speed_kmh": 40.0, "avg_wind_speed_kmh": 25.0,
+                "total_sunshine_hours": 18.0, "avg_daily_sunshine_hours": 4.5}
+    assert expected.items() <= north.items()
+    assert (south["country_name"], south["avg_wind_speed_kmh"], south["total_sunshine_hours"]) == ("Sudmark", 11.5, 23.0)
+
+
+def test_large_and_small_values_count(spark):
+    rows = [("L", D1, 2e12, 2e12, 5.0, 0.0, 0.0, T), ("L", D2, 1.0, 0.0049999999, 2e12, 0.0, 0.0, T),
+            ("S", D1, 1.0, 0.0049999999, 3e20, 0.0, 0.0, T), ("S", D2, 1.0, 1.0, 1.0, 0.0, 0.0, T)]
+    daily = helpers.table(spark, "daily_weather", rows)
+    found = {r.country_name: r for r in views.rainfall_ranking(daily).collect()}
+    assert tuple(found["L"])[1:] == (2000000000005.0, 1000000000002.5, 2)
+    assert tuple(found["S"])[1:] == (3e20, 1.5e20, 2)
+    countries = helpers.table(spark, "countries", [("S", "C", 0.0, 0.0, 1, 1.0, T)])
+    assert views.period_summary(daily, countries).first()["min_temperature_c"] == 0.0
 
 
 def test_null_countries_leave_rankings(spark):
@@ -89,12 +93,12 @@ def test_infinite_values_fall_back_to_double(spark):
 
 def test_reports(tables, spark):
     daily, countries = tables
-    assert [tuple(r) for r in views.top_warmest(daily).collect()] == [("Beta", 17.0), ("Alpha", 7.0)]
-    assert [tuple(r) for r in views.top_wettest(daily, 1).collect()] == [("Beta", 60.0)]
-    assert [r.country_name for r in views.country_summary_lookup(daily, countries, "Beta").collect()] == ["Beta"]
-    assert views.country_summary_lookup(daily, countries, "beta").count() == 0
-    assert [tuple(r) for r in views.coldest_days(daily, 2).collect()] == [("Alpha", D1, 0.0), ("Alpha", D2, 2.0)]
-    assert [r.country_name for r in views.top_sunniest(daily, countries).collect()] == ["Beta", "Alpha"]
+    assert [tuple(r) for r in views.top_warmest(daily).collect()] == [("Sudmark", 23.0), ("Norvale", 0.25)]
+    assert [tuple(r) for r in views.top_wettest(daily, 1).collect()] == [("Norvale", 10.0)]
+    assert [r.country_name for r in views.country_summary_lookup(daily, countries, "Sudmark").collect()] == ["Sudmark"]
+    assert views.country_summary_lookup(daily, countries, "sudmark").count() == 0
+    assert [tuple(r) for r in views.coldest_days(daily, 2).collect()] == [("Norvale", D3, -7.0), ("Norvale", D1, -5.0)]
+    assert [r.country_name for r in views.top_sunniest(daily, countries).collect()] == ["Sudmark", "Norvale"]
 
 
 def test_ties_break_by_name(spark):
@@ -107,5 +111,5 @@ def test_ties_break_by_name(spark):
 def test_register_views(tables, spark):
     daily, countries = tables
     views.register_views(spark, daily, countries)
-    assert spark.sql("SELECT country_name FROM v_most_rainfall LIMIT 1").collect()[0][0] == "Beta"
+    assert spark.sql("SELECT country_name FROM v_most_rainfall LIMIT 1").collect()[0][0] == "Norvale"
     assert spark.table("v_30day_summary").count() == 2
