@@ -12,11 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import quality
-from skyledger.operators.countries import classified_records, rejected_rows, valid_rows
+from skyledger.operators.countries import classified_records, rejected_rows, usable_pages, valid_rows
 from skyledger.operators.fetches import lookback_requests
 from skyledger.operators.upsert import merge_replace
 from skyledger.operators.weather_payloads import DAILY_COLUMNS
@@ -148,33 +148,45 @@ def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFra
     return RunResult(report, views.top_warmest(daily), views.top_wettest(daily), names)
 
 
+# Ids made in a run stay below 2 ** 44; the run's id stands above them.
+RUN_ID_SHIFT = 44
+
+
 def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_days: int,
                 run_id: int, partitions: int, transport: http.Transport = http.urllib_transport,
                 sleep=None) -> tuple[DataFrame, DataFrame]:
     """Fetch the country list and every valid country's window; land both feeds once.
 
     Returns the landed (country_feed, weather_feed), read back from storage so
-    later actions never repeat a request.
+    later actions never repeat a request. Response, fetch and request ids hold
+    the run's id, so several runs can be loaded together. Raises RuntimeError
+    when no page of the country list can be used, before any weather request.
     """
     import time as _time
     sleep = sleep or _time.sleep
     if lookback_days < 1:
         raise ValueError(f"lookback_days must be at least 1, got {lookback_days}")
+
+    def in_run(number: Column) -> Column:
+        return F.lit(run_id << RUN_ID_SHIFT).cast("long") + number
+
     country_attempts = http.fetch_json_with_retry(http.country_requests(spark), "url", "params",
                                                   1, transport, sleep)
     country_feed = country_attempts.select(
-        F.monotonically_increasing_id().alias("response_id"),
+        in_run(F.monotonically_increasing_id()).alias("response_id"),
         F.lit(run_id).cast("long").alias("run_id"), "region", F.lit(0).alias("page"),
         "fetched_at", "http_status", "body")
     country_path = f"{wh.root}/landing/country_feed/run-{run_id}"
     country_feed.write.mode("overwrite").parquet(country_path)
     country_feed = spark.read.schema(SCHEMAS["country_feed"]).parquet(country_path)
+    if usable_pages(country_feed).isEmpty():
+        raise RuntimeError(f"run {run_id} got no usable country list; see {country_path}")
     valid = jobs.flatten_countries_latest(country_feed)
     windows = lookback_requests(valid, as_of.isoformat(), lookback_days)
     attempts = http.fetch_json_with_retry(http.weather_requests(windows), "url", "params",
                                           partitions, transport, sleep)
     weather_feed = attempts.select(
-        F.monotonically_increasing_id().alias("fetch_id"), "request_id",
+        in_run(F.monotonically_increasing_id()).alias("fetch_id"), in_run(F.col("request_id")).alias("request_id"),
         F.lit(run_id).cast("long").alias("run_id"), "country_name", "latitude", "longitude",
         "start_date", "end_date", "attempt", "fetched_at", "http_status", "body")
     weather_path = f"{wh.root}/landing/weather_feed/run-{run_id}"

@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from skyledger.operators.weather_payloads import DAILY_COLUMNS
@@ -122,6 +124,31 @@ def test_fetch_feeds_with_fake_transport(spark):
     assert checks["weather_coverage"] == (False, 1)
 
 
+def test_run_without_weather_keeps_stored_days_and_ids_differ_between_runs(spark):
+    # Made-up service that answers the country list only.
+    place = [{"name": {"common": "Norvale"}, "capital": ["Issen"], "capitalInfo": {"latlng": [66.1, -14.5]}}]
+
+    def transport(url, params, timeout):
+        return (200, json.dumps(place)) if "restcountries" in url else (503, "busy")
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="skyledger-live-"))
+    feeds = [fetch_feeds(spark, wh, dt.date(2025, 3, 20), 2, run, 2, transport, lambda s: None) for run in (1, 2)]
+    weather = feeds[0][1].union(feeds[1][1])
+    assert weather.select("fetch_id").distinct().count() == weather.count() == 6
+    assert weather.select("request_id").distinct().count() == 2
+    log = spark.createDataFrame([(run, dt.datetime(2025, 3, 20, run), None, dt.date(2025, 3, 20), 2, "succeeded", None)
+                                 for run in (1, 2)], read_table.__globals__["SCHEMAS"]["run_log"])
+    result = run_pipeline(spark, wh.root, feeds[0][0], weather, log)
+    assert wh.read("daily_weather").count() == 0
+    assert result.warmest.count() == 0
+
+
+def test_run_stops_without_a_country_list(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="skyledger-live-"))
+    with pytest.raises(RuntimeError, match="no usable country list"):
+        fetch_feeds(spark, wh, dt.date(2025, 3, 20), 2, 1, 2, lambda *_: (503, "busy"), lambda s: None)
+
+
 def test_refreshed_summary_job_writes_and_matches_pure_plan(spark, odd_dir):
     from skyledger import queries
     from skyledger.plans.views import PERIOD_SUMMARY_COLUMNS
