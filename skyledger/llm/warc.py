@@ -114,7 +114,7 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0, file_bytes: int =
     nothing = F.lit(None).cast("string")
     marks = _revisits(pages, least_bytes).withColumns({"url": nothing, "html": nothing})
     rows = pages.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(marks)
-    ordered = placed(rows).select("shard", "page_id", "refers_to", "url", "html").repartition(
+    ordered = placed(rows).select("shard", "page_id", "refers_to", "url", "html").repartitionById(
         max(1, shards), "shard").sortWithinPartitions(
         "shard", "page_id", F.desc_nulls_last("refers_to"), "url", "html")
 
