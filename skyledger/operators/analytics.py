@@ -13,6 +13,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.rounding import round_stat
+
 
 def monthly_country_summary(daily: DataFrame) -> DataFrame:
     """Per country and calendar month: day count and unrounded statistics."""
@@ -236,3 +238,18 @@ SELECT country_name, CAST(date_trunc('month', date) AS DATE) AS month, count(*)
                         AND sunshine_hours IS NOT NULL) AS complete_days,
        count(*) / day(last_day(min(date))) AS coverage
 FROM daily_weather GROUP BY 1, 2"""
+
+
+def capital_climate_normals(history: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per country and calendar month over all years: mean highs, lows and rainfall, exact and rounded.
+
+    A day in both tables counts as ``daily`` has it.
+    """
+    columns = ["country_name", "date", "temperature_max_c", "temperature_min_c", "precipitation_mm"]
+    older = history.join(daily.select("country_name", "date"), ["country_name", "date"], "left_anti")
+    days = older.select(*columns).unionByName(daily.select(*columns))
+    return days.groupBy("country_name", F.month("date").alias("month")).agg(
+        F.size(F.collect_set(F.year("date"))).alias("years"), F.count("*").alias("days_observed"),
+        round_stat("avg", F.col("temperature_max_c")).alias("avg_max_c"),
+        round_stat("avg", F.col("temperature_min_c")).alias("avg_min_c"),
+        round_stat("avg", F.col("precipitation_mm")).alias("avg_daily_precipitation_mm"))

@@ -150,6 +150,12 @@ def monthly_country_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.monthly_country_summary(_t(spark, tables_dir, "daily_weather"))
 
 
+def capital_climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean highs, lows and rainfall per country and calendar month over all stored years."""
+    return analytics.capital_climate_normals(_t(spark, tables_dir, "weather_history"),
+                                             _t(spark, tables_dir, "daily_weather"))
+
+
 def rolling_7day_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean maximum temperature over the seven days ending each stored day."""
     return analytics.rolling_7day_temperature(_t(spark, tables_dir, "daily_weather"))

@@ -52,6 +52,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "weather_feed": WEATHER_FEED,
     "countries": COUNTRIES,
     "daily_weather": DAILY_WEATHER,
+    "weather_history": DAILY_WEATHER,
     "raw_weather": RAW_WEATHER,
     "raw_countries": RAW_COUNTRIES,
 }
