@@ -156,8 +156,8 @@ def resume_stopped_runs(run_log: DataFrame, feed: DataFrame) -> DataFrame:
     the stop, on restart, or both.
 
     The pairs come from run_log (bounded) and are broadcast as two rows per pair
-    (one per role); the feed is reduced to a success flag per (run, location)
-    before the join.
+    (one per role). Only attempts of those runs are parsed, and they are reduced
+    to a success flag per (run, location) before the join.
     """
     pairs = run_log.filter(F.col("restart_of").isNotNull()).select(
         F.col("restart_of").alias("stopped_run_id"), F.col("run_id").alias("restart_run_id"))
@@ -166,7 +166,8 @@ def resume_stopped_runs(run_log: DataFrame, feed: DataFrame) -> DataFrame:
         F.inline(F.array(
             F.struct(F.col("stopped_run_id").alias("run_id"), F.lit(True).alias("before_stop")),
             F.struct(F.col("restart_run_id").alias("run_id"), F.lit(False).alias("before_stop")))))
-    fetched = (feed.select("run_id", "country_name",
+    paired = F.broadcast(roles.select("run_id").distinct())
+    fetched = (feed.join(paired, "run_id", "left_semi").select("run_id", "country_name",
                            attempt_succeeded(F.col("http_status"), F.col("body")).alias("ok"))
                .groupBy("run_id", "country_name").agg(F.bool_or("ok").alias("ok")))
     joined = fetched.join(F.broadcast(roles), "run_id")

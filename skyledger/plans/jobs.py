@@ -61,12 +61,14 @@ def upsert_country_records(records: DataFrame, countries: DataFrame,
                   stamp_of(run_ts))
 
 
-def _run_order(run_log: DataFrame, since: str | None) -> DataFrame:
-    runs = run_log.select("run_id", "started_at")
-    if since is not None:
-        runs = runs.filter(F.col("started_at") >= utc_timestamp(since))
-    # run_log holds one row per scheduled run: a calendar-bounded table.
-    return F.broadcast(runs)
+def runs_since(run_log: DataFrame, since: str) -> DataFrame:
+    """The runs started at or after a UTC time."""
+    return run_log.filter(F.col("started_at") >= utc_timestamp(since))
+
+
+def of_runs(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The landed rows of some runs. run_log has one row per scheduled run, so the calendar bounds what is broadcast."""
+    return feed.join(F.broadcast(runs.select("run_id").distinct()), "run_id", "left_semi").select(*feed.columns)
 
 
 def weather_batches(feed: DataFrame, countries: DataFrame) -> DataFrame:
@@ -96,7 +98,9 @@ def accepted_daily_updates(feed: DataFrame, countries: DataFrame, run_log: DataF
     Runs apply in run_log.started_at order (only those started at or after
     ``since`` when given); a run with any constraint violation is refused whole.
     """
-    return accepted_from_batches(weather_batches(feed, countries), run_log, since)
+    if since is not None:
+        feed = of_runs(feed, runs_since(run_log, since))
+    return accepted_from_batches(weather_batches(feed, countries), run_log)
 
 
 def weather_load(feed: DataFrame, daily: DataFrame, countries: DataFrame, run_log: DataFrame,
@@ -166,6 +170,8 @@ def flatten_countries_latest(country_feed: DataFrame) -> DataFrame:
                           COUNTRY_COLUMNS[1:])
 
 
+FANOUT_KEYS = ["kind", "country_name", "date", "run_id", "problem_fetch_id"]
+FANOUT_ORDER = ["fetched_at", "fetch_id", "position"]
 FANOUT_VALUES = ["fetched_at", "fetch_id", "position", *MEASURES, "payload", "problem"]
 
 
@@ -181,10 +187,9 @@ def weather_fanout(feed: DataFrame) -> DataFrame:
     - kind 'raw': per country_name, the latest successful payload;
     - kind 'problem': per fetch_id, the unreadable landing.
 
-    Repeated landings tie and collapse. The result is checkpointed, so the raw
-    layer, the quarantine and the fact upsert all read it instead of the feed.
+    Repeated landings tie and collapse. Checkpoint the result, so that the raw
+    layer, the quarantine and the fact upsert read it instead of the feed.
     """
-    ensure_rdd_checkpoint_dir(feed.sparkSession)
     meta = ["fetch_id", "run_id", "country_name", "fetched_at"]
     landed = spread(feed.filter(F.col("http_status") == 200).select(*meta, "body"))
     parsed = landed.select(*meta, "body", parse_weather_body(F.col("body")).alias("_p"))
@@ -220,9 +225,7 @@ def weather_fanout(feed: DataFrame) -> DataFrame:
         F.when(F.col("_slot") == 0, F.col("body")).alias("payload"),
         F.when(F.col("_slot") == 1, F.col("problem")).alias("problem"),
     ).filter(F.col("kind").isNotNull())
-    keys = ["kind", "country_name", "date", "run_id", "problem_fetch_id"]
-    best = latest_per_key(entries, keys, ["fetched_at", "fetch_id", "position"], FANOUT_VALUES)
-    return best.checkpoint()
+    return latest_per_key(entries, FANOUT_KEYS, FANOUT_ORDER, FANOUT_VALUES)
 
 
 def fanout_days(fanout: DataFrame, countries: DataFrame) -> DataFrame:
@@ -234,13 +237,12 @@ def fanout_days(fanout: DataFrame, countries: DataFrame) -> DataFrame:
             .withColumn("_bad", F.col("date").isNull() | F.col("_known").isNull()).drop("_known"))
 
 
-def accepted_from_batches(batches: DataFrame, run_log: DataFrame,
-                          since: str | None = None) -> DataFrame:
+def accepted_from_batches(batches: DataFrame, run_log: DataFrame) -> DataFrame:
     """The winning row per (country_name, date) over accepted runs of flagged batches."""
     refused = batches.filter(F.col("_bad")).select("run_id").distinct()
     accepted = (batches.filter(~F.col("_bad"))
                 .join(F.broadcast(refused), "run_id", "left_anti")
-                .join(_run_order(run_log, since), "run_id"))
+                .join(F.broadcast(run_log.select("run_id", "started_at")), "run_id"))
     return latest_per_key(accepted, ["country_name", "date"],
                           ["started_at", "run_id", "fetched_at", "fetch_id", "position"],
                           MEASURES)

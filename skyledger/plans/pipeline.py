@@ -2,9 +2,10 @@
 
 ``run_pipeline`` works on landed feeds (DataFrames shaped like
 ``country_feed`` and ``weather_feed``); ``fetch_feeds`` produces such feeds
-from the live services with ``skyledger.sources.http``. Every write goes
-through ``Warehouse.commit``, so re-running a run (or resuming a stopped one
-with the same ``token``) leaves the same tables, except for ``loaded_at``.
+from the live services with ``skyledger.sources.http``; ``run_window`` loads
+what was landed for one as-of date. Every write goes through
+``Warehouse.commit``, so repeating a run, stopped or not, leaves the same
+tables, except for ``loaded_at``.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import quality
-from skyledger.operators.countries import classified_records, rejected_rows, usable_pages, valid_rows
-from skyledger.operators.fetches import lookback_requests
+from skyledger.operators.countries import classified_records, flatten_countries, rejected_rows, usable_pages, valid_rows
+from skyledger.operators.fetches import expected_window, lookback_requests
 from skyledger.operators.upsert import merge_replace
 from skyledger.operators.weather_payloads import DAILY_COLUMNS
 from skyledger.plans import jobs, views
-from skyledger.plans.warehouse import MONTH, Warehouse, with_month
+from skyledger.plans.warehouse import Warehouse, months_of
 from skyledger.session import ensure_rdd_checkpoint_dir
 from skyledger.sources import http
 from skyledger.sources.tables import SCHEMAS
@@ -46,119 +47,141 @@ def stamp_audit_columns(df: DataFrame, run_ts) -> DataFrame:
     return df.withColumn("loaded_at", _stamp(run_ts))
 
 
-def quarantine_country_rejects(wh: Warehouse, classified: DataFrame, run_ts, token: str) -> None:
+def quarantine_country_rejects(wh: Warehouse, classified: DataFrame, run_ts) -> None:
     """Keep rejected country records, with their reason, in the quarantine table."""
     rejects = rejected_rows(classified, with_run=True)
     quarantine = merge_replace(wh.read("country_rejects"), rejects, ["response_id", "position"],
                                ["response_id", "position", "run_id", "country_name",
                                 "reject_reason"], _stamp(run_ts))
-    wh.commit("country_rejects", quarantine, token)
+    wh.commit("country_rejects", quarantine)
 
 
-def overwrite_raw_snapshot(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
+def overwrite_raw_snapshot(wh: Warehouse, country_feed: DataFrame, run_ts) -> None:
     """Replace the raw country snapshot with the newest usable fetch, pages kept whole."""
-    wh.commit("raw_countries",
-              stamp_audit_columns(jobs.raw_country_snapshot(country_feed), run_ts), token)
+    wh.commit("raw_countries", stamp_audit_columns(jobs.raw_country_snapshot(country_feed), run_ts))
 
 
-def upsert_countries(wh: Warehouse, classified: DataFrame, run_ts, token: str) -> None:
+def upsert_countries(wh: Warehouse, classified: DataFrame, run_ts) -> None:
     """Replace or insert whole country rows by exact name, the last record winning."""
-    wh.commit("countries", jobs.upsert_country_records(valid_rows(classified), wh.read("countries"),
-                                                       run_ts), token)
+    wh.commit("countries", jobs.upsert_country_records(valid_rows(classified), wh.read("countries"), run_ts))
 
 
-def load_countries(wh: Warehouse, country_feed: DataFrame, run_ts, token: str) -> None:
+def load_countries(wh: Warehouse, country_feed: DataFrame, run_ts) -> None:
     """Quarantine rejects, replace the raw snapshot and upsert countries, one commit each.
 
     The pages are parsed and their records classified once (checkpointed) for
     the quarantine and the upsert.
     """
     classified = classified_records(country_feed).checkpoint()
-    quarantine_country_rejects(wh, classified, run_ts, token)
-    overwrite_raw_snapshot(wh, country_feed, run_ts, token)
-    upsert_countries(wh, classified, run_ts, token)
+    quarantine_country_rejects(wh, classified, run_ts)
+    overwrite_raw_snapshot(wh, country_feed, run_ts)
+    upsert_countries(wh, classified, run_ts)
 
 
-def upsert_raw_weather(wh: Warehouse, fanout: DataFrame, run_ts, token: str) -> None:
+def upsert_raw_weather(wh: Warehouse, fanout: DataFrame, run_ts) -> None:
     """Keep the latest successful payload per country in raw_weather."""
     payloads = fanout.filter(F.col("kind") == "raw").select("country_name", "payload")
     wh.commit("raw_weather", merge_replace(wh.read("raw_weather"), payloads, ["country_name"],
-                                           ["country_name", "payload"], _stamp(run_ts)), token)
+                                           ["country_name", "payload"], _stamp(run_ts)))
 
 
-def quarantine_malformed_payloads(wh: Warehouse, fanout: DataFrame, run_ts, token: str) -> None:
+def quarantine_malformed_payloads(wh: Warehouse, fanout: DataFrame, run_ts) -> None:
     """Keep status-200 responses that cannot be read as a daily series in quarantine."""
     flagged = fanout.filter(F.col("kind") == "problem").select("fetch_id", "run_id",
                                                               "country_name", "problem")
     wh.commit("malformed_payloads",
               merge_replace(wh.read("malformed_payloads"), flagged, ["fetch_id"],
-                            ["fetch_id", "run_id", "country_name", "problem"], _stamp(run_ts)),
-              token)
+                            ["fetch_id", "run_id", "country_name", "problem"], _stamp(run_ts)))
 
 
-def upsert_daily_weather(wh: Warehouse, latest: DataFrame, run_ts, token: str) -> None:
+def upsert_daily_weather(wh: Warehouse, latest: DataFrame, run_ts) -> None:
     """Replace or insert whole fact rows by (country_name, date); only the months
     holding an updated day are read, merged and rewritten."""
-    latest = with_month(latest).checkpoint()
-    touched = latest.select(MONTH).distinct()
-    stored = wh.read("daily_weather").join(F.broadcast(touched), MONTH, "left_semi")
-    merged = merge_replace(stored.select(*DAILY_COLUMNS, "loaded_at"), latest.drop(MONTH),
-                           ["country_name", "date"], DAILY_COLUMNS, _stamp(run_ts))
-    wh.commit("daily_weather", with_month(merged), token, months_only=True)
+    latest = latest.checkpoint()
+    months = months_of(latest)
+    merged = merge_replace(wh.read("daily_weather", months), latest, ["country_name", "date"], DAILY_COLUMNS,
+                           _stamp(run_ts))
+    wh.commit("daily_weather", merged, months)
 
 
-def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run_ts,
-                 token: str, since: str | None = None,
-                 reference_countries: DataFrame | None = None) -> None:
+def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run_ts=None, since: str | None = None,
+                 reference_countries: DataFrame | None = None, one_batch: bool = False) -> None:
     """Land payloads, quarantine unreadable ones and upsert the touched months of daily_weather.
 
     The feed is scanned and parsed once (``jobs.weather_fanout``); the three
     commits read the checkpointed fan-out. Country references are checked
     against ``reference_countries``, by default the stored countries table; a
-    run breaking NOT NULL or the reference is refused whole.
+    run breaking NOT NULL or the reference is refused whole. With ``since`` only
+    the runs started then or later are read. With ``one_batch`` all rows count as one run.
     """
-    fanout = jobs.weather_fanout(weather_feed)
-    upsert_raw_weather(wh, fanout, run_ts, token)
-    quarantine_malformed_payloads(wh, fanout, run_ts, token)
+    if since is not None:
+        weather_feed = jobs.of_runs(weather_feed, jobs.runs_since(run_log, since))
+    fanout = jobs.weather_fanout(weather_feed).checkpoint()
+    upsert_raw_weather(wh, fanout, run_ts)
+    quarantine_malformed_payloads(wh, fanout, run_ts)
     known = reference_countries if reference_countries is not None else wh.read("countries")
-    latest = jobs.accepted_from_batches(jobs.fanout_days(fanout, known), run_log, since)
-    upsert_daily_weather(wh, latest, run_ts, token)
+    days = jobs.fanout_days(fanout, known)
+    if one_batch:
+        days = days.withColumn("run_id", F.lit(0).cast("long"))
+        run_log = wh.spark.range(1).select(F.col("id").alias("run_id"), F.current_timestamp().alias("started_at"))
+    upsert_daily_weather(wh, jobs.accepted_from_batches(days, run_log), run_ts)
 
 
 def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFrame,
-                 weather_feed: DataFrame, run_log: DataFrame, run_ts=None,
-                 token: str | None = None, seed: dict[str, DataFrame] | None = None,
-                 reference_countries: DataFrame | None = None) -> RunResult:
+                 weather_feed: DataFrame, run_log: DataFrame, run_ts=None, seed: dict[str, DataFrame] | None = None,
+                 reference_countries: DataFrame | None = None, one_batch: bool = False) -> RunResult:
     """Load the landed feeds into the warehouse, then register views, verify and preview.
 
     ``seed`` gives the starting state of tables that do not exist yet;
     ``reference_countries`` overrides the table fact rows are checked against.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    token = token or f"run-{str(run_ts).replace(' ', 'T').replace(':', '')}"
     ensure_rdd_checkpoint_dir(spark)
     wh = Warehouse(spark, warehouse_root)
     wh.seed(seed or {})
     wh.ensure_tables()
-    load_countries(wh, country_feed, run_ts, token)
-    load_weather(wh, weather_feed, run_log, run_ts, token, reference_countries=reference_countries)
-    daily, countries = wh.read("daily_weather").drop(MONTH), wh.read("countries")
+    load_countries(wh, country_feed, run_ts)
+    load_weather(wh, weather_feed, run_log, run_ts, reference_countries=reference_countries, one_batch=one_batch)
+    daily, countries = wh.read("daily_weather"), wh.read("countries")
     names = views.register_views(spark, daily, countries)
     report = quality.verification_report(countries, daily, country_feed, wh.read("raw_weather"))
     return RunResult(report, views.top_warmest(daily), views.top_wettest(daily), names)
 
 
+def run_window(spark: SparkSession, warehouse_root: str, country_feed: DataFrame, weather_feed: DataFrame,
+               run_log: DataFrame, as_of: dt.date, lookback_days: int, run_ts=None,
+               seed: dict[str, DataFrame] | None = None) -> RunResult:
+    """Run the whole load for one window from what the runs with that as-of date landed, leaving all other runs out.
+
+    The window holds the ``lookback_days`` dates that end five days before ``as_of``. Weather counts for countries with
+    a valid record in those runs' pages, and all of it is one batch, refused whole if a date is invalid. Raises
+    RuntimeError, before anything is written, when no page of the country list can be used.
+    """
+    if lookback_days < 1:
+        raise ValueError(f"lookback_days must be at least 1, got {lookback_days}")
+    runs = run_log.filter(F.col("as_of") == F.lit(as_of))
+    pages = jobs.of_runs(country_feed, runs)
+    if usable_pages(pages).isEmpty():
+        raise RuntimeError(f"no usable country list was landed for {as_of}")
+    start, end = expected_window(F.lit(as_of), lookback_days)
+    fetches = jobs.of_runs(weather_feed, runs).filter(
+        (F.try_to_date("start_date", "yyyy-MM-dd") == start) & (F.try_to_date("end_date", "yyyy-MM-dd") == end))
+    listed = flatten_countries(pages).select("country_name").distinct()
+    return run_pipeline(spark, warehouse_root, pages, fetches.join(listed, "country_name", "left_semi"), run_log, run_ts,
+                        seed, one_batch=True)
+
+
 # Ids made in a run stay below 2 ** 44; the run's id stands above them.
 RUN_ID_SHIFT = 44
 
 
 def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_days: int,
                 run_id: int, partitions: int, transport: http.Transport = http.urllib_transport,
-                sleep=None) -> tuple[DataFrame, DataFrame]:
+                sleep=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Fetch the country list and every valid country's window; land both feeds once.
 
-    Returns the landed (country_feed, weather_feed), read back from storage so
-    later actions never repeat a request. Response, fetch and request ids hold
+    Returns the landed (country_feed, weather_feed, run_log), read back from
+    storage so later actions never repeat a request; run_log holds this run. Response, fetch and request ids hold
     the run's id, so several runs can be loaded together. Raises RuntimeError
     when no page of the country list can be used, before any weather request.
     """
@@ -167,6 +190,8 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
     if lookback_days < 1:
         raise ValueError(f"lookback_days must be at least 1, got {lookback_days}")
 
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
     def in_run(number: Column) -> Column:
         return F.lit(run_id << RUN_ID_SHIFT).cast("long") + number
 
@@ -183,13 +208,16 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
         raise RuntimeError(f"run {run_id} got no usable country list; see {country_path}")
     valid = jobs.flatten_countries_latest(country_feed)
     windows = lookback_requests(valid, as_of.isoformat(), lookback_days)
-    attempts = http.fetch_json_with_retry(http.weather_requests(windows), "url", "params",
-                                          partitions, transport, sleep)
-    weather_feed = attempts.select(
-        in_run(F.monotonically_increasing_id()).alias("fetch_id"), in_run(F.col("request_id")).alias("request_id"),
-        F.lit(run_id).cast("long").alias("run_id"), "country_name", "latitude", "longitude",
-        "start_date", "end_date", "attempt", "fetched_at", "http_status", "body")
+    attempts = http.weather_source(windows, partitions, transport, sleep)
+    weather_feed = (attempts.withColumn("run_id", F.lit(run_id).cast("long"))
+                    .withColumn("fetch_id", in_run(F.col("fetch_id")))
+                    .withColumn("request_id", in_run(F.col("request_id")))
+                    .select(*SCHEMAS["weather_feed"].names))
     weather_path = f"{wh.root}/landing/weather_feed/run-{run_id}"
     weather_feed.write.mode("overwrite").parquet(weather_path)
     weather_feed = spark.read.schema(SCHEMAS["weather_feed"]).parquet(weather_path)
-    return country_feed, weather_feed
+    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    log_path = f"{wh.root}/landing/run_log/run-{run_id}"
+    spark.createDataFrame([(run_id, started, finished, as_of, lookback_days, "succeeded", None)],
+                          SCHEMAS["run_log"]).write.mode("overwrite").parquet(log_path)
+    return country_feed, weather_feed, spark.read.schema(SCHEMAS["run_log"]).parquet(log_path)

@@ -1,21 +1,23 @@
-"""Parquet sinks: the stored tables, staged commits and keyed upserts on disk.
-
-Plain Parquet has no MERGE, so a load computes the new state of the affected
-part of a table, stages it under the shared checkpoint folder, then overwrites
-the target from the staged copy (for ``daily_weather`` only the months the
-batch touches, through dynamic partition overwrite). Staging cuts the lineage
-to the target's own files, which Spark refuses to overwrite while reading,
-and lets a stopped run finish its commit from the staged copy instead of from
-a half-written table. One writer per table is assumed.
+"""The stored tables as Parquet files under one folder on shared storage.
+
+A commit writes the new rows to a folder of their own and then a small file that lists the folders of the table. Readers
+follow the newest list, so a commit counts as a whole or not at all: a stop before the list leaves the table as it was.
+DataFrames read before a commit stay valid. ``daily_weather`` has a folder for each month, and a load replaces only the
+months that it touches. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.session import shared_checkpoint_dir
+from skyledger.session import ensure_rdd_checkpoint_dir, shared_checkpoint_dir
 from skyledger.sources.tables import SCHEMAS
 
 # Quarantine tables: rejected country records and unreadable weather payloads.
@@ -45,95 +47,105 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-    def exists(self, path: str) -> bool:
-        fs, hpath = self._fs(path)
-        return bool(fs.exists(hpath))
+        self._jvm = spark.sparkContext._jvm
+        self._fs = self._path().getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _path(self, name: str = ""):
+        return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+
+    def _names(self, folder: str, prefix: str) -> list[str]:
+        """The sorted names in a folder that begin with ``prefix``."""
+        if not self._fs.exists(self._path(folder)):
+            return []
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if name.startswith(prefix))
+
+    def exists(self, table: str) -> bool:
+        return bool(self._names(table, "list-"))
+
+    def _folders(self, table: str) -> list[str]:
+        """The folders that hold the table now."""
+        lists = self._names(table, "list-")
+        if not lists:
+            return []
+        stream = self._fs.open(self._path(f"{table}/{lists[-1]}"))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split()
+        finally:
+            stream.close()
+
+    def _list(self, table: str, folders: list[str]) -> None:
+        """Make ``folders`` the content of the table, in one rename."""
+        number = len(self._names(table, "list-"))
+        draft = self._path(f"{table}/_draft-{uuid4().hex}")
+        stream = self._fs.create(draft)
+        stream.writeBytes("\n".join(folders))
+        stream.close()
+        if not self._fs.rename(draft, self._path(f"{table}/list-{number:09d}")):
+            raise RuntimeError(f"another writer changed {self.root}/{table} during this commit")
 
     def ensure_tables(self) -> None:
         """Create every table that is absent, leaving existing data alone."""
-        for name, schema in TABLES.items():
-            if self.exists(self.path(name)):
-                continue
-            if name == "daily_weather":
-                schema = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType())])
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("ignore")
-            if name == "daily_weather":
-                writer = writer.partitionBy(MONTH)
-            writer.parquet(self.path(name))
+        for table in TABLES:
+            if not self.exists(table):
+                self._list(table, [])
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
         """Start absent tables from existing state (for example the stored tables
         of an earlier system); tables already present are left alone."""
-        for name, df in tables.items():
-            if self.exists(f"{self.path(name)}/_SUCCESS"):
-                continue
-            cols = [f.name for f in TABLES[name].fields]
-            if name == "daily_weather":
-                with_month(df.select(*cols)).write.mode("overwrite").partitionBy(MONTH) \
-                    .parquet(self.path(name))
-            else:
-                df.select(*cols).write.mode("overwrite").parquet(self.path(name))
-
-    def read(self, table: str) -> DataFrame:
-        """A stored table with its declared columns."""
-        schema = TABLES[table]
-        if table == "daily_weather":
-            full = T.StructType(schema.fields + [T.StructField(MONTH, T.DateType())])
-            return self.spark.read.schema(full).parquet(self.path(table))
-        return self.spark.read.schema(schema).parquet(self.path(table))
-
-    def _staging(self, table: str, token: str) -> str:
-        return f"{shared_checkpoint_dir(self.spark)}/skyledger-staging/{table}/{token}"
-
-    def commit(self, table: str, state: DataFrame, token: str, months_only: bool = False) -> None:
-        """Replace ``table`` (or, with ``months_only``, the months present in
-        ``state``, through dynamic partition overwrite) by ``state``, via a
-        staged copy named by ``token``.
-
-        If a complete staged copy for ``token`` exists (a stopped run), it is
-        committed as is. Staging made by this call is removed after the commit.
+        for table, rows in tables.items():
+            if not self.exists(table):
+                self.commit(table, rows)
+
+    def read(self, table: str, months: list[dt.date | None] | None = None) -> DataFrame:
+        """A stored table with its declared columns; of ``daily_weather`` only the given months, if any are given."""
+        folders = self._folders(table)
+        if months is not None:
+            wanted = _month_folders(months)
+            folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], TABLES[table])
+        return self.spark.read.schema(TABLES[table]).parquet(*(f"{self.root}/{table}/{folder}" for folder in folders))
+
+    def commit(self, table: str, state: DataFrame, months: list[dt.date | None] | None = None) -> None:
+        """Replace a table by ``state``; with ``months``, only those months of ``daily_weather``.
+
+        A listed month without rows in ``state`` ends up empty.
         """
-        self.commit_to(self.path(table), table, state, token, MONTH if months_only else None)
+        version = f"rows-{uuid4().hex}"
+        state = state.select(*TABLES[table].names)
+        if table != "daily_weather":
+            state.write.parquet(f"{self.root}/{table}/{version}")
+            self._list(table, [version])
+            return
+        # Rows of a month are gathered into few files; adaptive execution splits a large month.
+        with_month(state).hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(f"{self.root}/{table}/{version}")
+        written = [f"{version}/{name}" for name in self._names(f"{table}/{version}", f"{MONTH}=")]
+        replaced = _month_folders(months or [])
+        kept = [] if months is None else [f for f in self._folders(table) if f.rpartition("/")[2] not in replaced]
+        self._list(table, kept + written)
 
-    def commit_to(self, target: str, name: str, state: DataFrame, token: str,
-                  partition_by: str | None = None) -> None:
-        """``commit`` for any table folder ``target``; ``name`` labels the staging.
 
-        With ``partition_by`` only the partitions present in ``state`` are replaced.
-        """
-        staged = self._staging(name, token)
-        made_here = False
-        if not self.exists(f"{staged}/_SUCCESS"):
-            writer = state.write.mode("overwrite")
-            if partition_by:
-                writer = writer.partitionBy(partition_by)
-            writer.parquet(staged)
-            made_here = True
-        staged_df = self.spark.read.schema(state.schema).parquet(staged)  # an empty copy has no files to infer from
-        writer = staged_df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(target)
-        if made_here:
-            fs, hpath = self._fs(staged)
-            fs.delete(hpath, True)
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows to a quarantine table."""
-        rows.select(*[f.name for f in TABLES[table].fields]).write.mode("append") \
-            .parquet(self.path(table))
+def _month_folders(months: list[dt.date | None]) -> set[str]:
+    return {f"{MONTH}={month or '__HIVE_DEFAULT_PARTITION__'}" for month in months}
 
 
 def with_month(daily: DataFrame) -> DataFrame:
     """Add the ``month`` partition column (first day of the date's month)."""
     return daily.withColumn(MONTH, F.trunc("date", "month"))
+
+
+def months_of(daily: DataFrame) -> list[dt.date | None]:
+    """The months that hold a row, a list that the calendar bounds."""
+    return [row[MONTH] for row in with_month(daily.select("date")).select(MONTH).distinct().collect()]
+
+
+@contextmanager
+def working_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """An empty warehouse below the shared checkpoint folder, removed at the end; keep results with ``checkpoint()``."""
+    ensure_rdd_checkpoint_dir(spark)
+    wh = Warehouse(spark, f"{shared_checkpoint_dir(spark)}/skyledger-warehouse-{uuid4().hex}")
+    try:
+        yield wh
+    finally:
+        wh._fs.delete(wh._path(), True)

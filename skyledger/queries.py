@@ -7,17 +7,18 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import analytics, fetches, quality, reconcile, runs
 from skyledger.operators import countries as cty
 from skyledger.operators import weather_payloads as wp
-from skyledger.plans import jobs, views
-from skyledger.plans.pipeline import run_pipeline
+from skyledger.plans import jobs, pipeline, views
 from skyledger.plans.views import VIEW_NAMES
-from skyledger.session import job_scratch_root
+from skyledger.plans.warehouse import Warehouse, working_warehouse
 from skyledger.sources.tables import read_table
 from skyledger.streaming import loads
 
@@ -26,6 +27,7 @@ LOOKUP_NAME = "Ostrevania"
 AS_OF_DATE = "2025-12-31"
 AS_OF_TIME = "2025-12-31 00:00:00"
 INCREMENTAL_SINCE = "2025-07-01 00:00:00"
+WINDOW_AS_OF = dt.date(2025, 5, 5)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -207,11 +209,6 @@ def flatten_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cty.flatten_countries(_t(spark, tables_dir, "country_feed"))
 
 
-def country_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country records lacking a usable capital or coordinates, with the reason."""
-    return cty.country_rejects(_t(spark, tables_dir, "country_feed"))
-
-
 def reject_counts_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected country records per run and reason."""
     return cty.reject_counts_by_run(_t(spark, tables_dir, "country_feed"))
@@ -244,11 +241,6 @@ def parsed_daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wp.parsed_daily_rows(_t(spark, tables_dir, "weather_feed"))
 
 
-def malformed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Status-200 responses that cannot be read as a daily series."""
-    return wp.malformed_payloads(_t(spark, tables_dir, "weather_feed"))
-
-
 def ragged_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metric arrays whose length differs from the time array."""
     return wp.ragged_series(_t(spark, tables_dir, "weather_feed"))
@@ -341,110 +333,142 @@ def run_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_duration_summary(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"))
 
 
-# Load jobs (results computed without writing; see skyledger.plans.warehouse).
+# Load jobs: each starts a warehouse from the stored tables, writes what the load changes and returns the new table.
+def _loaded(spark: SparkSession, tables_dir: str, stored: list[str], load: Callable[[Warehouse], None],
+            result: str) -> DataFrame:
+    """The table ``result`` after ``load`` wrote to a working warehouse that began with the ``stored`` tables."""
+    with working_warehouse(spark) as wh:
+        wh.seed({name: _t(spark, tables_dir, name) for name in stored})
+        load(wh)
+        return wh.read(result).checkpoint()
+
+
 def country_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """countries after upserting every valid landed record by exact name."""
-    return jobs.country_load(_t(spark, tables_dir, "country_feed"),
-                             _t(spark, tables_dir, "countries"))
+    feed = _t(spark, tables_dir, "country_feed")
+    return _loaded(spark, tables_dir, ["countries"], lambda wh: pipeline.load_countries(wh, feed, None), "countries")
+
+
+def country_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country records lacking a usable capital or coordinates, with the reason, from the quarantine table."""
+    records = cty.classified_records(_t(spark, tables_dir, "country_feed"))
+    found = _loaded(spark, tables_dir, [], lambda wh: pipeline.quarantine_country_rejects(wh, records, None),
+                    "country_rejects")
+    return found.select("response_id", "position", "country_name", "reject_reason")
 
 
-def weather_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """daily_weather after applying every run in order, refusing broken runs."""
-    return jobs.weather_load(_t(spark, tables_dir, "weather_feed"),
-                             _t(spark, tables_dir, "daily_weather"),
-                             _t(spark, tables_dir, "countries"), _t(spark, tables_dir, "run_log"))
+def weather_load_job(spark: SparkSession, tables_dir: str, since: str | None = None) -> DataFrame:
+    """daily_weather after applying every run in order (or those started since a time), refusing broken runs."""
+    feed, log, countries = (_t(spark, tables_dir, name) for name in ["weather_feed", "run_log", "countries"])
+    return _loaded(spark, tables_dir, ["daily_weather"],
+                   lambda wh: pipeline.load_weather(wh, feed, log, since=since, reference_countries=countries),
+                   "daily_weather")
 
 
 def incremental_weather_load(spark: SparkSession, tables_dir: str,
                              since: str = INCREMENTAL_SINCE) -> DataFrame:
     """daily_weather after applying only the runs started since ``since``."""
-    return jobs.weather_load(_t(spark, tables_dir, "weather_feed"),
-                             _t(spark, tables_dir, "daily_weather"),
-                             _t(spark, tables_dir, "countries"), _t(spark, tables_dir, "run_log"),
-                             since=since)
+    return weather_load_job(spark, tables_dir, since)
+
+
+def malformed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status-200 responses that cannot be read as a daily series, from the quarantine table."""
+    found = wp.malformed_payloads(_t(spark, tables_dir, "weather_feed")).withColumn("loaded_at", F.current_timestamp())
+    return _loaded(spark, tables_dir, [], lambda wh: wh.commit("malformed_payloads", found),
+                   "malformed_payloads").drop("loaded_at")
 
 
 def raw_weather_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_weather after keeping the latest successful payload per country."""
-    return jobs.raw_weather_upsert(_t(spark, tables_dir, "raw_weather"),
-                                   _t(spark, tables_dir, "weather_feed"))
+    state = jobs.raw_weather_upsert(_t(spark, tables_dir, "raw_weather"), _t(spark, tables_dir, "weather_feed"))
+    return _loaded(spark, tables_dir, [], lambda wh: wh.commit("raw_weather", state), "raw_weather")
 
 
 def raw_country_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest successful country-list fetch, every usable page whole."""
-    return jobs.raw_country_snapshot(_t(spark, tables_dir, "country_feed"))
+    feed = _t(spark, tables_dir, "country_feed")
+    return _loaded(spark, tables_dir, [], lambda wh: pipeline.overwrite_raw_snapshot(wh, feed, None),
+                   "raw_countries").drop("loaded_at")
 
 
 def refreshed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The period summary after loading all landed countries and weather.
 
-    Runs the load into a fresh warehouse started from the stored tables (fact
-    references checked against the stored countries), registers the views
-    over the new tables and returns the summary view.
+    Writes both tables (fact references checked against the stored countries), registers the views over them and
+    returns the summary view.
     """
-    root = f"{job_scratch_root(spark)}/skyledger-warehouse/{uuid.uuid4().hex[:12]}"
     countries = _t(spark, tables_dir, "countries")
-    run_pipeline(spark, root, _t(spark, tables_dir, "country_feed"),
-                 _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "run_log"),
-                 seed={"countries": countries, "daily_weather": _t(spark, tables_dir, "daily_weather"),
-                       "raw_weather": _t(spark, tables_dir, "raw_weather")},
-                 reference_countries=countries)
+    with working_warehouse(spark) as wh:
+        wh.commit("countries", jobs.country_load(_t(spark, tables_dir, "country_feed"), countries))
+        wh.commit("daily_weather", jobs.weather_load(_t(spark, tables_dir, "weather_feed"),
+                                                     _t(spark, tables_dir, "daily_weather"), countries,
+                                                     _t(spark, tables_dir, "run_log")))
+        views.register_views(spark, wh.read("daily_weather").checkpoint(), wh.read("countries").checkpoint())
     return spark.table(VIEW_NAMES["period_summary"])
 
 
-# Streams: each consumes the whole landed table with an available-now trigger
-# and returns the resulting table.
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = f"{job_scratch_root(spark)}/skyledger-streams/{name}-{uuid.uuid4().hex[:12]}"
-    return f"{base}/tables", f"{base}/checkpoint"
+STORED = ["countries", "daily_weather", "raw_weather"]
 
 
+def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run over all landed feeds into a warehouse started from the stored tables; returns the check report."""
+    feeds = [_t(spark, tables_dir, name) for name in ["country_feed", "weather_feed", "run_log"]]
+    with working_warehouse(spark) as wh:
+        seed = {name: _t(spark, tables_dir, name) for name in STORED}
+        report = pipeline.run_pipeline(spark, wh.root, *feeds, seed=seed).report.checkpoint()
+        views.register_views(spark, wh.read("daily_weather").checkpoint(), wh.read("countries").checkpoint())
+    return report
+
+
+def window_run(spark: SparkSession, tables_dir: str, as_of: dt.date = WINDOW_AS_OF, lookback_days: int = 30) -> DataFrame:
+    """daily_weather after the whole load for one as-of date and window length."""
+    feeds = [_t(spark, tables_dir, name) for name in ["country_feed", "weather_feed", "run_log"]]
+    with working_warehouse(spark) as wh:
+        seed = {name: _t(spark, tables_dir, name) for name in STORED}
+        pipeline.run_window(spark, wh.root, *feeds, as_of, lookback_days, seed=seed)
+        daily = wh.read("daily_weather").checkpoint()
+        views.register_views(spark, daily, wh.read("countries").checkpoint())
+    return daily
+
+
+# Streams: each consumes the whole landed table with an available-now trigger, publishes and returns the new table.
 def weather_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """daily_weather loaded from the weather feed as a stream."""
-    root, ckpt = _stream_dirs(spark, "weather")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
-    loads.weather_stream_load(spark, feed, _t(spark, tables_dir, "daily_weather"),
-                              _t(spark, tables_dir, "countries"), _t(spark, tables_dir, "run_log"),
-                              root, ckpt).awaitTermination()
-    return loads.weather_stream_result(spark, root)
+    daily, countries, log = (_t(spark, tables_dir, name) for name in ["daily_weather", "countries", "run_log"])
+
+    def load(wh: Warehouse) -> None:
+        loads.weather_stream_load(feed, f"{wh.root}/stream", f"{wh.root}/offsets").awaitTermination()
+        loads.publish_weather(wh, f"{wh.root}/stream", daily, countries, log)
+
+    return _loaded(spark, tables_dir, [], load, "daily_weather")
 
 
 def raw_weather_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """raw_weather loaded from the weather feed as a stream."""
-    root, ckpt = _stream_dirs(spark, "raw-weather")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
-    loads.raw_weather_stream_upsert(spark, feed, _t(spark, tables_dir, "raw_weather"), root,
-                                    ckpt).awaitTermination()
-    return loads.raw_weather_stream_result(spark, root)
+
+    def load(wh: Warehouse) -> None:
+        loads.raw_weather_stream_upsert(feed, f"{wh.root}/stream", f"{wh.root}/offsets").awaitTermination()
+        loads.publish_raw_weather(wh, f"{wh.root}/stream")
+
+    return _loaded(spark, tables_dir, ["raw_weather"], load, "raw_weather")
 
 
 def country_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """countries loaded from the country feed as a stream."""
-    root, ckpt = _stream_dirs(spark, "countries")
     feed = loads.feed_stream(spark, tables_dir, "country_feed", "country_feed.parquet")
-    loads.country_stream_load(spark, feed, _t(spark, tables_dir, "countries"), root,
-                              ckpt).awaitTermination()
-    return loads.country_stream_result(spark, root)
+
+    def load(wh: Warehouse) -> None:
+        loads.country_stream_load(feed, f"{wh.root}/stream", f"{wh.root}/offsets").awaitTermination()
+        loads.publish_countries(wh, f"{wh.root}/stream")
+
+    return _loaded(spark, tables_dir, ["countries"], load, "countries")
 
 
 def fetch_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-hour attempts, failures and rate limiting, as a stream."""
-    root, ckpt = _stream_dirs(spark, "fetch-counts")
     feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
-    loads.fetch_counts_stream(spark, feed, root, ckpt).awaitTermination()
-    return loads.fetch_counts_result(spark, root)
-
-
-def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One run over the landed feeds into a warehouse started from the stored
-    tables; returns the check report.
-
-    The warehouse lives under the job scratch folder (the shared checkpoint
-    folder on a cluster).
-    """
-    root = f"{job_scratch_root(spark)}/skyledger-warehouse/{uuid.uuid4().hex[:12]}"
-    seed = {name: _t(spark, tables_dir, name) for name in ["countries", "daily_weather", "raw_weather"]}
-    result = run_pipeline(spark, root, _t(spark, tables_dir, "country_feed"),
-                          _t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "run_log"),
-                          seed=seed)
-    return result.report
+    with working_warehouse(spark) as wh:
+        loads.fetch_counts_stream(feed, f"{wh.root}/stream", f"{wh.root}/offsets").awaitTermination()
+        return loads.fetch_counts(spark, f"{wh.root}/stream").checkpoint()

@@ -58,15 +58,6 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_scratch_root(spark: SparkSession) -> str:
-    """Where jobs keep their working tables: the shared checkpoint folder, or
-    else the session's SQL warehouse folder (shared storage on a cluster)."""
-    try:
-        return shared_checkpoint_dir(spark)
-    except RuntimeError:
-        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-
-
 def scale_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
     """Settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
 

@@ -24,6 +24,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,22 +88,23 @@ def fetch_json_with_retry(requests: DataFrame, url_col: str, params_col: str,
                           pace_seconds: float = PACE_SECONDS) -> DataFrame:
     """Fetch every request; one output row per attempt, carrying the request's columns.
 
-    ``params_col`` is a map<string,string> column of query parameters. With
-    ``partitions`` tasks pacing ``pace_seconds`` between requests, the total
-    request rate stays near ``partitions / pace_seconds`` per second.
+    ``params_col`` is a map<string,string> column of query parameters. All tasks
+    together start a request every ``pace_seconds`` at most: each of the
+    ``partitions`` tasks waits for its turn and then pauses ``partitions`` times
+    as long between its requests.
     """
     keep = [c for c in requests.columns if c not in (url_col, params_col)]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}"
                         for f in requests.schema.fields if f.name in keep] + [ATTEMPT_COLUMNS])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
+        pause = pace_seconds * TaskContext.get().partitionId()
         for pdf in batches:
             rows = []
             for rec in pdf.to_dict("records"):
-                if not first and pace_seconds:
-                    sleep(pace_seconds)
-                first = False
+                if pause:
+                    sleep(pause)
+                pause = pace_seconds * partitions
                 params = dict(rec[params_col] or {})
                 for attempt in fetch_with_retry(rec[url_col], params, transport, sleep):
                     rows.append([rec[c] for c in keep] + list(attempt))

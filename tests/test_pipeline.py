@@ -6,17 +6,20 @@ import datetime as dt
 import json
 import os
 import tempfile
+from functools import reduce
 
 import pytest
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.weather_payloads import DAILY_COLUMNS
 from skyledger.plans import jobs
-from skyledger.plans.pipeline import fetch_feeds, run_pipeline
-from skyledger.plans.warehouse import MONTH, Warehouse
+from skyledger.plans.pipeline import fetch_feeds, run_pipeline, run_window
+from skyledger.plans.warehouse import Warehouse, months_of
 from skyledger.sources.http import fetch_with_retry
 from skyledger.sources.tables import read_table
+from tests import helpers
 from tests.conftest import as_rows
 
 
@@ -29,10 +32,10 @@ def test_run_pipeline_matches_jobs_and_reruns_cleanly(spark, small_dir):
     root = tempfile.mkdtemp(prefix="skyledger-wh-")
     country_feed, weather_feed, run_log = _feeds(spark, small_dir)
     first = run_pipeline(spark, root, country_feed, weather_feed, run_log,
-                         run_ts="2026-01-01 00:00:00", token="t1")
+                         run_ts="2026-01-01 00:00:00")
     wh = Warehouse(spark, root)
     countries = wh.read("countries")
-    daily = wh.read("daily_weather").drop(MONTH)
+    daily = wh.read("daily_weather")
     empty_countries = spark.createDataFrame([], read_table(spark, small_dir, "countries").schema)
     expected_countries = jobs.country_load(country_feed, empty_countries)
     assert as_rows(countries, ["country_name", "capital_city", "population"]) == \
@@ -50,11 +53,10 @@ def test_run_pipeline_matches_jobs_and_reruns_cleanly(spark, small_dir):
     assert len(first.warmest.collect()) == 5
     assert spark.table("v_avg_temperature_ranking").count() > 0
 
-    # Re-running the same run changes nothing but loaded_at. DataFrames read
-    # before a commit list the old files, so read the tables again afterwards.
+    # Re-running the same run changes nothing but loaded_at.
     run_pipeline(spark, root, country_feed, weather_feed, run_log,
-                 run_ts="2026-01-02 00:00:00", token="t2")
-    assert as_rows(wh.read("daily_weather").drop(MONTH), DAILY_COLUMNS) == before
+                 run_ts="2026-01-02 00:00:00")
+    assert as_rows(wh.read("daily_weather"), DAILY_COLUMNS) == before
     assert wh.read("raw_countries").count() == jobs.raw_country_snapshot(country_feed).count()
 
 
@@ -105,18 +107,15 @@ def test_fetch_feeds_with_fake_transport(spark):
 
     root = tempfile.mkdtemp(prefix="skyledger-live-")
     wh = Warehouse(spark, root)
-    country_feed, weather_feed = fetch_feeds(spark, wh, dt.date(2026, 2, 4), 3, 7, 2,
+    country_feed, weather_feed, run_log = fetch_feeds(spark, wh, dt.date(2026, 2, 4), 3, 7, 2,
                                              transport, lambda s: None)
     assert os.path.isdir(f"{root}/landing/weather_feed/run-7")
     attempts = weather_feed.groupBy("country_name").agg(F.count("*").alias("n")).collect()
     assert {r["country_name"]: r["n"] for r in attempts} == {"Alpha": 1, "Beta": 3}
     windows = weather_feed.select("start_date", "end_date").distinct().collect()
     assert [(w["start_date"], w["end_date"]) for w in windows] == [("2026-01-28", "2026-01-30")]
-    run_log = spark.createDataFrame(
-        [(7, dt.datetime(2026, 2, 4, 2), None, dt.date(2026, 2, 4), 3, "succeeded", None)],
-        read_table.__globals__["SCHEMAS"]["run_log"])
     result = run_pipeline(spark, root, country_feed, weather_feed, run_log,
-                          run_ts="2026-02-04 03:00:00", token="live")
+                          run_ts="2026-02-04 03:00:00")
     daily = wh.read("daily_weather").orderBy("date").collect()
     assert [(r["country_name"], r["sunshine_hours"]) for r in daily] == \
         [("Alpha", 1.0), ("Alpha", 0.01), ("Alpha", 0.12)]
@@ -136,9 +135,7 @@ def test_run_without_weather_keeps_stored_days_and_ids_differ_between_runs(spark
     weather = feeds[0][1].union(feeds[1][1])
     assert weather.select("fetch_id").distinct().count() == weather.count() == 6
     assert weather.select("request_id").distinct().count() == 2
-    log = spark.createDataFrame([(run, dt.datetime(2025, 3, 20, run), None, dt.date(2025, 3, 20), 2, "succeeded", None)
-                                 for run in (1, 2)], read_table.__globals__["SCHEMAS"]["run_log"])
-    result = run_pipeline(spark, wh.root, feeds[0][0], weather, log)
+    result = run_pipeline(spark, wh.root, feeds[0][0], weather, feeds[0][2].union(feeds[1][2]))
     assert wh.read("daily_weather").count() == 0
     assert result.warmest.count() == 0
 
@@ -173,15 +170,52 @@ def test_two_scheduled_batches_equal_one_load(spark, small_dir):
 
     once, twice = tempfile.mkdtemp(prefix="skyledger-once-"), tempfile.mkdtemp(prefix="skyledger-twice-")
     run_pipeline(spark, once, country_feed, weather_feed, run_log, run_ts="2026-01-01 00:00:00",
-                 token="all", reference_countries=countries)
+                 reference_countries=countries)
     for i, runs in enumerate([early, late]):
         run_pipeline(spark, twice, part(country_feed, runs), part(weather_feed, runs), run_log,
-                     run_ts=f"2026-01-0{i + 1} 00:00:00", token=f"half{i}",
+                     run_ts=f"2026-01-0{i + 1} 00:00:00",
                      reference_countries=countries)
     a, b = Warehouse(spark, once), Warehouse(spark, twice)
-    assert as_rows(a.read("daily_weather").drop(MONTH), DAILY_COLUMNS) == \
-        as_rows(b.read("daily_weather").drop(MONTH), DAILY_COLUMNS)
+    assert as_rows(a.read("daily_weather"), DAILY_COLUMNS) == \
+        as_rows(b.read("daily_weather"), DAILY_COLUMNS)
     cols = ["country_name", "capital_city", "latitude", "longitude", "population", "area_km2"]
     assert as_rows(a.read("countries"), cols) == as_rows(b.read("countries"), cols)
     assert as_rows(a.read("raw_weather"), ["country_name", "payload"]) == \
         as_rows(b.read("raw_weather"), ["country_name", "payload"])
+
+
+def test_a_stopped_commit_leaves_the_table_as_it_was(spark, small_dir, monkeypatch):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="skyledger-stop-"))
+    daily = read_table(spark, small_dir, "daily_weather")
+    wh.commit("daily_weather", daily)
+    before = as_rows(wh.read("daily_weather"))
+    assert before == as_rows(daily)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "_list", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            wh.commit("daily_weather", daily.limit(0))
+    assert as_rows(Warehouse(spark, wh.root).read("daily_weather")) == before
+    months = months_of(daily)
+    wh.commit("daily_weather", daily.limit(0), months[:1])
+    assert set(months_of(wh.read("daily_weather"))) == set(months[1:])
+
+
+def _window_feeds(spark, times):
+    """Made-up landings of runs 1 and 2: the window of 2025-03-20 and two days holds 2025-03-14 and 2025-03-15."""
+    places = [{"name": {"common": "Norvale"}, "capital": ["Issen"], "capitalInfo": {"latlng": [66.1, -14.5]}}]
+    weather = [helpers.weather_feed(spark, [{"daily": {"time": times, "temperature_2m_max": [run]}}], place, run)
+               .withColumns({"fetch_id": F.lit(run * 10 + k), "start_date": F.lit("2025-03-14"), "end_date": F.lit("2025-03-15")})
+               for run in (1, 2) for k, place in enumerate(["Norvale", "Elsewhere"])]
+    log = [(run, dt.datetime(2025, 3, 20), None, dt.date(2025, 3, 20 + run - 1), 2, "succeeded", None) for run in (1, 2)]
+    return (helpers.country_feed(spark, places), reduce(DataFrame.unionByName, weather), helpers.table(spark, "run_log", log))
+
+
+def test_window_run_loads_only_its_runs(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="skyledger-window-"))
+    run_window(spark, wh.root, *_window_feeds(spark, ["2025-03-14"]), dt.date(2025, 3, 20), 2)
+    assert [tuple(r)[:3] for r in wh.read("daily_weather").collect()] == [("Norvale", dt.date(2025, 3, 14), 1.0)]
+    run_window(spark, wh.root, *_window_feeds(spark, ["2025-03-15", "bad"]), dt.date(2025, 3, 20), 2)
+    run_window(spark, wh.root, *_window_feeds(spark, ["2025-03-15"]), dt.date(2025, 3, 20), 3)
+    assert wh.read("daily_weather").count() == 1
+    with pytest.raises(RuntimeError, match="no usable country list"):
+        run_window(spark, wh.root, *_window_feeds(spark, ["2025-03-14"]), dt.date(2025, 3, 21), 2)
