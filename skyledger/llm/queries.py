@@ -26,7 +26,7 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group of every document, by fingerprints that differ in three bits at most."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     found = simhash.near_duplicates(docs)
-    return found.withColumn("fingerprint", simhash.fingerprint_hex())
+    return found.select("doc_id", simhash.fingerprint_hex().alias("fingerprint"), "component_id")
 
 
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:

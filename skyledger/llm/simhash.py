@@ -52,16 +52,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row (doc_id, fingerprint bigint) per document; a null text counts as empty."""
+    """One row (doc_id, fingerprint bigint, text_hash) per document; a null text counts as empty."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = (fingerprint(text.as_py(), shingle_words) for text in batch.column(1))
             values = np.fromiter(found, "<u8", batch.num_rows).view("<i8")
-            yield pa.record_batch([batch.column(0), pa.array(values)], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column(0), pa.array(values), batch.column(2)], ["doc_id", "fingerprint", "text_hash"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(
-        hashed, "doc_id bigint, fingerprint bigint")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), F.xxhash64("text")).mapInArrow(
+        hashed, "doc_id bigint, fingerprint bigint, text_hash bigint")
 
 
 def _classes(values: np.ndarray) -> np.ndarray:
@@ -172,7 +172,7 @@ def links(distinct: DataFrame, radius: int = MAX_BITS, tile_rows: int = TILE_ROW
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row (doc_id, fingerprint, component_id) per document.
+    """One row (doc_id, fingerprint, component_id, text_hash) per document; text_hash is the text's xxhash64.
 
     component_id is the smallest doc_id that links of at most `max_bits` differing bits reach, itself included.
     Null and empty texts have fingerprint 0 and are linked like any other. A row without doc_id keeps its
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     groups = connected(links(distinct.where("node is not null"), max_bits))
     named = distinct.join(groups, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def fingerprint_hex(column: str = "fingerprint") -> Column:
@@ -195,8 +195,10 @@ def fingerprint_hex(column: str = "fingerprint") -> Column:
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest doc_id stays.
 
-    All columns stay. Rows without doc_id cannot be told apart, so they stay.
+    All columns stay. Where rows with different texts share a doc_id, each text is judged by its own group. Repeated rows
+    of the document that stays are kept, and so are rows without doc_id, which cannot be told apart.
     """
     found = near_duplicates(docs, shingle_words, max_bits)
-    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    extra = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id", "text_hash").distinct()
+    return docs.join(extra, (docs["doc_id"] == extra["doc_id"]) & (F.xxhash64(docs["text"]) == extra["text_hash"]),
+                     "left_anti")
