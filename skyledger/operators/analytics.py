@@ -127,35 +127,29 @@ def wettest_country_per_month(daily: DataFrame) -> DataFrame:
                        F.col("_b.total_precipitation_mm").alias("total_precipitation_mm"))
 
 
-PROFILE_FEATURES = ["mean_max_c", "mean_min_c", "mean_precipitation_mm", "mean_wind_kmh",
-                    "mean_sunshine_h"]
+PROFILE_FEATURES = {"mean_max_c": "temperature_max_c", "mean_min_c": "temperature_min_c",
+                    "mean_precipitation_mm": "precipitation_mm", "mean_wind_kmh": "wind_speed_max_kmh",
+                    "mean_sunshine_h": "sunshine_hours"}
 
 
 def climate_features(daily: DataFrame) -> DataFrame:
-    """Per-country means of the five measures; countries lacking any are left out."""
-    c = F.col
-    feats = daily.groupBy("country_name").agg(
-        F.avg("temperature_max_c").alias("mean_max_c"),
-        F.avg("temperature_min_c").alias("mean_min_c"),
-        F.avg("precipitation_mm").alias("mean_precipitation_mm"),
-        F.avg("wind_speed_max_kmh").alias("mean_wind_kmh"),
-        F.avg("sunshine_hours").alias("mean_sunshine_h"))
-    finite = [c(f).isNotNull() & ~F.isnan(c(f)) & (F.abs(c(f)) != float("inf"))
-              for f in PROFILE_FEATURES]
-    cond = finite[0]
-    for f in finite[1:]:
-        cond = cond & f
-    return feats.filter(cond)
+    """Per-country means of the finite values of the five measures, NULL where there are none."""
+    return daily.groupBy("country_name").agg(*[
+        F.avg(F.when(F.abs(measure) < float("inf"), F.col(measure))).alias(name)
+        for name, measure in PROFILE_FEATURES.items()])
 
 
 def climate_profile_clusters(daily: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Group countries into k climate profiles with k-means on standardised means.
 
-    One row per country with complete statistics: its profile number and the
-    features. Training runs distributed in Spark ML (k-means||).
+    One row per country: its profile number and the features. A country that
+    lacks a measure counts as average in it. Training runs distributed in Spark
+    ML (k-means||).
     """
     feats = climate_features(daily)
-    assembled = VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_raw").transform(feats)
+    average = feats.agg(*[F.avg(f).alias(f) for f in PROFILE_FEATURES]).first()
+    filled = feats.select("*", *[F.coalesce(f, F.lit(average[f]), F.lit(0.0)).alias(f"_{f}") for f in PROFILE_FEATURES])
+    assembled = VectorAssembler(inputCols=[f"_{f}" for f in PROFILE_FEATURES], outputCol="_raw").transform(filled)
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     scaled = scaler.fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="profile").fit(scaled)

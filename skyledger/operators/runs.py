@@ -91,3 +91,20 @@ def run_duration_summary(run_log: DataFrame, feed: DataFrame) -> DataFrame:
         F.coalesce("backoff_seconds", zero).alias("backoff_seconds"),
         (F.coalesce("attempts", zero) / (seconds / 60)).alias("attempts_per_minute"),
         (F.coalesce("backoff_seconds", zero) / seconds).alias("backoff_share"))
+
+
+def unlogged_runs(run_log: DataFrame, feed: DataFrame) -> DataFrame:
+    """Runs that landed weather but are missing from run_log, with the fetches that weather loads leave out for it.
+
+    Loads apply runs in the order of their start, which only run_log tells.
+    """
+    logged = run_log.select("run_id").distinct()  # one row per scheduled run
+    return feed.join(F.broadcast(logged), "run_id", "left_anti").groupBy("run_id").agg(
+        F.count_distinct("fetch_id").alias("fetches"),
+        F.min("fetched_at").alias("first_fetch_at"), F.max("fetched_at").alias("last_fetch_at"))
+
+
+# Reference SQL (DuckDB) over tables registered under their own names.
+UNLOGGED_RUNS_SQL = """
+SELECT run_id, count(DISTINCT fetch_id) AS fetches, min(fetched_at) AS first_fetch_at, max(fetched_at) AS last_fetch_at
+FROM weather_feed f WHERE NOT EXISTS (SELECT 1 FROM run_log r WHERE r.run_id = f.run_id) GROUP BY run_id"""

@@ -127,13 +127,19 @@ def raw_weather_upsert(raw_weather: DataFrame, feed: DataFrame,
 
     The latest is by fetched_at, ties to the higher fetch_id; the payload is the
     body text unchanged. Countries without a candidate keep their row.
+
+    The winners are found on narrow rows; only their payloads are then aggregated.
     """
-    candidates = spread(feed.filter(F.col("http_status") == 200)) \
-        .filter(attempt_succeeded(F.col("http_status"), F.col("body"))) \
-        .select("country_name", "fetched_at", "fetch_id", F.col("body").alias("payload"))
-    return upsert(raw_weather.select("country_name", "payload", "loaded_at"), candidates,
-                  ["country_name"], ["fetched_at", "fetch_id"], ["country_name", "payload"],
-                  stamp_of(run_ts))
+    landed = feed.filter(F.col("http_status") == 200).select("country_name", "fetched_at", "fetch_id", "body")
+    usable = attempt_succeeded(F.lit(200), F.col("body"))
+    winners = latest_per_key(spread(landed).filter(usable), ["country_name"], ["fetched_at", "fetch_id"],
+                             ["fetched_at", "fetch_id"])
+    # The test stands in the aggregate, not in a filter, so that only the bodies of winners are parsed again.
+    won = [landed[c].eqNullSafe(winners[c]) for c in ("country_name", "fetched_at", "fetch_id")]
+    latest = (landed.join(winners, won, "left_semi")
+              .groupBy("country_name").agg(F.max(F.when(usable, F.col("body"))).alias("payload")))
+    return merge_replace(raw_weather.select("country_name", "payload", "loaded_at"), latest, ["country_name"],
+                         ["country_name", "payload"], stamp_of(run_ts))
 
 
 def raw_country_snapshot(country_feed: DataFrame) -> DataFrame:

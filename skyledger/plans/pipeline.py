@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import quality
 from skyledger.operators.countries import classified_records, flatten_countries, rejected_rows, usable_pages, valid_rows
 from skyledger.operators.fetches import expected_window, lookback_requests
+from skyledger.operators.runs import unlogged_runs
 from skyledger.operators.upsert import merge_replace
 from skyledger.operators.weather_payloads import DAILY_COLUMNS
 from skyledger.plans import jobs, views
@@ -30,12 +31,13 @@ from skyledger.sources.tables import SCHEMAS
 
 @dataclass
 class RunResult:
-    """What a run returns instead of log lines: the check report and the previews."""
+    """What a run returns instead of log lines: the check report, the previews and the runs it had to leave out."""
 
     report: DataFrame
     warmest: DataFrame
     wettest: DataFrame
     views: list[str]
+    unlogged: DataFrame
 
 
 def _stamp(run_ts) -> F.Column:
@@ -145,7 +147,8 @@ def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFra
     daily, countries = wh.read("daily_weather"), wh.read("countries")
     names = views.register_views(spark, daily, countries)
     report = quality.verification_report(countries, daily, country_feed, wh.read("raw_weather"))
-    return RunResult(report, views.top_warmest(daily), views.top_wettest(daily), names)
+    return RunResult(report, views.top_warmest(daily), views.top_wettest(daily), names,
+                     unlogged_runs(run_log, weather_feed))
 
 
 def run_window(spark: SparkSession, warehouse_root: str, country_feed: DataFrame, weather_feed: DataFrame,

@@ -333,6 +333,11 @@ def run_duration_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_duration_summary(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"))
 
 
+def unlogged_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose weather the loads leave out because run_log lacks them."""
+    return runs.unlogged_runs(_t(spark, tables_dir, "run_log"), _t(spark, tables_dir, "weather_feed"))
+
+
 # Load jobs: each starts a warehouse from the stored tables, writes what the load changes and returns the new table.
 def _loaded(spark: SparkSession, tables_dir: str, stored: list[str], load: Callable[[Warehouse], None],
             result: str) -> DataFrame:
