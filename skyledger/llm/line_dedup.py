@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Shorter lines (headings, single words, braces) are left alone wherever they repeat.
+#: By default, shorter lines (headings, single words, braces) are left alone wherever they repeat.
 LEAST_WORDS = 10
 
 

@@ -111,5 +111,8 @@ def texts_without_personal_data(spark: SparkSession, tables: str, key: str = "ch
 
 
 def texts_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text without the lines that earlier documents hold, and where those lines were."""
-    return line_dedup.without_repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"))
+    """Every document's text without the lines that earlier documents hold, and where those lines were.
+
+    Every line with a word counts, so short notices and passages that are broken into short lines go too.
+    """
+    return line_dedup.without_repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"), least_words=1)
