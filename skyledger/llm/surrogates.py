@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import entities as e
 
-#: Most documents with entities that drew again for which the lookup table is sent to every executor.
-BROADCAST_DOCUMENTS = 20_000
+#: Most bytes of entities that drew again, listed by text, for which the lookup table is sent to every executor.
+BROADCAST_BYTES = 4 << 20
 
 
 def _mentioned(docs: DataFrame) -> DataFrame:
-    """(text_hash, kind, value): the distinct entities of every text. Given names need no check and are left out."""
+    """(text_hash, kind, value): the distinct entities of every text, once however many documents hold that text.
+
+    Given names need no check and are left out.
+    """
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pc.match_substring_regex(batch.column(1), e.MAYBE))
@@ -32,7 +35,7 @@ def _mentioned(docs: DataFrame) -> DataFrame:
                                    pa.array(values, pa.string())], ["text_hash", "kind", "value"])
 
     texts = docs.where("text is not null").select(F.xxhash64("text"), F.col("text").cast("string"))
-    return texts.mapInArrow(found, "text_hash bigint, kind string, value string")
+    return texts.mapInArrow(found, "text_hash bigint, kind string, value string").distinct()
 
 
 def _drawn(entities: DataFrame, key: str) -> DataFrame:
@@ -74,8 +77,10 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     while name in docs.columns:
         name += "_"
     lookup = mentioned.join(again, ["kind", "value"]).groupBy("text_hash").agg(
-        F.collect_list(F.struct("kind", "value", "attempt")).alias(name)).checkpoint()
-    if lookup.count() <= BROADCAST_DOCUMENTS:
+        F.collect_list(F.struct("kind", "value", "attempt")).alias(name),
+        F.sum(F.octet_length("value") + 64).alias("bytes")).checkpoint()
+    size, lookup = lookup.agg(F.sum("bytes")).first()[0] or 0, lookup.drop("bytes")
+    if size <= BROADCAST_BYTES:
         lookup = F.broadcast(lookup)
     joined = docs.join(lookup, F.xxhash64(docs["text"]) == lookup["text_hash"], "left").select(*docs.columns, name)
 
