@@ -31,16 +31,23 @@ _SYLLABLES = {
     "greek": "βαλ γαρ δαν θελ καλ κορ λαν μαρ μελ ναρ παλ ραν σαν σελ ταν τορ φαν χαρ",
 }
 
+_IP = r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])"
+_CARD = r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])"
+_SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
+#: Numbers that end a phone number before them. The last digits of the phone number do not count as a card's first.
+_NUMBER = rf"(?:{_IP}|{_SOCIAL}|{_CARD}(?![ -]?[0-9]))"
+
 PATTERNS = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "access_key": r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])",
     "password": r"(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?"
                 r"(?P<hidden>(?=[A-Za-z_./+-]*[0-9])[A-Za-z0-9_./+-]{6,})",
-    "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
+    "ip": _IP,
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "card": r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9])",
-    "social": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-][0-9]{2,8}){1,3}(?![0-9])|\+[0-9]{8,15}(?![0-9])"
+    "card": _CARD,
+    "social": _SOCIAL,
+    "phone": r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}"
+             rf"(?:[ .-](?!{_NUMBER})[0-9]{{2,8}}){{1,3}}(?![0-9])|\+[0-9]{{8,15}}(?![0-9])"
              r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9])",
 }
 _FULL_NAME = {script: rf"(?<!\w)(?:{'|'.join(n for n, (s, _) in _LIST_OF.items() if s == script)}) +{surname}(?!\w)"
