@@ -11,20 +11,22 @@ from functools import lru_cache
 from hashlib import blake2b, shake_256
 from typing import NamedTuple
 
-#: Common given names by script and gender; a name is replaced by another one of its list.
-GIVEN_NAMES = {
-    ("latin", "f"): "Alice Anna Carmen Charlotte Claire Elena Emily Emma Greta Hannah Ingrid Isabel Julia Laura Lucia "
-                    "Maria Marie Olivia Paula Rosa Sarah Sofia Sophie Ursula",
-    ("latin", "m"): "Antoine Carlos Daniel David Diego Erik Felix Franz Hans Jacques James John Jorge Karl Louis Lukas "
-                    "Michael Miguel Pablo Paul Peter Pierre Robert Thomas",
-    ("cyrillic", "f"): "Анна Вера Елена Ирина Мария Надежда Наталья Ольга Светлана Татьяна",
-    ("cyrillic", "m"): "Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Сергей",
-    ("greek", "f"): "Άννα Βασιλική Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία",
-    ("greek", "m"): "Ανδρέας Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παύλος Χρήστος",
-}
+from skyledger.llm.given_names import GIVEN_NAMES
+
 _LIST_OF = {name: kind for kind, names in GIVEN_NAMES.items() for name in names.split()}
+_UPPER = "A-ZÀ-ÖØ-Þ" + "".join(c for c in map(chr, range(0x100, 0x180)) if c.isupper())
+_LOWER = "a-zß-öø-ÿ" + "".join(c for c in map(chr, range(0x100, 0x180)) if c.islower())
 #: Letters of a surname by script, and syllables that new surnames are made of.
-_SURNAME = {"latin": r"[A-ZÀ-Þ][a-zß-ÿ]+(?:-[A-ZÀ-Þ][a-zß-ÿ]+)?", "cyrillic": "[А-ЯЁ][а-яё]+", "greek": "[Ά-ΏΑ-Ϋ][ΐά-ώ]+"}
+_SURNAME = {"latin": rf"(?:Mc|Mac|[DO]['’])?[{_UPPER}][{_LOWER}]+(?:-[{_UPPER}][{_LOWER}]+)?", "cyrillic": "[А-ЯЁ][а-яё]+",
+            "greek": "[Ά-ΏΑ-Ϋ][ΐά-ώ]+"}
+#: What may stand between a given name and a surname, besides more given names.
+_BETWEEN = {"latin": rf"[{_UPPER}]\.|van|von|der|den|de|del|della|di|da|dos|la|le|ter|zu|bin|al", "cyrillic": r"[А-ЯЁ]\.",
+            "greek": r"[Α-Ω]\."}
+#: Titles that a name follows, and words after them that are no names.
+_TITLES = {"latin": r"(?:Mrs?|Ms|Dr|Prof)\.?|Miss|Professor|Herrn?|Frau|Monsieur|Madame|Mme|Señora?|Signora?",
+           "cyrillic": "[Гг]осподин|[Гг]оспожа|[Гг]-н|[Гг]-жа", "greek": "[Κκ]ύριος|[Κκ]υρία"}
+_OFFICES = ("Ambassador|Chair|Chairman|Chancellor|Commissioner|Director|Emeritus|Governor|Judge|Justice|Mayor|Minister|"
+            "President|Secretary|Senator|Speaker|Doktor|Professor|Präsident|Präsidentin|Who|Pepper|Universe|World|And|Or|The")
 _SYLLABLES = {
     "latin": "bar bel cor dan del far gar hal jan kel lan lor mar mel nor pal ran rol san sel tan tor val ven wil zan",
     "cyrillic": "бар вел гор дан кор лар лен мар мел нор пал ран сав сел тар тор фад хар чер шан",
@@ -50,13 +52,29 @@ PATTERNS = {
              rf"(?:[ .-](?!{_NUMBER})[0-9]{{2,8}}){{1,3}}(?![0-9])|\+[0-9]{{8,15}}(?![0-9])"
              r"|(?<![0-9])(?:\([0-9]{3}\) ?|[0-9]{3}[-.])[0-9]{3}[-.][0-9]{4}(?![0-9])",
 }
-_FULL_NAME = {script: rf"(?<!\w)(?:{'|'.join(n for n, (s, _) in _LIST_OF.items() if s == script)}) +{surname}(?!\w)"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of some words that reads shared beginnings once."""
+    after: dict[str, list[str]] = {}
+    for word in filter(None, words):
+        after.setdefault(word[0], []).append(word[1:])
+    rest = "|".join(re.escape(letter) + _any_of(ends) for letter, ends in after.items())
+    return f"(?:{rest}){'?' if '' in words else ''}" if rest else ""
+
+
+_GIVEN = {script: _any_of([n for n, (s, _) in _LIST_OF.items() if s == script]) for script in _SURNAME}
+_FULL_NAME = {script: rf"(?<!\w){_GIVEN[script]} +(?:(?:{_GIVEN[script]}|{_BETWEEN[script]}) +){{0,3}}{surname}(?!\w)"
               for script, surname in _SURNAME.items()}
-_ALL = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in (PATTERNS | _FULL_NAME).items()))
+#: A title and one or two names. A listed given name after a title begins a full name instead.
+_TITLED = {f"titled_{script}": rf"(?<!\w)(?:{_TITLES[script]}) +(?!(?:{_GIVEN[script]}|{_OFFICES})(?!\w)){surname}"
+                               rf"(?: +{surname})?(?!\w)" for script, surname in _SURNAME.items()}
+_ALL = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in (PATTERNS | _FULL_NAME | _TITLED).items()))
 #: Every text with an entity matches this simpler pattern, which has no look-around.
 MAYBE = "|".join(["@", "AKIA", "(?i:password|passwd|secret|token|api[_-]?key) ?[=:]", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]",
                   r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", r"[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{4}", r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-                  r"\+[0-9]", r"[0-9]{3}\)? ?[-.]?[0-9]{3}[-.][0-9]{4}", *(f"{name} " for name in _LIST_OF)])
+                  r"\+[0-9]", r"[0-9]{3}\)? ?[-.]?[0-9]{3}[-.][0-9]{4}", *(rf"{_GIVEN[script]} +(?:[^a-z ]|(?:{_BETWEEN[script]}) )" for script in _SURNAME),
+                  *(f"(?:{titles}) +[^a-z ]" for titles in _TITLES.values())])
 
 
 class Mention(NamedTuple):
@@ -79,11 +97,15 @@ def mentions(text: str) -> list[Mention]:
     found, surnames = [], {}
     for match in _ALL.finditer(text):
         kind = match.lastgroup
-        if kind in _SURNAME:
-            given, surname = match[0].split()
-            found.append(Mention(match.start(), match.start() + len(given), "given", given))
-            found.append(Mention(match.end() - len(surname), match.end(), kind, surname))
-            surnames[surname] = kind
+        if kind in _FULL_NAME or kind in _TITLED:
+            script, words = kind.removeprefix("titled_"), list(re.finditer("[^ ]+", match[0]))
+            for word in words[kind in _TITLED :]:
+                last = word is words[-1] or kind in _TITLED
+                if last or word[0] in _LIST_OF:
+                    found.append(Mention(match.start() + word.start(), match.start() + word.end(),
+                                         script if last else "given", word[0]))
+                if last:
+                    surnames[word[0]] = script
         else:
             start = match.start("hidden" if kind == "password" else 0)
             found.append(Mention(start, match.end(), kind, _value(kind, text[start : match.end()])))
