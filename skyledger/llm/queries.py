@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import (
     decontamination,
+    kd_shards,
     line_dedup,
     packing,
     quality_classifier,
     simhash,
     storage,
     surrogates,
+    token_alignment,
     token_files,
     url_filter,
     warc,
@@ -116,3 +118,23 @@ def texts_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
     Every line with a word counts, so short notices and passages that are broken into short lines go too.
     """
     return line_dedup.without_repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"), least_words=1)
+
+
+def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes that keep similar documents together."""
+    found = kd_shards.with_shards(spark.read.parquet(f"{tables}/documents.parquet"), 16)
+    return found.select("doc_id", kd_shards.size_of().alias("size"),
+                        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+                        "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers fit together in every document.
+
+    `tokenizers` is the folder of the tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.alignment(spark.read.parquet(f"{tables}/documents.parquet"), f"{folder}/byte_bpe_50k.json",
+                                      f"{folder}/piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return found.select("doc_id", *token_alignment.COLUMNS, digest.alias("groups_sha256"))
