@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from skyledger.llm import (
     decontamination,
     kd_shards,
-    line_dedup,
     packing,
     quality_classifier,
+    repeated_passages,
     simhash,
     storage,
     surrogates,
@@ -112,12 +112,9 @@ def texts_without_personal_data(spark: SparkSession, tables: str, key: str = "ch
     return surrogates.with_surrogates(docs, key)
 
 
-def texts_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text without the lines that earlier documents hold, and where those lines were.
-
-    Every line with a word counts, so short notices and passages that are broken into short lines go too.
-    """
-    return line_dedup.without_repeated_lines(spark.read.parquet(f"{tables}/documents.parquet"), least_words=1)
+def texts_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's text without the longer passages that earlier documents hold, and where those were."""
+    return repeated_passages.without_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
 
 
 def balanced_shards(spark: SparkSession, tables: str) -> DataFrame:

@@ -82,7 +82,7 @@ def plain_alignment(values: list[str | None]) -> list[tuple]:
 
 def test_tokens_are_aligned_as_in_whole_texts(spark):
     odd = ["<|endoftext|> and <s> </s> <unk>", "a  b   c \n\n d\t e ", " starts", "ends ", "low_line ▁ here", "naïve 😀👩‍👩‍👧 ﬁ x　y",
-           "日本語 のテキスト", "don't we'll  I'm", "x" * 5000, "\x00\x1c \x85 z", "12345 6789,000.00"]
+           "日本語 のテキスト", "don't we'll  I'm", "x" * 5000, " " * 60_000 + "x", "\x00\x1c \x85 z", "12345 6789,000.00"]
     docs = documents(spark, values := [*texts(5, 30), *odd])
     plain = plain_alignment([*values, values[0]])
     expected = sorted((k - 3 if k < len(values) else -3, *row) for k, row in enumerate(plain))

@@ -41,8 +41,9 @@ def test_verdicts_equal_a_plain_lookup(spark):
                  ("allow" if r.allow else "block") if r else "block" if blocked[h] >= 0.3 * pages[h] else "allow")
                 for k, (h, p, r) in enumerate(found)]
     table = spark.createDataFrame([("", url, k, 1, 2) for k, url in enumerate(urls)], PAGES).repartition(3)
-    for shard_hosts in (100, 2):
-        assert sorted(tuple(r) for r in url_filter.judge(table, RULES, shard_hosts).collect()) == expected
+    for shard_hosts, copy_pages in ((100, 1000), (2, 7)):
+        found = url_filter.judge(table.union(table), RULES, shard_hosts, copy_pages)
+        assert sorted(tuple(r) for r in found.collect()) == sorted(2 * expected, key=lambda row: row[0])
     assert url_filter.judge(spark.createDataFrame([], PAGES), RULES).count() == 0
 
 
@@ -54,6 +55,12 @@ def test_cascades_are_exact_for_their_universe():
         assert cascade.lists(keys).tolist() == [True] * listed + [False] * others
 
 
+def test_a_key_cannot_be_listed_and_not_listed():
+    keys = np.array([[1, 2]], np.uint64)
+    with pytest.raises(ValueError, match="both listed"):
+        Cascade.of(keys, keys)
+
+
 def test_archives_hold_every_page_and_do_not_vary(spark):
     contents = ["x" * 10, None, "é" * 500, "y"]
     rows = [(contents[k % 4] if k % 5 else str(k), f"http://a/ü\r\n{k}", k, 1, 2) for k in range(-40, 300)]
@@ -99,3 +106,16 @@ def test_no_pages(spark):
     warc.write(spark.createDataFrame([], PAGES), folder)
     assert warc.read(spark, folder).count() == 0
     storage.remove(folder)
+
+
+def test_one_far_page_id_leaves_even_archives(spark):
+    folder = storage.new_folder(spark, "test-archives")
+    ids = [*range(500), 1 << 62, None, None]
+    pages = spark.createDataFrame([("x" * 1000, f"http://a/{k}", page_id, 1, 2) for k, page_id in enumerate(ids)], PAGES)
+    warc.write(pages, folder, shard_bytes=50_000)
+    counts = [r["records"] for r in spark.read.json(f"{folder}/manifest").collect()]
+    assert sum(counts) == len(ids) and len(counts) > 10 and max(counts) < 2 * min(counts)
+    found = warc.read(spark, folder)
+    assert found.rdd.getNumPartitions() == len(counts)
+    assert sorted(r["page_id"] for r in found.collect() if r["page_id"] is not None) == ids[:-2]
+    storage.remove(folder)
