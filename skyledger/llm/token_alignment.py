@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 #: Bytes of text that are aligned together.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
+#: Pieces of text that are encoded together, and characters above which a text is a long one.
+JOINED, LONG = 200, 50_000
 #: Most id pairs whose counts are sent to every executor, 17 bytes each; the counts of rarer pairs are joined.
 SENT_PAIRS = 1 << 20
 
+#: How the byte-level tokenizer splits texts.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -62,7 +67,12 @@ def group_ends(start_a: np.ndarray, end_a: np.ndarray, start_b: np.ndarray, end_
 
 
 class Aligner:
-    """Aligns a byte-level tokenizer (A) with a sentencepiece model (B), both without special tokens."""
+    """Aligns a byte-level BPE tokenizer (A) with a sentencepiece model (B), both without special tokens.
+
+    The ids of A must follow the order of its merges and its texts be split by PATTERN. tiktoken then finds the same ids
+    as the tokenizer's own library in a fifth of the time; it cannot read very long runs of spaces, so long texts take
+    the slower way.
+    """
 
     def __init__(self, a_file: str, b_file: str):
         self.a, self.b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
@@ -71,42 +81,54 @@ class Aligner:
         letters = {chr(byte): byte for byte in plain}
         letters |= {chr(256 + k): byte for k, byte in enumerate(sorted(set(range(256)) - set(plain)))}
         special = self.a.get_added_tokens_decoder()
-        self.a_bytes = pa.array([b"" if k in special else bytes(letters[c] for c in self.a.id_to_token(k))
-                                 for k in range(self.a.get_vocab_size())], pa.binary())
+        spelled = [b"" if k in special else bytes(letters[c] for c in self.a.id_to_token(k))
+                   for k in range(self.a.get_vocab_size())]
+        self.quick = Encoding("plain", pat_str=PATTERN, special_tokens={},
+                              mergeable_ranks={token: k for k, token in enumerate(spelled) if token})
+        self.a_bytes = pa.array(spelled, pa.binary())
         self.b_bytes = pa.array([
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode()
             for k, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))], pa.binary())
         self.a_names, self.b_names = (pa.array(map(str, range(len(spelled)))) for spelled in (self.a_bytes, self.b_bytes))
 
-    def _spelled(self, ids: np.ndarray, counts: np.ndarray, spelled: pa.Array, words: pa.Array) -> np.ndarray:
-        """Whether the tokens of each word spell it."""
-        joined = pc.binary_join(_lists(spelled.take(pa.array(ids)), np.cumsum(counts)), b"")
-        return pc.equal(joined, words).to_numpy(zero_copy_only=False)
+    def _encoded(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
+        """The ids of both tokenizers for each text with a space before it, and whether both spell it."""
+        a = [self.quick.encode_ordinary(f" {text}") if len(text) <= LONG else
+             self.a.encode(f" {text}", add_special_tokens=False).ids for text in texts]
+        b, right = self.b.encode(texts, num_threads=1), np.ones(len(texts), bool)
+        plain = pa.array([f" {text}".encode() for text in texts], pa.binary())
+        for found, spelled in ((a, self.a_bytes), (b, self.b_bytes)):
+            ids = pa.array(np.fromiter(chain.from_iterable(found), np.int64))
+            joined = pc.binary_join(_lists(spelled.take(ids), np.cumsum([len(some) for some in found], dtype=np.int64)), b"")
+            right &= pc.equal(joined, plain).to_numpy(zero_copy_only=False)
+        return a, b, right
 
     def __call__(self, pieces: list[str]) -> Groups:
-        """Align pieces of text, each with a space before it."""
-        spaced = [f" {piece}" for piece in pieces]
-        found_a = [e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)]
-        found_b = self.b.encode(pieces, num_threads=1)
-        n_a, n_b = (np.fromiter(map(len, found), np.int64, len(pieces)) for found in (found_a, found_b))
-        a, b = (np.fromiter(chain.from_iterable(found), np.int64) for found in (found_a, found_b))
-        texts = pa.array([piece.encode() for piece in spaced], pa.binary())
-        right = self._spelled(a, n_a, self.a_bytes, texts) & self._spelled(b, n_b, self.b_bytes, texts)
-        a, b, n_a, n_b = a[np.repeat(right, n_a)], b[np.repeat(right, n_b)], n_a * right, n_b * right
+        """Align pieces of text, each with a space before it. Many are joined, and those of a faulty text taken alone."""
+        right = np.ones(len(pieces), bool)
+        a, b, fine = self._encoded([" ".join(pieces[k : k + JOINED]) for k in range(0, len(pieces), JOINED)])
+        for k in np.flatnonzero(~fine).tolist():
+            part = slice(k * JOINED, (k + 1) * JOINED)
+            alone = self._encoded(pieces[part])
+            right[part] = alone[2]
+            a[k], b[k] = (list(chain.from_iterable(compress(some, alone[2]))) for some in alone[:2])
+        a, b = (np.fromiter(chain.from_iterable(found), np.int64) for found in (a, b))
         sizes_a, sizes_b = (pc.binary_length(spelled).to_numpy().astype(np.int64)[ids]
                             for spelled, ids in ((self.a_bytes, a), (self.b_bytes, b)))
         end_a, end_b = np.cumsum(sizes_a), np.cumsum(sizes_b)
         start_a, start_b = end_a - sizes_a, end_b - sizes_b
+        last = np.cumsum((pc.binary_length(pa.array(pieces, pa.string())).to_numpy().astype(np.int64) + 1) * right)
         last_a, last_b = group_ends(start_a, end_a, start_b, end_b)
         ends = np.flatnonzero(last_b == np.arange(len(b)))
-        groups = np.bincount(np.repeat(np.arange(len(pieces)), n_b)[ends], minlength=len(pieces))
-        sides = [pc.binary_join(_lists(names.take(pa.array(ids)), np.searchsorted(last, ends, "right")), ",")
-                 for names, ids, last in ((self.a_names, a, last_a), (self.b_names, b, last_b))]
-        written = pc.binary_join(_lists(pc.binary_join_element_wise(*sides, "|"), np.cumsum(groups)), ";")
+        until_a, until_b, until_group = (np.searchsorted(places, last, "right") for places in (end_a, end_b, end_b[ends]))
+        sides = [pc.binary_join(_lists(names.take(pa.array(ids)), np.searchsorted(group, ends, "right")), ",")
+                 for names, ids, group in ((self.a_names, a, last_a), (self.b_names, b, last_b))]
+        written = pc.binary_join(_lists(pc.binary_join_element_wise(*sides, "|"), until_group), ";")
         first = np.searchsorted(end_b, start_a, "right")
         links = np.searchsorted(start_b, end_a, "left") - first
         linked = np.arange(links.sum()) + np.repeat(first - np.cumsum(links) + links, links)
-        return Groups(right, n_a, n_b, groups, _sums(links, np.cumsum(n_a)), written, np.repeat(a, links) << 32 | b[linked])
+        n_a, n_b, groups = (np.diff(until, prepend=0) for until in (until_a, until_b, until_group))
+        return Groups(right, n_a, n_b, groups, _sums(links, until_a), written, np.repeat(a, links) << 32 | b[linked])
 
 
 @lru_cache(maxsize=1)
