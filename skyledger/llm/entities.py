@@ -7,6 +7,7 @@ document.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 from hashlib import blake2b, shake_256
 from typing import NamedTuple
@@ -110,9 +111,10 @@ def mentions(text: str) -> list[Mention]:
             start = match.start("hidden" if kind == "password" else 0)
             found.append(Mention(start, match.end(), kind, _value(kind, text[start : match.end()])))
     if surnames:
-        taken = {m.start for m in found}
+        starts, ends = [m.start for m in found], [m.end for m in found]
         alone = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, surnames))})(?!\w)")
-        found += [Mention(m.start(), m.end(), surnames[m[0]], m[0]) for m in alone.finditer(text) if m.start() not in taken]
+        found += [Mention(m.start(), m.end(), surnames[m[0]], m[0]) for m in alone.finditer(text)
+                  if bisect_right(ends, m.start()) == bisect_left(starts, m.end())]
         found.sort()
     return found
 

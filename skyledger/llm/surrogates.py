@@ -73,16 +73,16 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """
     mentioned = _mentioned(docs).checkpoint()
     again = drawn_again(mentioned.select("kind", "value").distinct(), key)
-    name = "drawn_again"
-    while name in docs.columns:
-        name += "_"
-    lookup = mentioned.join(again, ["kind", "value"]).groupBy("text_hash").agg(
+    name, text_hash = "drawn_again", "text_hash"
+    while {name, text_hash} & {column.lower() for column in docs.columns}:
+        name, text_hash = f"{name}_", f"{text_hash}_"
+    lookup = mentioned.join(again, ["kind", "value"]).groupBy(F.col("text_hash").alias(text_hash)).agg(
         F.collect_list(F.struct("kind", "value", "attempt")).alias(name),
         F.sum(F.octet_length("value") + 64).alias("bytes")).checkpoint()
     size, lookup = lookup.agg(F.sum("bytes")).first()[0] or 0, lookup.drop("bytes")
     if size <= BROADCAST_BYTES:
         lookup = F.broadcast(lookup)
-    joined = docs.join(lookup, F.xxhash64(docs["text"]) == lookup["text_hash"], "left").select(*docs.columns, name)
+    joined = docs.join(lookup, F.xxhash64(docs["text"]) == lookup[text_hash], "left").select(*docs.columns, name)
 
     def rewritten(text: str, attempts: dict[tuple[str, str], int]) -> str:
         parts, at = [], 0
