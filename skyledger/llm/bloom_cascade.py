@@ -13,6 +13,8 @@ import numpy as np
 
 #: False positives that filters after the first allow.
 LATER_RATE = 0.5
+#: Each filter halves the mistakes, so more are needed only if a listed key and another one are the same.
+MOST_FILTERS = 200
 
 
 class Filter:
@@ -56,6 +58,8 @@ class Cascade:
         filters, inside, outside = [], listed, others
         rate = min(LATER_RATE, max(1e-6, len(listed) * math.sqrt(LATER_RATE) / max(1, len(others))))
         while len(inside):
+            if len(filters) == MOST_FILTERS:
+                raise ValueError("a key is both listed and not listed")
             filters.append(Filter.of(len(filters), inside, LATER_RATE if filters else rate))
             inside, outside = outside[filters[-1].passes(outside)], inside
         return cls(filters)

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from skyledger.llm import weighted_splits
+
 #: Metadata columns by which documents are split.
 DIMENSIONS = ("lang", "source", "n_chars")
-#: Ranges whose bytes are summed in one step over all parts, and the fewest for one part.
-RANGES, LEAST_RANGES = 1 << 14, 16
 #: Bytes of documents that are numbered together within a shard.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 #: Places along a metadata column.
 _PLACES = 1 << 30
 
@@ -49,54 +49,6 @@ def _points(docs: DataFrame, dimensions: tuple[str, ...]) -> list[Column]:
             + _tie() for name in dimensions]
 
 
-def _entry(values: list[int], place: str) -> Column:
-    """The entry of a driver-side list at the place that a column names."""
-    return F.get(F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>"), F.col(place).cast("int"))
-
-
-def _descend(rows: DataFrame, dims: list[int], cuts: list[int]) -> DataFrame:
-    """Rows (part, points, ...) one level further down: part p becomes 2p left of its cut and 2p + 1 right of it."""
-    right = F.get("points", _entry(dims, "part").cast("int")) >= _entry(cuts, "part")
-    return rows.withColumn("part", 2 * F.col("part") + right.cast("bigint"))
-
-
-def _cuts(rows: DataFrame, shares: list[float], dimensions: int) -> tuple[list[int], list[int]]:
-    """The widest dimension of each part and the first point right of its cut, for rows (part, size, points).
-
-    `shares` is how much of each part's bytes goes left; a share of 1 leaves the part whole.
-    """
-    points = [F.get("points", F.lit(k)) for k in range(dimensions)]
-    parts = rows.groupBy("part").agg(F.sum("size"), *(F.min(p) for p in points), *(F.max(p) for p in points)).collect()
-    dims, cuts = [0] * len(shares), [(1 << 63) - 1] * len(shares)
-    lows, highs, left = [0] * len(shares), [-1] * len(shares), [0.0] * len(shares)
-    for part, size, *ends in parts:
-        if shares[part] < 1:
-            dims[part] = max(range(dimensions), key=lambda k: (ends[dimensions + k] >> 32) - (ends[k] >> 32))
-            lows[part], highs[part] = ends[dims[part]], ends[dimensions + dims[part]]
-            left[part] = size * shares[part]
-    ranges = max(LEAST_RANGES, RANGES // len(shares))
-    while any(low <= high for low, high in zip(lows, highs, strict=True)):
-        widths = [max(0, high - low) // ranges + 1 for low, high in zip(lows, highs, strict=True)]
-        inside = rows.select("part", "size", F.get("points", _entry(dims, "part").cast("int")).alias("point"),
-                             _entry(lows, "part").alias("low"), _entry(highs, "part").alias("high"),
-                             _entry(widths, "part").alias("width")).where("point between low and high")
-        sums = inside.groupBy("part", F.expr("(point - low) div width").alias("range")).agg(
-            F.sum("size"), F.min("point"), F.max("point")).collect()
-        settled = set()
-        for part, _, size, low, high in sorted(sums):
-            if part in settled:
-                continue
-            if size < left[part]:
-                left[part] -= size
-                continue
-            settled.add(part)
-            lows[part], highs[part] = low, high
-            if low == high:
-                cuts[part] = low if left[part] < size - left[part] else low + 1
-                highs[part] = low - 1
-    return dims, cuts
-
-
 def with_shards(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = DIMENSIONS,
                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents with their `shard`, from 0, and their `slot` in it, gapless from 0.
@@ -106,29 +58,16 @@ def with_shards(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = DIME
     give no shards.
     """
     points = F.array(*_points(docs, dimensions))
-    rows = docs.select(F.lit(0).cast("bigint").alias("part"), size_of().alias("size"), points.alias("points"),
-                       _tie().alias("tie")).checkpoint()
+    rows = docs.select(size_of().alias("size"), points.alias("points"), _tie().alias("tie")).checkpoint()
     total = rows.agg(F.sum("size")).first()[0] or 0
-    tree, leaves = [], [shards]
-    while max(leaves) > 1:
-        tree.append(_cuts(rows, [(n + 1) // 2 / n if n else 1 for n in leaves], len(dimensions)))
-        rows = _descend(rows, *tree[-1])
-        leaves = [half for n in leaves for half in ((n + 1) // 2, n // 2)]
-    numbers = [sum(leaves[:k]) for k in range(len(leaves))]
-    blocks = -(-total // (shards * block_bytes)) or 1
-
-    def placed(found: DataFrame) -> DataFrame:
-        return found.withColumns({"shard": _entry(numbers, "part").cast("int"), "block": F.pmod("tie", F.lit(blocks))})
-
-    counts = placed(rows).groupBy("shard", "block").agg(F.count("*").alias("rows"))
+    tree = weighted_splits.grown(rows, shards, len(dimensions))
+    block = F.pmod("tie", F.lit(-(-total // (shards * block_bytes)) or 1)).alias("block")
+    counts = tree.placed(rows, part="shard").groupBy("shard", block).agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("shard", "block", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"))
     kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
-    found = docs.select(F.struct(*kept).alias("doc"), F.lit(0).cast("bigint").alias("part"), points.alias("points"),
-                        _tie().alias("tie"))
-    for dims, cuts in tree:
-        found = _descend(found, dims, cuts)
+    found = tree.placed(docs.select(F.struct(*kept).alias("doc"), points.alias("points"), _tie().alias("tie")), part="shard")
     within = Window.partitionBy("shard", "block").orderBy("doc.doc_id", "doc.text")
-    numbered = placed(found).select("doc", "shard", "block", F.row_number().over(within).alias("number"))
+    numbered = found.select("doc", "shard", block).withColumn("number", F.row_number().over(within))
     return numbered.join(firsts, ["shard", "block"]).select(
         "doc.*", "shard", (F.col("first") + F.col("number") - 1).cast("bigint").alias("slot"))

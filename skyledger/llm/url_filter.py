@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.bloom_cascade import Cascade
+from skyledger.llm.weighted_splits import entry
 
 #: A host is blocked as a whole if the rules block at least this share of its pages.
 BLOCKED_SHARE = 0.3
 #: Hosts in a shard, on average.
 SHARD_HOSTS = 100_000
-#: Copies of each cascade, over which the pages of its hosts are spread.
-COPIES = 16
+#: Pages that are looked up in one copy of a shard's cascade, on average.
+COPY_PAGES = 500_000
 
 
 class Rule(NamedTuple):
@@ -83,10 +84,10 @@ def cascades(hosts: DataFrame, blocked: DataFrame, shards: int) -> DataFrame:
 
 def _hashes(shards: int) -> list[Column]:
     return [F.pmod(F.xxhash64("host", F.lit("shard")), F.lit(shards)).cast("bigint").alias("shard"),
-            F.xxhash64("host").alias("h1"), F.xxhash64("host", F.lit("second")).alias("h2")]
+            F.xxhash64("host").alias("h1"), F.xxhash64(F.lit("second"), "host").alias("h2")]
 
 
-def judge(pages: DataFrame, rules: list[Rule], shard_hosts: int = SHARD_HOSTS) -> DataFrame:
+def judge(pages: DataFrame, rules: list[Rule], shard_hosts: int = SHARD_HOSTS, copy_pages: int = COPY_PAGES) -> DataFrame:
     """One row (page_id, host, path, rule, verdict) per page.
 
     The longest fitting rule decides. Without one, a page is blocked if the rules block at least BLOCKED_SHARE of its
@@ -96,13 +97,15 @@ def judge(pages: DataFrame, rules: list[Rule], shard_hosts: int = SHARD_HOSTS) -
     judged = with_rule(pages, rules)
     hosts = judged.groupBy("host").count().agg(F.count("*")).first()[0]
     shards = max(1, -(-hosts // shard_hosts))
-    open_pages = judged.where("rule is null").select(
-        "page_id", "host", "path", *_hashes(shards), F.pmod(F.xxhash64("page_id", "path"), F.lit(COPIES)).alias("copy"),
-        F.lit(None).cast("binary").alias("cascade"))
+    left = judged.where("rule is null").select("page_id", "host", "path", *_hashes(shards))
+    loads = dict(left.groupBy("shard").count().collect())
+    copies = entry([-(-loads.get(shard, 0) // copy_pages) or 1 for shard in range(shards)], F.col("shard"))
+    open_pages = left.select("*", F.pmod(F.xxhash64("page_id", "path"), copies).alias("copy"),
+                             F.lit(None).cast("binary").alias("cascade"))
     filters = cascades(judged, blocked_hosts(judged), shards).select(
         F.lit(None).cast("bigint").alias("page_id"), F.lit(None).cast("string").alias("host"),
         F.lit(None).cast("string").alias("path"), "shard", F.lit(0).cast("bigint").alias("h1"),
-        F.lit(0).cast("bigint").alias("h2"), F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)).cast("array<bigint>")).alias("copy"),
+        F.lit(0).cast("bigint").alias("h2"), F.explode(F.sequence(F.lit(0).cast("bigint"), copies - 1)).alias("copy"),
         "cascade")
     together = open_pages.union(filters).repartition("shard", "copy").sortWithinPartitions(
         "shard", "copy", F.desc_nulls_last("cascade"))

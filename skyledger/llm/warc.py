@@ -11,25 +11,23 @@ import gzip
 import hashlib
 import zlib
 from base64 import b32encode
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, UUID, uuid5
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import storage
+from skyledger.llm.weighted_splits import Tree, grown
 
 #: Compressed bytes after which a file is closed.
 FILE_BYTES = 64 << 20
 #: Bytes of pages in a shard, on average; one task writes a shard.
 SHARD_BYTES = 64 << 20
-#: Equal intervals of page ids whose sizes the driver adds up to place the borders of shards.
-INTERVALS = 1 << 14
 #: The time in every record, as the pages have none.
 CAPTURE_DATE = "2025-01-01T00:00:00Z"
 
@@ -86,18 +84,16 @@ def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
         "page_id", "refers_to").distinct()
 
 
-def _placing(pages: DataFrame, shard_bytes: int) -> tuple[Callable[[DataFrame], DataFrame], int]:
-    """A function that adds to rows with a page_id the number of their shard, and how many shards there are."""
-    low, high = (value or 0 for value in pages.agg(F.min("page_id"), F.max("page_id")).first())
-    width = -(-(high - low + 1) // INTERVALS)
-    interval = F.coalesce(F.expr(f"cast((cast(page_id as decimal(20)) - {low}) div {width} as int)"), F.lit(0))
-    sizes = pages.groupBy(interval.alias("interval")).agg(F.sum(F.octet_length("html") + 512).alias("bytes"))
-    rows = sorted((row["interval"], row["bytes"]) for row in sizes.collect())
-    before = np.cumsum([0, *(size for _, size in rows)])
-    shards = [(place, int(start // shard_bytes)) for (place, _), start in zip(rows, before, strict=False)]
-    table = F.broadcast(pages.sparkSession.createDataFrame(shards, "interval int, shard int"))
-    return (lambda rows: rows.withColumn("interval", interval).join(table, "interval").drop("interval"),
-            len({shard for _, shard in shards}))
+def _place() -> Column:
+    """Where a page is sorted: by its id, or anywhere if it has none."""
+    return F.array(F.shiftright(F.coalesce("page_id", F.xxhash64("url", "html")), 1)).alias("points")
+
+
+def _shards(pages: DataFrame, shard_bytes: int) -> tuple[Tree, int]:
+    """Shards of pages with neighbouring ids and nearly equal bytes, and how many there are."""
+    sizes = pages.select((F.octet_length("html") + 512).cast("bigint").alias("size"), _place()).checkpoint()
+    count = -(-(sizes.agg(F.sum("size")).first()[0] or 0) // shard_bytes) or 1
+    return grown(sizes, count), count
 
 
 def write(pages: DataFrame, folder: str, least_bytes: int = 0, file_bytes: int = FILE_BYTES,
@@ -110,12 +106,12 @@ def write(pages: DataFrame, folder: str, least_bytes: int = 0, file_bytes: int =
     """
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    placed, shards = _placing(pages, shard_bytes)
+    tree, shards = _shards(pages, shard_bytes)
     nothing = F.lit(None).cast("string")
     marks = _revisits(pages, least_bytes).withColumns({"url": nothing, "html": nothing})
     rows = pages.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(marks)
-    ordered = placed(rows).select("shard", "page_id", "refers_to", "url", "html").repartitionById(
-        max(1, shards), "shard").sortWithinPartitions(
+    ordered = tree.placed(rows.withColumn("points", _place()), part="shard").select("shard", "page_id", "refers_to", "url", "html").repartitionById(
+        shards, "shard").sortWithinPartitions(
         "shard", "page_id", F.desc_nulls_last("refers_to"), "url", "html")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,4 +182,4 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
                         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*some, strict=True), types, strict=True)],
                                               names)
 
-    return files.select("file").repartition("file").mapInArrow(unpacked, RECORDS)
+    return files.select("file").repartition(max(1, files.count())).mapInArrow(unpacked, RECORDS)
