@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.rounding import round_stat
@@ -234,16 +234,37 @@ SELECT country_name, CAST(date_trunc('month', date) AS DATE) AS month, count(*)
 FROM daily_weather GROUP BY 1, 2"""
 
 
-def capital_climate_normals(history: DataFrame, daily: DataFrame) -> DataFrame:
-    """Per country and calendar month over all years: mean highs, lows and rainfall, exact and rounded.
-
-    A day in both tables counts as ``daily`` has it.
-    """
-    columns = ["country_name", "date", "temperature_max_c", "temperature_min_c", "precipitation_mm"]
+def stored_days(history: DataFrame, daily: DataFrame) -> DataFrame:
+    """The days of both tables together; a day in both counts as ``daily`` has it."""
     older = history.join(daily.select("country_name", "date"), ["country_name", "date"], "left_anti")
-    days = older.select(*columns).unionByName(daily.select(*columns))
-    return days.groupBy("country_name", F.month("date").alias("month")).agg(
+    return older.select(*daily.columns).unionByName(daily)
+
+
+NORMALS = {"avg_max_c": "temperature_max_c", "avg_min_c": "temperature_min_c", "avg_daily_precipitation_mm": "precipitation_mm"}
+
+
+def capital_climate_normals(history: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per country and calendar month over all years: mean highs, lows and rainfall, exact and rounded."""
+    return stored_days(history, daily).groupBy("country_name", F.month("date").alias("month")).agg(
         F.size(F.collect_set(F.year("date"))).alias("years"), F.count("*").alias("days_observed"),
-        round_stat("avg", F.col("temperature_max_c")).alias("avg_max_c"),
-        round_stat("avg", F.col("temperature_min_c")).alias("avg_min_c"),
-        round_stat("avg", F.col("precipitation_mm")).alias("avg_daily_precipitation_mm"))
+        *(round_stat("avg", F.col(measure)).alias(name) for name, measure in NORMALS.items()))
+
+
+def monthly_climate_anomalies(history: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each stored month's means and how far they lie above the country's normals for that calendar month."""
+    months = stored_days(history, daily).groupBy("country_name", F.trunc("date", "month").alias("month")).agg(
+        F.count("*").alias("days_observed"),
+        *(round_stat("avg", F.col(measure)).alias(name) for name, measure in NORMALS.items()))
+    normals = capital_climate_normals(history, daily).select(
+        "country_name", F.col("month").alias("calendar_month"), *(F.col(name).alias(f"normal_{name}") for name in NORMALS))
+
+    def above(name: str) -> Column:
+        """The difference of two rounded means, to two places."""
+        mean, normal = F.col(name), F.col(f"normal_{name}")
+        exact = (mean.try_cast("decimal(20,2)") - normal.try_cast("decimal(20,2)")).cast("double")
+        return F.coalesce(exact, F.round(mean - normal, 2))
+
+    joined = months.withColumn("calendar_month", F.month("month")).join(normals, ["country_name", "calendar_month"])
+    return joined.select("country_name", "month", "days_observed", *NORMALS, above("avg_max_c").alias("anomaly_max_c"),
+                         above("avg_min_c").alias("anomaly_min_c"),
+                         above("avg_daily_precipitation_mm").alias("anomaly_precipitation_mm"))

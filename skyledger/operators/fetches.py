@@ -14,11 +14,13 @@ summary further.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import utc_timestamp
+from skyledger.operators.analytics import missing_day_gaps
 from skyledger.operators.weather_payloads import attempt_succeeded, spread
+from skyledger.sources.tables import MEASURES
 
 
 def attempt_rows(feed: DataFrame) -> DataFrame:
@@ -121,6 +123,46 @@ def duplicate_landings(weather_feed: DataFrame, country_feed: DataFrame) -> Data
         dupes(country_feed, "response_id", "country_feed"))
 
 
+def retry_after_compliance(feed: DataFrame, headers: DataFrame) -> DataFrame:
+    """For every rate-limited attempt, the seconds that the service asked to wait and those until the next attempt.
+
+    The first Retry-After header counts, in whole seconds or as an HTTP date; other values ask for nothing. The next
+    attempt is that with the next higher number, and the earliest of several.
+    """
+    columns = ["fetch_id", "request_id", "run_id", "country_name", "attempt", "fetched_at", "http_status"]
+    attempts = feed.select(*columns).repartition("request_id").dropDuplicates(["request_id", "fetch_id"])
+    later = Window.partitionBy("request_id").orderBy("attempt").rangeBetween(1, Window.unboundedFollowing)
+    limited = attempts.withColumn("next", F.min(F.struct("attempt", "fetched_at")).over(later)).where("http_status = 429")
+    asked = F.get(F.filter("headers", lambda h: F.lower(h["name"]) == "retry-after"), F.lit(0))["value"]
+    asked = headers.select("fetch_id", F.regexp_replace(asked, r"^\s+|\s+$", "").alias("asked"))
+    date = F.regexp_extract("asked", r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun), (\d{2} [A-Z][a-z]{2} \d{4} \d{2}:\d{2}:\d{2}) GMT$", 1)
+    moment = F.try_to_timestamp(F.concat(F.nullif(date, F.lit("")), F.lit(" +0000")), F.lit("dd MMM yyyy HH:mm:ss Z"))
+
+    def seconds(since: str, until: Column) -> Column:
+        return (F.unix_micros(until) - F.unix_micros(since)) / F.lit(1e6)
+
+    wait = F.when(F.col("asked").rlike("^[0-9]+$"), F.col("asked").try_cast("double")).otherwise(
+        F.when(moment.isNotNull(), F.greatest(F.lit(0.0), seconds("fetched_at", moment))))
+    found = limited.join(asked, "fetch_id", "left").select(
+        *columns[:5], wait.alias("asked_seconds"), seconds("fetched_at", F.col("next.fetched_at")).alias("waited_seconds"))
+    return found.withColumn("honoured", F.col("waited_seconds") >= F.col("asked_seconds"))
+
+
+def backfill_requests(countries: DataFrame, daily: DataFrame, first_date: str, as_of: str) -> DataFrame:
+    """The windows that would close every hole between ``first_date`` and five days before ``as_of``, ends included.
+
+    A day is missing if it has no row or no measure. Each country gets one row per run of missing days, found between
+    its stored days and two marks just outside the wanted dates.
+    """
+    first, last = F.lit(first_date).cast("date"), F.date_sub(F.lit(as_of).cast("date"), 5)
+    stored = daily.where(F.col("date").between(first, last) & F.coalesce(*MEASURES).isNotNull()).select("country_name", "date")
+    marks = countries.select("country_name", F.explode(F.array(F.date_sub(first, 1), F.date_add(last, 1))).alias("date"))
+    gaps = missing_day_gaps(stored.join(countries.select("country_name"), "country_name", "left_semi").union(marks))
+    return gaps.join(countries, "country_name").select(
+        "country_name", "latitude", "longitude", F.col("gap_start").alias("start_date"), F.col("gap_end").alias("end_date"),
+        "missing_days")
+
+
 def expected_window(as_of, lookback_days):
     """The inclusive window a run implies: it ends ``as_of`` minus 5 days and
     holds ``lookback_days`` dates."""

@@ -8,7 +8,7 @@ stage, so the only shuffle is the one that removes repeated landings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.payloads import (
@@ -217,13 +217,36 @@ def revision_history(parsed: DataFrame) -> DataFrame:
     the number of distinct measure tuples (NULL equal to NULL), fetches the
     distinct fetch ids, the fetch-time range and the spread of the maximum
     temperature. Only days with more than one version are kept.
+
+    Rows are reduced to one per fetch first, so plain counts take the place of distinct ones.
     """
-    days = parsed.filter(F.col("date").isNotNull())
-    measures = DAILY_COLUMNS[2:]
-    out = (days.groupBy("country_name", "date")
-           .agg(F.count_distinct(F.struct(*measures)).alias("versions"),
-                F.count_distinct("fetch_id").alias("fetches"),
-                F.min("fetched_at").alias("first_fetched_at"),
-                F.max("fetched_at").alias("last_fetched_at"),
-                (F.max("temperature_max_c") - F.min("temperature_max_c")).alias("max_change_max_c")))
+    day, maximum = ["country_name", "date"], F.col("temperature_max_c")
+    values = F.struct(*((F.col(m) + F.lit(0.0)).alias(m) for m in DAILY_COLUMNS[2:]))  # -0.0 equals 0.0
+    fetches = parsed.filter(F.col("date").isNotNull()).groupBy(*day, "fetch_id").agg(
+        F.collect_set(values).alias("values"), F.min("fetched_at").alias("fetched_at"), F.min(maximum).alias("least"),
+        F.max(maximum).alias("greatest"))
+    out = fetches.groupBy(*day).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("values")))).cast("long").alias("versions"),
+        F.count("*").alias("fetches"), F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"), (F.max("greatest") - F.min("least")).alias("max_change_max_c"))
     return out.filter(F.col("versions") > 1)
+
+
+def archive_settling_by_lag(parsed: DataFrame) -> DataFrame:
+    """How many readings of a day, by their age, already had the values of its last reading.
+
+    The last reading of a (country_name, date) has the latest fetched_at, then the higher fetch_id, then the later
+    position. Equal readings of one age are counted together first, so a place that is fetched very often stays small.
+    """
+    measures = DAILY_COLUMNS[2:]
+    fetched = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / 86_400_000_000).cast("int"))
+    readings = parsed.filter(F.col("date").isNotNull()).groupBy(
+        "country_name", "date", F.datediff(fetched, "date").alias("lag_days"), F.struct(*measures).alias("values")).agg(
+        F.count("*").alias("n"), F.max(F.struct("fetched_at", "fetch_id", "position")).alias("latest"))
+    last = F.max(F.struct("latest", "values")).over(Window.partitionBy("country_name", "date"))
+    earlier = readings.withColumn("last", last).select(
+        "lag_days", (F.col("n") - (F.col("latest") == F.col("last.latest")).cast("int")).alias("n"),
+        (F.col("values") == F.col("last.values")).alias("same"))
+    found = earlier.filter("n > 0").groupBy("lag_days").agg(
+        F.sum("n").alias("readings"), F.coalesce(F.sum(F.when(F.col("same"), F.col("n"))), F.lit(0)).alias("settled"))
+    return found.withColumn("settled_share", F.col("settled") / F.col("readings"))

@@ -134,12 +134,19 @@ def raw_weather_upsert(raw_weather: DataFrame, feed: DataFrame,
     usable = attempt_succeeded(F.lit(200), F.col("body"))
     winners = latest_per_key(spread(landed).filter(usable), ["country_name"], ["fetched_at", "fetch_id"],
                              ["fetched_at", "fetch_id"])
+    return merge_replace(raw_weather.select("country_name", "payload", "loaded_at"), payloads_of(landed, winners),
+                         ["country_name"], ["country_name", "payload"], stamp_of(run_ts))
+
+
+def payloads_of(feed: DataFrame, winners: DataFrame) -> DataFrame:
+    """(country_name, payload): the bodies of the winning fetches (country_name, fetched_at, fetch_id), one for each country."""
+    landed = feed.filter(F.col("http_status") == 200).select("country_name", "fetched_at", "fetch_id", "body")
     # The test stands in the aggregate, not in a filter, so that only the bodies of winners are parsed again.
-    won = [landed[c].eqNullSafe(winners[c]) for c in ("country_name", "fetched_at", "fetch_id")]
-    latest = (landed.join(winners, won, "left_semi")
-              .groupBy("country_name").agg(F.max(F.when(usable, F.col("body"))).alias("payload")))
-    return merge_replace(raw_weather.select("country_name", "payload", "loaded_at"), latest, ["country_name"],
-                         ["country_name", "payload"], stamp_of(run_ts))
+    usable = attempt_succeeded(F.lit(200), F.col("body"))
+    names = {name: f"won_{name}" for name in ("country_name", "fetched_at", "fetch_id")}
+    winners, won = winners.withColumnsRenamed(names), [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+    return landed.join(winners, won, "left_semi").groupBy("country_name").agg(
+        F.max(F.when(usable, F.col("body"))).alias("payload"))
 
 
 def raw_country_snapshot(country_feed: DataFrame) -> DataFrame:
@@ -181,7 +188,7 @@ FANOUT_ORDER = ["fetched_at", "fetch_id", "position"]
 FANOUT_VALUES = ["fetched_at", "fetch_id", "position", *MEASURES, "payload", "problem"]
 
 
-def weather_fanout(feed: DataFrame) -> DataFrame:
+def weather_fanout(feed: DataFrame, payloads: bool = True) -> DataFrame:
     """Everything a weather load needs from the feed, in one scan and one parse.
 
     Every status-200 landing is parsed once and exploded into its day rows plus
@@ -195,6 +202,8 @@ def weather_fanout(feed: DataFrame) -> DataFrame:
 
     Repeated landings tie and collapse. Checkpoint the result, so that the raw
     layer, the quarantine and the fact upsert read it instead of the feed.
+    Without ``payloads`` no body is carried along; ``payloads_of`` then fetches
+    those of the winners.
     """
     meta = ["fetch_id", "run_id", "country_name", "fetched_at"]
     landed = spread(feed.filter(F.col("http_status") == 200).select(*meta, "body"))
@@ -228,7 +237,7 @@ def weather_fanout(feed: DataFrame) -> DataFrame:
         "fetched_at", "fetch_id",
         F.when(is_day, day_pos).otherwise(F.lit(-1)).cast("int").alias("position"),
         *measures,
-        F.when(F.col("_slot") == 0, F.col("body")).alias("payload"),
+        F.when((F.col("_slot") == 0) & F.lit(payloads), F.col("body")).alias("payload"),
         F.when(F.col("_slot") == 1, F.col("problem")).alias("problem"),
     ).filter(F.col("kind").isNotNull())
     return latest_per_key(entries, FANOUT_KEYS, FANOUT_ORDER, FANOUT_VALUES)

@@ -80,10 +80,10 @@ def load_countries(wh: Warehouse, country_feed: DataFrame, run_ts) -> None:
     upsert_countries(wh, classified, run_ts)
 
 
-def upsert_raw_weather(wh: Warehouse, fanout: DataFrame, run_ts) -> None:
+def upsert_raw_weather(wh: Warehouse, fanout: DataFrame, weather_feed: DataFrame, run_ts) -> None:
     """Keep the latest successful payload per country in raw_weather."""
-    payloads = fanout.filter(F.col("kind") == "raw").select("country_name", "payload")
-    wh.commit("raw_weather", merge_replace(wh.read("raw_weather"), payloads, ["country_name"],
+    winners = fanout.filter(F.col("kind") == "raw").select("country_name", "fetched_at", "fetch_id")
+    wh.commit("raw_weather", merge_replace(wh.read("raw_weather"), jobs.payloads_of(weather_feed, winners), ["country_name"],
                                            ["country_name", "payload"], _stamp(run_ts)))
 
 
@@ -118,8 +118,8 @@ def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run
     """
     if since is not None:
         weather_feed = jobs.of_runs(weather_feed, jobs.runs_since(run_log, since))
-    fanout = jobs.weather_fanout(weather_feed).checkpoint()
-    upsert_raw_weather(wh, fanout, run_ts)
+    fanout = jobs.weather_fanout(weather_feed, payloads=False).checkpoint()
+    upsert_raw_weather(wh, fanout, weather_feed, run_ts)
     quarantine_malformed_payloads(wh, fanout, run_ts)
     known = reference_countries if reference_countries is not None else wh.read("countries")
     days = jobs.fanout_days(fanout, known)
@@ -130,11 +130,11 @@ def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run
 
 
 def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFrame,
-                 weather_feed: DataFrame, run_log: DataFrame, run_ts=None, seed: dict[str, DataFrame] | None = None,
+                 weather_feed: DataFrame, run_log: DataFrame, run_ts=None, seed: dict[str, DataFrame | str] | None = None,
                  reference_countries: DataFrame | None = None, one_batch: bool = False) -> RunResult:
     """Load the landed feeds into the warehouse, then register views, verify and preview.
 
-    ``seed`` gives the starting state of tables that do not exist yet;
+    ``seed`` gives the starting state of tables that do not exist yet, as rows or as the address of Parquet files;
     ``reference_countries`` overrides the table fact rows are checked against.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -153,7 +153,7 @@ def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFra
 
 def run_window(spark: SparkSession, warehouse_root: str, country_feed: DataFrame, weather_feed: DataFrame,
                run_log: DataFrame, as_of: dt.date, lookback_days: int, run_ts=None,
-               seed: dict[str, DataFrame] | None = None) -> RunResult:
+               seed: dict[str, DataFrame | str] | None = None) -> RunResult:
     """Run the whole load for one window from what the runs with that as-of date landed, leaving all other runs out.
 
     The window holds the ``lookback_days`` dates that end five days before ``as_of``. Weather counts for countries with
@@ -174,8 +174,24 @@ def run_window(spark: SparkSession, warehouse_root: str, country_feed: DataFrame
                         seed, one_batch=True)
 
 
-# Ids made in a run stay below 2 ** 44; the run's id stands above them.
-RUN_ID_SHIFT = 44
+def newest_window(country_feed: DataFrame, run_log: DataFrame) -> tuple[dt.date, int]:
+    """The as-of date and window length of the latest started run that landed a usable country list, else of the latest run."""
+    listed = usable_pages(country_feed).select("run_id", F.lit(True).alias("listed")).distinct()
+    newest = run_log.join(listed, "run_id", "left").orderBy(F.desc_nulls_last("listed"), F.desc("started_at")).first()
+    if newest is None:
+        raise RuntimeError("run_log holds no run")
+    return newest["as_of"], newest["lookback_days"]
+
+
+def register_result(result: RunResult) -> None:
+    """Keep what a run reports as the views ``run_checks``, ``run_warmest`` and ``run_wettest`` of the session."""
+    for name, rows in (("run_checks", result.report), ("run_warmest", result.warmest), ("run_wettest", result.wettest)):
+        rows.checkpoint().createOrReplaceTempView(name)
+
+
+def _id_of(run_id: int, *names: str) -> Column:
+    """An id for a row of a run: a 63-bit hash of the run's id and the columns that tell its rows apart."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(run_id).cast("long"), *names), 1)
 
 
 def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_days: int,
@@ -184,8 +200,8 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
     """Fetch the country list and every valid country's window; land both feeds once.
 
     Returns the landed (country_feed, weather_feed, run_log), read back from
-    storage so later actions never repeat a request; run_log holds this run. Response, fetch and request ids hold
-    the run's id, so several runs can be loaded together. Raises RuntimeError
+    storage so later actions never repeat a request; run_log holds this run. Response, fetch and request ids differ
+    between runs, whatever their ids, so several runs can be loaded together. Raises RuntimeError
     when no page of the country list can be used, before any weather request.
     """
     import time as _time
@@ -195,13 +211,10 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
 
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
-    def in_run(number: Column) -> Column:
-        return F.lit(run_id << RUN_ID_SHIFT).cast("long") + number
-
     country_attempts = http.fetch_json_with_retry(http.country_requests(spark), "url", "params",
                                                   1, transport, sleep)
     country_feed = country_attempts.select(
-        in_run(F.monotonically_increasing_id()).alias("response_id"),
+        _id_of(run_id, "region", "attempt").alias("response_id"),
         F.lit(run_id).cast("long").alias("run_id"), "region", F.lit(0).alias("page"),
         "fetched_at", "http_status", "body")
     country_path = f"{wh.root}/landing/country_feed/run-{run_id}"
@@ -213,8 +226,8 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
     windows = lookback_requests(valid, as_of.isoformat(), lookback_days)
     attempts = http.weather_source(windows, partitions, transport, sleep)
     weather_feed = (attempts.withColumn("run_id", F.lit(run_id).cast("long"))
-                    .withColumn("fetch_id", in_run(F.col("fetch_id")))
-                    .withColumn("request_id", in_run(F.col("request_id")))
+                    .withColumn("fetch_id", _id_of(run_id, "country_name", "attempt"))
+                    .withColumn("request_id", _id_of(run_id, "country_name"))
                     .select(*SCHEMAS["weather_feed"].names))
     weather_path = f"{wh.root}/landing/weather_feed/run-{run_id}"
     weather_feed.write.mode("overwrite").parquet(weather_path)

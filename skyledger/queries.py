@@ -13,10 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import analytics, fetches, quality, reconcile, runs
+from skyledger.operators import analytics, fetches, forecast, neighbours, quality, reconcile, region, runs
 from skyledger.operators import countries as cty
 from skyledger.operators import weather_payloads as wp
-from skyledger.plans import jobs, pipeline, views
+from skyledger.plans import jobs, merge, pipeline, views
 from skyledger.plans.views import VIEW_NAMES
 from skyledger.plans.warehouse import Warehouse, working_warehouse
 from skyledger.sources.tables import read_table
@@ -158,6 +158,32 @@ def capital_climate_normals(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              _t(spark, tables_dir, "daily_weather"))
 
 
+def monthly_climate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much warmer or wetter each stored month was than normal for that country and calendar month."""
+    return analytics.monthly_climate_anomalies(_t(spark, tables_dir, "weather_history"), _t(spark, tables_dir, "daily_weather"))
+
+
+def next_day_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-day forecasts of the maximum temperature over most of 2024, beside what was observed."""
+    return forecast.next_day_temperature_forecast(_t(spark, tables_dir, "weather_history"), _t(spark, tables_dir, "daily_weather"))
+
+
+def neighbour_filled_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days missing inside a country's stored series, with the measures of the nearest country that has them."""
+    return neighbours.neighbour_filled_days(_t(spark, tables_dir, "daily_weather"), _t(spark, tables_dir, "countries"))
+
+
+def region_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region's mean temperature per day after loading all landed weather, weighted by population at the time."""
+    return region.region_daily_temperature(weather_load_job(spark, tables_dir),
+                                           cty.country_change_history(_t(spark, tables_dir, "country_feed")))
+
+
+def backfill_requests(spark: SparkSession, tables_dir: str, first_date: str = "2024-12-01", as_of: str = AS_OF_DATE) -> DataFrame:
+    """The weather windows that would close every hole left after all landed runs."""
+    return fetches.backfill_requests(_t(spark, tables_dir, "countries"), weather_load_job(spark, tables_dir), first_date, as_of)
+
+
 def rolling_7day_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean maximum temperature over the seven days ending each stored day."""
     return analytics.rolling_7day_temperature(_t(spark, tables_dir, "daily_weather"))
@@ -262,6 +288,11 @@ def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                     dedupe=False))
 
 
+def archive_settling_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon after a day the archive's values for it stop changing."""
+    return wp.archive_settling_by_lag(wp.parsed_daily_rows(_t(spark, tables_dir, "weather_feed")))
+
+
 def rebuild_daily_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily rows rebuilt from the stored raw payloads."""
     return wp.rebuild_daily_from_raw(_t(spark, tables_dir, "raw_weather"))
@@ -293,6 +324,11 @@ def rate_limited_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fetches.rate_limited_locations(_t(spark, tables_dir, "weather_feed"))
 
 
+def retry_after_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the attempt after each rate-limited one waited as long as the service asked."""
+    return fetches.retry_after_compliance(_t(spark, tables_dir, "weather_feed"), _t(spark, tables_dir, "fetch_headers"))
+
+
 def duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed responses written more than once, in both feeds."""
     return fetches.duplicate_landings(_t(spark, tables_dir, "weather_feed"),
@@ -339,13 +375,18 @@ def unlogged_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Load jobs: each starts a warehouse from the stored tables, writes what the load changes and returns the new table.
+def _stored(tables_dir: str, names: list[str]) -> dict[str, str]:
+    """The addresses of stored tables; a warehouse lists them instead of copying their rows."""
+    return {name: f"{tables_dir.rstrip('/')}/{name}.parquet" for name in names}
+
+
 def _loaded(spark: SparkSession, tables_dir: str, stored: list[str], load: Callable[[Warehouse], None],
             result: str) -> DataFrame:
     """The table ``result`` after ``load`` wrote to a working warehouse that began with the ``stored`` tables."""
     with working_warehouse(spark) as wh:
-        wh.seed({name: _t(spark, tables_dir, name) for name in stored})
+        wh.seed(_stored(tables_dir, stored))
         load(wh)
-        return wh.read(result).checkpoint()
+        return wh.read(result, lasting=True)
 
 
 def country_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,6 +417,13 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str,
     return weather_load_job(spark, tables_dir, since)
 
 
+def merge_colliding_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """daily_weather after countries whose names differ only in form were merged, with the name each row had before."""
+    with working_warehouse(spark) as wh:
+        wh.seed(_stored(tables_dir, ["countries", "daily_weather"]))
+        return merge.merge_colliding_countries(wh)
+
+
 def malformed_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status-200 responses that cannot be read as a daily series, from the quarantine table."""
     found = wp.malformed_payloads(_t(spark, tables_dir, "weather_feed")).withColumn("loaded_at", F.current_timestamp())
@@ -415,25 +463,28 @@ def refreshed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 STORED = ["countries", "daily_weather", "raw_weather"]
 
 
-def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One run over all landed feeds into a warehouse started from the stored tables; returns the check report."""
+def _window_run(spark: SparkSession, tables_dir: str, as_of: dt.date | None, lookback_days: int) -> DataFrame:
+    """daily_weather after the load of one window, by default the newest run's; views keep the tables and the report."""
     feeds = [_t(spark, tables_dir, name) for name in ["country_feed", "weather_feed", "run_log"]]
+    if as_of is None:
+        as_of, lookback_days = pipeline.newest_window(feeds[0], feeds[2])
     with working_warehouse(spark) as wh:
-        seed = {name: _t(spark, tables_dir, name) for name in STORED}
-        report = pipeline.run_pipeline(spark, wh.root, *feeds, seed=seed).report.checkpoint()
-        views.register_views(spark, wh.read("daily_weather").checkpoint(), wh.read("countries").checkpoint())
-    return report
+        result = pipeline.run_window(spark, wh.root, *feeds, as_of, lookback_days, seed=_stored(tables_dir, STORED))
+        pipeline.register_result(result)
+        daily = wh.read("daily_weather", lasting=True)
+        views.register_views(spark, daily, wh.read("countries", lasting=True))
+    return daily
+
+
+def weather_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest scheduled run for its window, into a warehouse that starts from the stored tables; returns its checks."""
+    _window_run(spark, tables_dir, None, 0)
+    return spark.table("run_checks")
 
 
 def window_run(spark: SparkSession, tables_dir: str, as_of: dt.date = WINDOW_AS_OF, lookback_days: int = 30) -> DataFrame:
     """daily_weather after the whole load for one as-of date and window length."""
-    feeds = [_t(spark, tables_dir, name) for name in ["country_feed", "weather_feed", "run_log"]]
-    with working_warehouse(spark) as wh:
-        seed = {name: _t(spark, tables_dir, name) for name in STORED}
-        pipeline.run_window(spark, wh.root, *feeds, as_of, lookback_days, seed=seed)
-        daily = wh.read("daily_weather").checkpoint()
-        views.register_views(spark, daily, wh.read("countries").checkpoint())
-    return daily
+    return _window_run(spark, tables_dir, as_of, lookback_days)
 
 
 # Streams: each consumes the whole landed table with an available-now trigger, publishes and returns the new table.

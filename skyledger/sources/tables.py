@@ -46,6 +46,9 @@ RAW_WEATHER = _struct(("country_name", _S), ("payload", _S), ("loaded_at", _TS))
 RAW_COUNTRIES = _struct(("run_id", _L), ("response_id", _L), ("page", _I), ("payload", _S),
                         ("loaded_at", _TS))
 
+# Response headers, one row per attempt that got a response.
+FETCH_HEADERS = _struct(("fetch_id", _L), ("headers", T.ArrayType(_struct(("name", _S), ("value", _S)))))
+
 SCHEMAS: dict[str, T.StructType] = {
     "run_log": RUN_LOG,
     "country_feed": COUNTRY_FEED,
@@ -54,6 +57,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "daily_weather": DAILY_WEATHER,
     "weather_history": DAILY_WEATHER,
     "raw_weather": RAW_WEATHER,
+    "fetch_headers": FETCH_HEADERS,
     "raw_countries": RAW_COUNTRIES,
 }
 
