@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.weather_payloads import DAILY_COLUMNS
-from skyledger.plans import jobs
-from skyledger.plans.pipeline import fetch_feeds, run_pipeline, run_window
+from skyledger.plans import jobs, views
+from skyledger.plans.pipeline import fetch_feeds, newest_window, run_pipeline, run_window
 from skyledger.plans.warehouse import Warehouse, months_of
 from skyledger.sources.http import fetch_with_retry
 from skyledger.sources.tables import read_table
@@ -131,7 +131,7 @@ def test_run_without_weather_keeps_stored_days_and_ids_differ_between_runs(spark
         return (200, json.dumps(place)) if "restcountries" in url else (503, "busy")
 
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="skyledger-live-"))
-    feeds = [fetch_feeds(spark, wh, dt.date(2025, 3, 20), 2, run, 2, transport, lambda s: None) for run in (1, 2)]
+    feeds = [fetch_feeds(spark, wh, dt.date(2025, 3, 20), 2, run, 2, transport, lambda s: None) for run in (20250505, 20250506)]
     weather = feeds[0][1].union(feeds[1][1])
     assert weather.select("fetch_id").distinct().count() == weather.count() == 6
     assert weather.select("request_id").distinct().count() == 2
@@ -191,7 +191,7 @@ def test_a_stopped_commit_leaves_the_table_as_it_was(spark, small_dir, monkeypat
     before = as_rows(wh.read("daily_weather"))
     assert before == as_rows(daily)
     with monkeypatch.context() as stopped:
-        stopped.setattr(Warehouse, "_list", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
+        stopped.setattr(Warehouse, "list_entries", lambda *_: (_ for _ in ()).throw(KeyboardInterrupt))
         with pytest.raises(KeyboardInterrupt):
             wh.commit("daily_weather", daily.limit(0))
     assert as_rows(Warehouse(spark, wh.root).read("daily_weather")) == before
@@ -219,3 +219,19 @@ def test_window_run_loads_only_its_runs(spark):
     assert wh.read("daily_weather").count() == 1
     with pytest.raises(RuntimeError, match="no usable country list"):
         run_window(spark, wh.root, *_window_feeds(spark, ["2025-03-14"]), dt.date(2025, 3, 21), 2)
+
+
+def test_scheduled_runs_keep_their_checks_and_previews(spark, small_dir):
+    from skyledger import queries
+
+    stored = read_table(spark, small_dir, "daily_weather")
+    daily = queries.window_run(spark, small_dir)
+    assert spark.table("run_checks").count() == 7
+    assert as_rows(spark.table("run_warmest")) == as_rows(views.top_warmest(daily))
+    assert as_rows(spark.table("run_wettest")) == as_rows(views.top_wettest(daily))
+    assert as_rows(daily.where("date < '2025-01-01'")) == as_rows(stored.where("date < '2025-01-01'"))
+    pages, log = read_table(spark, small_dir, "country_feed"), read_table(spark, small_dir, "run_log")
+    as_of, days = newest_window(pages, log)
+    assert queries.weather_etl_run(spark, small_dir).count() == 7
+    assert days >= 1
+    assert spark.table(views.VIEW_NAMES["period_summary"]).agg(F.max("period_end")).first()[0] <= as_of - dt.timedelta(days=5)

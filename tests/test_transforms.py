@@ -32,8 +32,8 @@ def _coerce(spark, json_values):
 
 
 def test_numeric_coercion(spark):
-    got = _coerce(spark, ["12.5", "7", '"3.14"', "0", "-5.5", "null", "NaN", '"abc"'])
-    assert got == [12.5, 7.0, 3.14, 0.0, -5.5, None, None, None]
+    got = _coerce(spark, ["-273", '"1000"', "null", "0.25", '"n/a"', "NaN", '"-18"', "41"])
+    assert got == [-273.0, 1000.0, None, 0.25, None, None, -18.0, 41.0]
 
 
 def test_coercion_of_odd_elements(spark):
