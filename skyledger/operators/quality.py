@@ -146,19 +146,22 @@ def invalid_measure_rows(daily: DataFrame) -> DataFrame:
             .select("country_name", "date", F.inline("_r")))
 
 
-def constraint_violations(parsed: DataFrame, countries: DataFrame) -> DataFrame:
-    """Parsed daily rows that would break the fact table's constraints.
+def with_violation(parsed: DataFrame, countries: DataFrame) -> DataFrame:
+    """Parsed daily rows with the constraint of the fact table that each one breaks, NULL for good rows.
 
     'null_date' when the date is NULL, else 'unknown_country' when the name is
-    not a stored country (exact match). A run with any row here is refused.
+    not a stored country (exact match).
     """
     known = countries.select("country_name", F.lit(True).alias("_known")).dropDuplicates(
         ["country_name"])
-    tagged = parsed.join(known, "country_name", "left")
     violation = (F.when(F.col("date").isNull(), F.lit("null_date"))
                  .when(F.col("_known").isNull(), F.lit("unknown_country")))
-    return (tagged.select("fetch_id", "position", "run_id", "country_name",
-                          violation.alias("violation"))
+    return parsed.join(known, "country_name", "left").withColumn("violation", violation).drop("_known")
+
+
+def constraint_violations(parsed: DataFrame, countries: DataFrame) -> DataFrame:
+    """Parsed daily rows that would break the fact table's constraints. A run with any row here is refused."""
+    return (with_violation(parsed, countries).select("fetch_id", "position", "run_id", "country_name", "violation")
             .filter(F.col("violation").isNotNull()))
 
 

@@ -252,12 +252,16 @@ def fanout_days(fanout: DataFrame, countries: DataFrame) -> DataFrame:
             .withColumn("_bad", F.col("date").isNull() | F.col("_known").isNull()).drop("_known"))
 
 
+def accepted_days(batches: DataFrame, run_log: DataFrame) -> DataFrame:
+    """The rows of accepted runs among flagged batches, with the time at which each run started."""
+    refused = batches.filter(F.col("_bad")).select("run_id").distinct()
+    return (batches.filter(~F.col("_bad"))
+            .join(F.broadcast(refused), "run_id", "left_anti")
+            .join(F.broadcast(run_log.select("run_id", "started_at")), "run_id"))
+
+
 def accepted_from_batches(batches: DataFrame, run_log: DataFrame) -> DataFrame:
     """The winning row per (country_name, date) over accepted runs of flagged batches."""
-    refused = batches.filter(F.col("_bad")).select("run_id").distinct()
-    accepted = (batches.filter(~F.col("_bad"))
-                .join(F.broadcast(refused), "run_id", "left_anti")
-                .join(F.broadcast(run_log.select("run_id", "started_at")), "run_id"))
-    return latest_per_key(accepted, ["country_name", "date"],
+    return latest_per_key(accepted_days(batches, run_log), ["country_name", "date"],
                           ["started_at", "run_id", "fetched_at", "fetch_id", "position"],
                           MEASURES)

@@ -34,6 +34,22 @@ MALFORMED_PAYLOADS = T.StructType([
 # Names that were merged into another one.
 MERGED_COUNTRIES = T.StructType([
     T.StructField("country_name", T.StringType()), T.StructField("kept_name", T.StringType())])
+_MEASURES = SCHEMAS["daily_weather"].fields[2:7]
+# Parsed days that broke a constraint of daily_weather, and the refused runs that good days were recovered from.
+REFUSED_DAYS = T.StructType([
+    T.StructField("fetch_id", T.LongType()), T.StructField("position", T.IntegerType()),
+    T.StructField("run_id", T.LongType()), T.StructField("country_name", T.StringType()),
+    T.StructField("date", T.DateType()), *_MEASURES, T.StructField("violation", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType())])
+RECOVERED_DAYS = T.StructType([
+    T.StructField("country_name", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("recovered_from", T.LongType())])
+# Every state that each stored day had.
+DAILY_WEATHER_VERSIONS = T.StructType([
+    T.StructField("country_name", T.StringType()), T.StructField("date", T.DateType()),
+    T.StructField("version", T.IntegerType()), *_MEASURES, T.StructField("run_id", T.LongType()),
+    T.StructField("fetch_id", T.LongType()), T.StructField("valid_from", T.TimestampType()),
+    T.StructField("valid_to", T.TimestampType())])
 
 TABLES: dict[str, T.StructType] = {
     "raw_countries": SCHEMAS["raw_countries"],
@@ -43,6 +59,9 @@ TABLES: dict[str, T.StructType] = {
     "country_rejects": COUNTRY_REJECTS,
     "malformed_payloads": MALFORMED_PAYLOADS,
     "merged_countries": MERGED_COUNTRIES,
+    "refused_days": REFUSED_DAYS,
+    "recovered_days": RECOVERED_DAYS,
+    "daily_weather_versions": DAILY_WEATHER_VERSIONS,
 }
 MONTH = "month"
 #: Begins the entry of files that lie outside the warehouse.

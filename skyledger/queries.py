@@ -13,10 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import analytics, fetches, forecast, neighbours, quality, reconcile, region, runs
+from skyledger.operators import analytics, extremes, fetches, forecast, neighbours, quality, reconcile, region, runs
 from skyledger.operators import countries as cty
 from skyledger.operators import weather_payloads as wp
-from skyledger.plans import jobs, merge, pipeline, views
+from skyledger.plans import jobs, merge, pipeline, repair, versions, views
 from skyledger.plans.views import VIEW_NAMES
 from skyledger.plans.warehouse import Warehouse, working_warehouse
 from skyledger.sources.tables import read_table
@@ -28,6 +28,7 @@ AS_OF_DATE = "2025-12-31"
 AS_OF_TIME = "2025-12-31 00:00:00"
 INCREMENTAL_SINCE = "2025-07-01 00:00:00"
 WINDOW_AS_OF = dt.date(2025, 5, 5)
+FIRST_ALERT_DATE = dt.date(2025, 1, 1)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -163,6 +164,16 @@ def monthly_climate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.monthly_climate_anomalies(_t(spark, tables_dir, "weather_history"), _t(spark, tables_dir, "daily_weather"))
 
 
+def warm_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of at least three days that were warm for the country and the time of year."""
+    return extremes.warm_spells(_t(spark, tables_dir, "weather_history"), _t(spark, tables_dir, "daily_weather"))
+
+
+def implausible_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored temperatures far from those of the country's days around them, probably wrong."""
+    return extremes.implausible_temperatures(_t(spark, tables_dir, "weather_history"), _t(spark, tables_dir, "daily_weather"))
+
+
 def next_day_temperature_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-day forecasts of the maximum temperature over most of 2024, beside what was observed."""
     return forecast.next_day_temperature_forecast(_t(spark, tables_dir, "weather_history"), _t(spark, tables_dir, "daily_weather"))
@@ -417,6 +428,21 @@ def incremental_weather_load(spark: SparkSession, tables_dir: str,
     return weather_load_job(spark, tables_dir, since)
 
 
+def repair_refused_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """daily_weather after loading all runs without the rows that break constraints, with the origin of recovered days."""
+    feed, log, countries = (_t(spark, tables_dir, name) for name in ["weather_feed", "run_log", "countries"])
+    with working_warehouse(spark) as wh:
+        wh.seed(_stored(tables_dir, ["daily_weather"]))
+        return repair.repair_refused_runs(wh, feed, log, countries)
+
+
+def daily_weather_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each stored day had as runs were loaded, with the run and fetch that brought it."""
+    state = versions.daily_weather_versions(*(_t(spark, tables_dir, name) for name in [
+        "weather_feed", "daily_weather", "countries", "run_log"]))
+    return _loaded(spark, tables_dir, [], lambda wh: wh.commit("daily_weather_versions", state), "daily_weather_versions")
+
+
 def merge_colliding_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """daily_weather after countries whose names differ only in form were merged, with the name each row had before."""
     with working_warehouse(spark) as wh:
@@ -528,3 +554,13 @@ def fetch_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     with working_warehouse(spark) as wh:
         loads.fetch_counts_stream(feed, f"{wh.root}/stream", f"{wh.root}/offsets").awaitTermination()
         return loads.fetch_counts(spark, f"{wh.root}/stream").checkpoint()
+
+
+def record_heat_stream(spark: SparkSession, tables_dir: str, first_date: dt.date = FIRST_ALERT_DATE) -> DataFrame:
+    """Days reported warmer than any earlier one of that country and calendar month, from the weather feed as a stream."""
+    feed = loads.feed_stream(spark, tables_dir, "weather_feed", "weather_feed.parquet")
+    with working_warehouse(spark) as wh:
+        records = extremes.monthly_records(_t(spark, tables_dir, "weather_history"), _t(spark, tables_dir, "daily_weather"),
+                                           first_date).checkpoint()
+        loads.record_heat_stream(feed, records, first_date, f"{wh.root}/stream", f"{wh.root}/offsets").awaitTermination()
+        return loads.record_heat(records, first_date, f"{wh.root}/stream").checkpoint()
