@@ -473,16 +473,16 @@ def raw_country_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refreshed_period_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The period summary after loading all landed countries and weather.
 
-    Writes both tables (fact references checked against the stored countries), registers the views over them and
-    returns the summary view.
+    Writes the countries and the touched months of daily_weather (references checked against the stored countries),
+    registers the views over both tables and returns the summary view.
     """
-    countries = _t(spark, tables_dir, "countries")
+    country_feed, feed, countries, log = (_t(spark, tables_dir, name) for name in [
+        "country_feed", "weather_feed", "countries", "run_log"])
     with working_warehouse(spark) as wh:
-        wh.commit("countries", jobs.country_load(_t(spark, tables_dir, "country_feed"), countries))
-        wh.commit("daily_weather", jobs.weather_load(_t(spark, tables_dir, "weather_feed"),
-                                                     _t(spark, tables_dir, "daily_weather"), countries,
-                                                     _t(spark, tables_dir, "run_log")))
-        views.register_views(spark, wh.read("daily_weather").checkpoint(), wh.read("countries").checkpoint())
+        wh.seed(_stored(tables_dir, ["daily_weather"]))
+        wh.commit("countries", jobs.country_load(country_feed, countries))
+        pipeline.upsert_daily_weather(wh, jobs.accepted_daily_updates(feed, countries, log), None)
+        views.register_views(spark, wh.read("daily_weather", lasting=True), wh.read("countries", lasting=True))
     return spark.table(VIEW_NAMES["period_summary"])
 
 
