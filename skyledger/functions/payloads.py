@@ -114,11 +114,6 @@ def is_json_number_or_numeric_text(e: Column) -> Column:
             | ((vtype == "STRING") & _as_text(e).rlike(NUMERIC_TEXT)))
 
 
-def numeric_value(e: Column) -> Column:
-    """The double of a JSON number or numeric text; NULL otherwise."""
-    return F.when(is_json_number_or_numeric_text(e), _as_text(e).try_cast("double"))
-
-
 def parse_country_page(body: Column) -> Column:
     """A country-list page as ``array<variant>`` of records; NULL unless the body
     is one JSON array."""
