@@ -201,7 +201,8 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
 
     Returns the landed (country_feed, weather_feed, run_log), read back from
     storage so later actions never repeat a request; run_log holds this run. Response, fetch and request ids differ
-    between runs, whatever their ids, so several runs can be loaded together. Raises RuntimeError
+    between runs, whatever their ids, so several runs can be loaded together. A run id lands once, so
+    what was landed is never replaced: give a run that is started again a new id. Raises RuntimeError
     when no page of the country list can be used, before any weather request.
     """
     import time as _time
@@ -218,7 +219,7 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
         F.lit(run_id).cast("long").alias("run_id"), "region", F.lit(0).alias("page"),
         "fetched_at", "http_status", "body")
     country_path = f"{wh.root}/landing/country_feed/run-{run_id}"
-    country_feed.write.mode("overwrite").parquet(country_path)
+    country_feed.write.parquet(country_path)
     country_feed = spark.read.schema(SCHEMAS["country_feed"]).parquet(country_path)
     if usable_pages(country_feed).isEmpty():
         raise RuntimeError(f"run {run_id} got no usable country list; see {country_path}")
@@ -230,10 +231,10 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
                     .withColumn("request_id", _id_of(run_id, "country_name"))
                     .select(*SCHEMAS["weather_feed"].names))
     weather_path = f"{wh.root}/landing/weather_feed/run-{run_id}"
-    weather_feed.write.mode("overwrite").parquet(weather_path)
+    weather_feed.write.parquet(weather_path)
     weather_feed = spark.read.schema(SCHEMAS["weather_feed"]).parquet(weather_path)
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log_path = f"{wh.root}/landing/run_log/run-{run_id}"
     spark.createDataFrame([(run_id, started, finished, as_of, lookback_days, "succeeded", None)],
-                          SCHEMAS["run_log"]).write.mode("overwrite").parquet(log_path)
+                          SCHEMAS["run_log"]).write.parquet(log_path)
     return country_feed, weather_feed, spark.read.schema(SCHEMAS["run_log"]).parquet(log_path)

@@ -10,6 +10,7 @@ from functools import reduce
 
 import pytest
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,6 +122,9 @@ def test_fetch_feeds_with_fake_transport(spark):
         [("Alpha", 1.0), ("Alpha", 0.01), ("Alpha", 0.12)]
     checks = {r["check_name"]: (r["passed"], r["observed"]) for r in result.report.collect()}
     assert checks["weather_coverage"] == (False, 1)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        fetch_feeds(spark, wh, dt.date(2026, 2, 4), 3, 7, 2, transport, lambda s: None)
+    assert weather_feed.count() == 4
 
 
 def test_run_without_weather_keeps_stored_days_and_ids_differ_between_runs(spark):
