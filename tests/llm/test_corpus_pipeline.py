@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import tempfile
+from collections import Counter
 
 import corpus_pipeline
 from skyledger.llm import decontamination, entities, quality_classifier, simhash
@@ -31,3 +34,21 @@ def test_each_stage_does_its_work(spark, small_dir):
 
 def test_odd_rows_pass(spark, odd_dir):
     assert corpus_pipeline.run(spark, odd_dir).count() > 0
+
+
+def test_a_few_documents_of_every_odd_kind_and_none(spark):
+    # Made-up texts of random letters; the columns after n_chars have names that stages could use themselves.
+    dice = random.Random(5)
+    first, second, passage = (" ".join("".join(dice.choices("abcdefghij", k=6)) for _ in range(n)) for n in (80, 60_000, 30))
+    values = [(1, first), (1, first), (2, None), (3, ""), (4, first), (5, f"{first[:200]} {passage}"), (6, second), (None, "no id")]
+    rows = [(k, text, "en", "made", len(text or ""), 7, "x", 0.5, "y", [1]) for k, text in values]
+    schema = ("doc_id bigint, text string, lang string, source string, n_chars int, text_hash int, Drawn_Again string, "
+              "score double, component_id string, ids array<int>")
+    for documents, expected in ((rows, {1: 2, 2: 1, 6: 1, None: 1}), ([], {})):
+        folder = tempfile.mkdtemp(prefix="corpus-")
+        spark.createDataFrame(documents, schema).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([], "doc_id bigint, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([(1, passage), (2, None)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+        packed = corpus_pipeline.run(spark, folder).collect()
+        assert Counter(r["doc_id"] for r in packed if r["start"] == 0) == expected
+        assert {r["doc_tokens"] for r in packed if r["doc_id"] == 2} <= {1}

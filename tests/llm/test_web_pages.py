@@ -63,8 +63,9 @@ def test_a_key_cannot_be_listed_and_not_listed():
 
 def test_archives_hold_every_page_and_do_not_vary(spark):
     contents = ["x" * 10, None, "é" * 500, "y"]
+    long = "many words " * 300_000
     rows = [(contents[k % 4] if k % 5 else str(k), f"http://a/ü\r\n{k}", k, 1, 2) for k in range(-40, 300)]
-    rows += [("x" * 10, None, None, 1, 2), rows[7]]
+    rows += [("x" * 10, None, None, 1, 2), rows[7], (long, "http://a/long", 400, 1, 2)]
     first: dict[str, int] = {}
     for html, _, page_id, *_ in rows:
         if page_id is not None:
