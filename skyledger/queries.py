@@ -184,15 +184,20 @@ def neighbour_filled_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.neighbour_filled_days(_t(spark, tables_dir, "daily_weather"), _t(spark, tables_dir, "countries"))
 
 
+def _days_after_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """daily_weather as loading all landed runs would leave it, without writing any table."""
+    return jobs.weather_load(*(_t(spark, tables_dir, name) for name in ["weather_feed", "daily_weather", "countries", "run_log"]))
+
+
 def region_daily_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The region's mean temperature per day after loading all landed weather, weighted by population at the time."""
-    return region.region_daily_temperature(weather_load_job(spark, tables_dir),
+    return region.region_daily_temperature(_days_after_load(spark, tables_dir),
                                            cty.country_change_history(_t(spark, tables_dir, "country_feed")))
 
 
 def backfill_requests(spark: SparkSession, tables_dir: str, first_date: str = "2024-12-01", as_of: str = AS_OF_DATE) -> DataFrame:
     """The weather windows that would close every hole left after all landed runs."""
-    return fetches.backfill_requests(_t(spark, tables_dir, "countries"), weather_load_job(spark, tables_dir), first_date, as_of)
+    return fetches.backfill_requests(_t(spark, tables_dir, "countries"), _days_after_load(spark, tables_dir), first_date, as_of)
 
 
 def rolling_7day_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
