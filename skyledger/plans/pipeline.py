@@ -26,6 +26,7 @@ from skyledger.plans import jobs, views
 from skyledger.plans.warehouse import Warehouse, months_of
 from skyledger.session import ensure_rdd_checkpoint_dir
 from skyledger.sources import http
+from skyledger.sources.landed import country_source
 from skyledger.sources.tables import SCHEMAS
 
 
@@ -214,10 +215,8 @@ def fetch_feeds(spark: SparkSession, wh: Warehouse, as_of: dt.date, lookback_day
 
     country_attempts = http.fetch_json_with_retry(http.country_requests(spark), "url", "params",
                                                   1, transport, sleep)
-    country_feed = country_attempts.select(
-        _id_of(run_id, "region", "attempt").alias("response_id"),
-        F.lit(run_id).cast("long").alias("run_id"), "region", F.lit(0).alias("page"),
-        "fetched_at", "http_status", "body")
+    country_feed = country_source(country_attempts.select(
+        "*", _id_of(run_id, "region", "attempt").alias("response_id"), F.lit(run_id).cast("long").alias("run_id")))
     country_path = f"{wh.root}/landing/country_feed/run-{run_id}"
     country_feed.write.parquet(country_path)
     country_feed = spark.read.schema(SCHEMAS["country_feed"]).parquet(country_path)
