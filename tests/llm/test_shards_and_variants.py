@@ -131,3 +131,12 @@ def test_words_are_runs_of_letters(spark):
     found = {r["word"]: r["n"] for r in spelling.frequent(spelling.runs(docs), 6, 1).collect()}
     assert found == {"straße": 3, "strasse": 2}
     assert spelling.runs(empty(spark)).count() == 0
+
+
+def test_spaces_at_the_ends_of_texts_are_tokens_of_their_own(spark):
+    dice = random.Random(11)
+    values = ["a  b ", "   ab ", "abb   ", " ", "a\n", "\na b", *("".join(dice.choice("ab  ") for _ in range(dice.randint(1, 14))) for _ in range(300))]
+    expected = sorted((k - 3 if k < len(values) else -3, *row) for k, row in enumerate(plain_alignment([*values, values[0]])))
+    folder = os.environ["TOKENIZER_DIR"]
+    found = token_alignment.alignment(documents(spark, values), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    assert sorted(map(tuple, found.collect())) == expected
