@@ -16,6 +16,7 @@ from skyledger.operators.weather_payloads import (
     measure_value_coercion,
     parsed_daily_rows,
     ragged_series,
+    unnest_daily_series,
 )
 from tests import helpers
 
@@ -194,3 +195,24 @@ def test_malformed_and_element_kinds(spark):
     assert kinds == [(0, "nan", None), (1, "infinity", math.inf), (2, "numeric_text", 2.5),
                      (3, "other_text", None), (4, "boolean", 1.0), (5, "other", None),
                      (6, "null", None)]
+
+
+def test_usual_and_odd_bodies_give_the_same_days(spark):
+    def body(*highs: str, rest: str = "") -> str:
+        return f'{{"daily": {{"time": ["2025-01-01", 5, "2025-02-30"], "temperature_2m_max": [{", ".join(highs)}]{rest}}}}}'
+
+    # Made-up bodies; those with an odd element are parsed in another way than the others.
+    odd = ', "precipitation_sum": ["x"]'
+    bodies = [body("-0.0", "7"), body("-0.0", "7", rest=odd), body('"Infinity"', "Infinity", '"2.5"', "4"), body("NaN", '"NaN"', "1e999"),
+              body("1") + " {}", "null", "[1]", '{"daily": null}', '{"daily": {"time": "2025-01-01"}}', "", None, body("1")[:-1]]
+    df = spark.createDataFrame(list(enumerate(bodies)), "k int, body string")
+    days = unnest_daily_series(df, "body", ["k"])
+    found = [(r["k"], r["position"], str(r["date"]), str(r["temperature_max_c"])) for r in days.orderBy("k", "position").collect()]
+    highs = [["0.0", "7.0", "None"], ["0.0", "7.0", "None"], ["None", "inf", "2.5"], ["None", "None", "inf"]]
+    assert found == [(k, i, ["2025-01-01", "None", "None"][i], high) for k, row in enumerate(highs) for i, high in enumerate(row)]
+
+
+def test_bodies_are_parsed_once(spark):
+    df = spark.createDataFrame([(1, "{}")], "k int, body string")
+    plan = unnest_daily_series(df, "body", ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count('concat({"documents":[') == 1
