@@ -306,7 +306,7 @@ def revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def archive_settling_by_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How soon after a day the archive's values for it stop changing."""
-    return wp.archive_settling_by_lag(wp.parsed_daily_rows(_t(spark, tables_dir, "weather_feed")))
+    return wp.archive_settling_by_lag(wp.parsed_daily_rows(_t(spark, tables_dir, "weather_feed"), dedupe=False))
 
 
 def rebuild_daily_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.payloads import coerce_measure, parse_weather_body, sunshine_seconds_to_hours
 from skyledger.operators.countries import country_rejects, flatten_countries
 from skyledger.operators.weather_payloads import (
+    archive_settling_by_lag,
     json_body_ok,
     malformed_payloads,
     measure_value_coercion,
@@ -216,3 +217,9 @@ def test_bodies_are_parsed_once(spark):
     df = spark.createDataFrame([(1, "{}")], "k int, body string")
     plan = unnest_daily_series(df, "body", ["k"])._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count('concat({"documents":[') == 1
+
+
+def test_repeated_landings_are_one_reading(spark):
+    feed = helpers.weather_feed(spark, [{"daily": {"time": ["2026-01-01"], "temperature_2m_max": [high]}} for high in (1, 2, 2)])
+    found = archive_settling_by_lag(parsed_daily_rows(feed.unionByName(feed), dedupe=False)).collect()
+    assert [tuple(r) for r in found] == [(4, 2, 1, 0.5)]
