@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.functions.payloads import coerce_measure, parse_weather_body, sunshine_seconds_to_hours
+from skyledger.functions.payloads import coerce_measure, iso_date, parse_weather_body, sunshine_seconds_to_hours
 from skyledger.operators.countries import country_rejects, flatten_countries
 from skyledger.operators.weather_payloads import (
     archive_settling_by_lag,
@@ -231,3 +231,9 @@ def test_revisions_shuffle_the_days_once(spark):
     found = revision_history(parsed_daily_rows(feed.unionByName(feed), dedupe=False))
     assert [(r["versions"], r["fetches"], r["max_change_max_c"]) for r in found.collect()] == [(3, 4, 3.0)]
     assert found._jdf.queryExecution().sparkPlan().toString().count("collect_set") == 0
+
+
+def test_only_whole_valid_dates_count(spark):
+    texts = ["2024-02-29", "2025-02-29", "2025-1-01", "2025-01-01 ", "2025-01-01\n", "0000-01-01", "2025-01-01T00", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    assert [str(r[0]) for r in df.orderBy("k").select(iso_date(F.col("t"))).collect()] == ["2024-02-29"] + ["None"] * 8
