@@ -154,9 +154,12 @@ def with_violation(parsed: DataFrame, countries: DataFrame) -> DataFrame:
     """
     known = countries.select("country_name", F.lit(True).alias("_known")).dropDuplicates(
         ["country_name"])
-    violation = (F.when(F.col("date").isNull(), F.lit("null_date"))
-                 .when(F.col("_known").isNull(), F.lit("unknown_country")))
-    return parsed.join(known, "country_name", "left").withColumn("violation", violation).drop("_known")
+    return parsed.join(known, "country_name", "left").withColumn("violation", violation(F.col("_known").isNotNull())).drop("_known")
+
+
+def violation(known: Column) -> Column:
+    """The constraint that a parsed day breaks, given whether its name is that of a stored country."""
+    return F.when(F.col("date").isNull(), F.lit("null_date")).when(~known, F.lit("unknown_country"))
 
 
 def constraint_violations(parsed: DataFrame, countries: DataFrame) -> DataFrame:

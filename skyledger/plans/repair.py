@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.quality import with_violation
+from skyledger.operators.quality import violation
 from skyledger.operators.upsert import latest_per_key, merge_replace
 from skyledger.operators.weather_payloads import DAILY_COLUMNS, parsed_daily_rows
 from skyledger.plans.jobs import MEASURES, stamp_of
@@ -19,17 +19,28 @@ from skyledger.plans.warehouse import REFUSED_DAYS, Warehouse, months_of
 DAY = ["country_name", "date"]
 
 
-def repaired_days(rows: DataFrame, run_log: DataFrame) -> DataFrame:
+def checked_days(weather_feed: DataFrame, countries: DataFrame) -> DataFrame:
+    """The parsed days of all landings with the constraint that each one breaks, NULL for good rows.
+
+    Only the names of places that are not stored are broadcast, so that the days need no shuffle for this.
+    """
+    unknown = weather_feed.select("country_name").distinct().join(countries, "country_name", "left_anti").withColumn("unknown", F.lit(True))
+    known = F.col("country_name").isNotNull() & F.col("unknown").isNull()
+    return parsed_daily_rows(weather_feed, dedupe=False).join(F.broadcast(unknown), "country_name", "left").withColumn(
+        "violation", violation(known)).drop("unknown")
+
+
+def repaired_days(rows: DataFrame, refused: DataFrame, run_log: DataFrame) -> DataFrame:
     """The winning good row per (country_name, date) over all logged runs, applied in order.
 
     ``rows`` are parsed days with their violation. ``recovered_from`` is the run of a row whose run is refused, else NULL.
     A refused run keeps its own place in the order, so its days never replace what a later run brought.
     """
     # Both broadcasts hold a row for each run at most.
-    refused = rows.where("violation is not null").select("run_id", F.lit(True).alias("refused")).distinct()
     logged = rows.where("violation is null").join(F.broadcast(run_log.select("run_id", "started_at")), "run_id")
-    latest = latest_per_key(logged, DAY, ["started_at", "run_id", "fetched_at", "fetch_id", "position"], [*MEASURES, "run_id"])
-    return latest.join(F.broadcast(refused), "run_id", "left").select(
+    latest = latest_per_key(logged.repartition(*DAY), DAY, ["started_at", "run_id", "fetched_at", "fetch_id", "position"],
+                            [*MEASURES, "run_id"])
+    return latest.join(F.broadcast(refused.withColumn("refused", F.lit(True))), "run_id", "left").select(
         *DAY, *MEASURES, F.when(F.col("refused"), F.col("run_id")).alias("recovered_from"))
 
 
@@ -41,13 +52,14 @@ def repair_refused_runs(wh: Warehouse, weather_feed: DataFrame, run_log: DataFra
     commit, so a run that was stopped can simply start again. A second run changes no measure.
     """
     stamp = stamp_of(run_ts)
-    rows = with_violation(parsed_daily_rows(weather_feed), countries).checkpoint()
-    latest = repaired_days(rows, run_log).checkpoint()
-    months = months_of(latest)
     fetched = ["fetch_id", "position"]
+    rows = checked_days(weather_feed, countries)
+    bad = rows.where("violation is not null").dropDuplicates(fetched).checkpoint()
+    latest = repaired_days(rows, bad.select("run_id").distinct(), run_log).checkpoint()
+    months = months_of(latest)
     wh.commit_together({
         "daily_weather": merge_replace(wh.read("daily_weather", months), latest, DAY, DAILY_COLUMNS, stamp),
-        "refused_days": merge_replace(wh.read("refused_days"), rows.where("violation is not null"), fetched,
+        "refused_days": merge_replace(wh.read("refused_days"), bad, fetched,
                                       REFUSED_DAYS.names[:-1], stamp),
         "recovered_days": merge_replace(wh.read("recovered_days"), latest, DAY, [*DAY, "recovered_from"])
         .where("recovered_from is not null"),

@@ -189,3 +189,12 @@ def test_versions_give_each_past_state(spark, request, folder):
         for before, after in zip(day, day[1:]):
             assert before["valid_to"] == after["valid_from"] and [before[m] for m in MEASURES] != [after[m] for m in MEASURES]
     assert any(len(day) > 2 for day in rows.values())
+
+
+def test_days_are_checked_without_a_shuffle(spark):
+    body = {"daily": {"time": ["2026-01-01", "bad"]}}
+    feed = helpers.weather_feed(spark, [body]).unionByName(helpers.weather_feed(spark, [body], country="Nowhere"))
+    countries = helpers.table(spark, "countries", [("Norvale", "Issen", 1.0, 2.0, 1, 1.0, None)])
+    rows = repair.checked_days(feed, countries).collect()
+    assert {(r["country_name"], r["position"]): r["violation"] for r in rows} == {
+        ("Norvale", 0): None, ("Norvale", 1): "null_date", ("Nowhere", 0): "unknown_country", ("Nowhere", 1): "null_date"}
