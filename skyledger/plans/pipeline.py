@@ -20,7 +20,7 @@ from skyledger.operators import quality
 from skyledger.operators.countries import classified_records, flatten_countries, rejected_rows, usable_pages, valid_rows
 from skyledger.operators.fetches import expected_window, lookback_requests
 from skyledger.operators.runs import unlogged_runs
-from skyledger.operators.upsert import merge_replace
+from skyledger.operators.upsert import latest_per_key, merge_replace
 from skyledger.operators.weather_payloads import DAILY_COLUMNS
 from skyledger.plans import jobs, views
 from skyledger.plans.warehouse import Warehouse, months_of
@@ -81,17 +81,17 @@ def load_countries(wh: Warehouse, country_feed: DataFrame, run_ts) -> None:
     upsert_countries(wh, classified, run_ts)
 
 
-def upsert_raw_weather(wh: Warehouse, fanout: DataFrame, weather_feed: DataFrame, run_ts) -> None:
+def upsert_raw_weather(wh: Warehouse, outcomes: DataFrame, weather_feed: DataFrame, run_ts) -> None:
     """Keep the latest successful payload per country in raw_weather."""
-    winners = fanout.filter(F.col("kind") == "raw").select("country_name", "fetched_at", "fetch_id")
+    order = ["fetched_at", "fetch_id"]
+    winners = latest_per_key(outcomes.filter("ok"), ["country_name"], order, order)
     wh.commit("raw_weather", merge_replace(wh.read("raw_weather"), jobs.payloads_of(weather_feed, winners), ["country_name"],
                                            ["country_name", "payload"], _stamp(run_ts)))
 
 
-def quarantine_malformed_payloads(wh: Warehouse, fanout: DataFrame, run_ts) -> None:
+def quarantine_malformed_payloads(wh: Warehouse, outcomes: DataFrame, run_ts) -> None:
     """Keep status-200 responses that cannot be read as a daily series in quarantine."""
-    flagged = fanout.filter(F.col("kind") == "problem").select("fetch_id", "run_id",
-                                                              "country_name", "problem")
+    flagged = outcomes.filter("problem is not null").select("fetch_id", "run_id", "country_name", "problem").dropDuplicates(["fetch_id"])
     wh.commit("malformed_payloads",
               merge_replace(wh.read("malformed_payloads"), flagged, ["fetch_id"],
                             ["fetch_id", "run_id", "country_name", "problem"], _stamp(run_ts)))
@@ -111,23 +111,24 @@ def load_weather(wh: Warehouse, weather_feed: DataFrame, run_log: DataFrame, run
                  reference_countries: DataFrame | None = None, one_batch: bool = False) -> None:
     """Land payloads, quarantine unreadable ones and upsert the touched months of daily_weather.
 
-    The feed is scanned and parsed once (``jobs.weather_fanout``); the three
-    commits read the checkpointed fan-out. Country references are checked
+    What each fetch holds is found first (``jobs.fetch_outcomes``) and kept, a
+    narrow row for each; the three commits read it, and the days of accepted
+    runs are then parsed straight into the upsert. Country references are checked
     against ``reference_countries``, by default the stored countries table; a
     run breaking NOT NULL or the reference is refused whole. With ``since`` only
     the runs started then or later are read. With ``one_batch`` all rows count as one run.
     """
     if since is not None:
         weather_feed = jobs.of_runs(weather_feed, jobs.runs_since(run_log, since))
-    fanout = jobs.weather_fanout(weather_feed, payloads=False).checkpoint()
-    upsert_raw_weather(wh, fanout, weather_feed, run_ts)
-    quarantine_malformed_payloads(wh, fanout, run_ts)
+    outcomes = jobs.fetch_outcomes(weather_feed).checkpoint()
+    upsert_raw_weather(wh, outcomes, weather_feed, run_ts)
+    quarantine_malformed_payloads(wh, outcomes, run_ts)
     known = reference_countries if reference_countries is not None else wh.read("countries")
-    days = jobs.fanout_days(fanout, known)
     if one_batch:
-        days = days.withColumn("run_id", F.lit(0).cast("long"))
+        weather_feed, outcomes = (rows.withColumn("run_id", F.lit(0).cast("long")) for rows in (weather_feed, outcomes))
         run_log = wh.spark.range(1).select(F.col("id").alias("run_id"), F.current_timestamp().alias("started_at"))
-    upsert_daily_weather(wh, jobs.accepted_from_batches(days, run_log), run_ts)
+    refused = jobs.refused_among(outcomes, known).checkpoint()
+    upsert_daily_weather(wh, jobs.accepted_updates(weather_feed, refused, run_log), run_ts)
 
 
 def run_pipeline(spark: SparkSession, warehouse_root: str, country_feed: DataFrame,
