@@ -122,3 +122,11 @@ def test_time_literal_forms(spark):
     row = spark.range(1).select(*[F.unix_micros(utc_timestamp(f)).alias(f"c{i}")
                                   for i, f in enumerate(forms)]).first()
     assert set(row) == {int(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1e6)}
+
+
+def test_days_go_straight_into_the_load(spark):
+    countries = helpers.table(spark, "countries", [("Norvale", "Issen", 1.0, 2.0, 1, 1.0, T)])
+    feed = helpers.weather_feed(spark, [_body(["2026-01-01"], [1])])
+    latest = jobs.accepted_daily_updates(feed, countries, _run_log(spark, [1]))
+    assert 'concat({"documents":[' in latest._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["temperature_max_c"] for r in latest.collect()] == [1.0]
