@@ -4,7 +4,8 @@ Stored measures are read as decimals with 12 places, summed and divided
 exactly, then rounded half away from zero to two decimals. A group with a value
 that such a decimal does not hold exactly (infinite, beyond 15 digits before
 the point, or with more places) uses the double aggregate, so no value is ever
-left out.
+left out. Usual values, with two places at most, are summed as whole hundredths,
+which takes a small part of the time that decimals need.
 """
 
 from __future__ import annotations
@@ -22,12 +23,25 @@ def as_decimal(c: Column) -> Column:
     return c.try_cast(DECIMAL)
 
 
+def _hundredths(c: Column) -> Column:
+    """A usual value, below ten million and with two places at most, as whole hundredths; NULL for others."""
+    scaled = F.rint(c * F.lit(100.0))
+    return F.when((F.abs(c) < F.lit(1e7)) & (scaled / F.lit(100.0) == c), scaled.cast("long"))
+
+
 def _inexact(c: Column) -> Column:
     """How many values the decimal does not hold exactly."""
-    held = F.coalesce(as_decimal(c).cast("double") == c, F.lit(False))
+    held = F.when(_hundredths(c).isNotNull(), F.lit(True)).otherwise(F.coalesce(as_decimal(c).cast("double") == c, F.lit(False)))
     return F.count_if(c.isNotNull() & ~held)
 
 
+def _total(c: Column) -> Column:
+    """The exact sum of a double column as a decimal; NULL without values."""
+    usual = F.sum(_hundredths(c)).cast("decimal(19,0)") * F.lit("0.01").cast("decimal(2,2)")
+    others = F.sum(F.when(_hundredths(c).isNull(), as_decimal(c)))
+    return F.coalesce(usual + others, usual, others)
+
+
 def _rounded_quotient(total: Column, count: Column) -> Column:
     """``total / count`` rounded half away from zero to 2 places, without rounding the quotient first."""
     hundredths = F.abs(total.try_cast(TOTAL)) * F.lit(100)
@@ -41,12 +55,13 @@ def round_stat(kind: str, c: Column) -> Column:
 
     NULL values are ignored; the result is NULL when the group has none.
     """
-    dec = as_decimal(c)
     if kind == "avg":
-        exact, fallback = _rounded_quotient(F.sum(dec), F.count(dec)), F.avg(c)
-    elif kind in ("sum", "min", "max"):
-        aggregate = {"sum": F.sum, "min": F.min, "max": F.max}[kind]
-        exact, fallback = F.round(aggregate(dec), 2).cast("double"), aggregate(c)
+        exact, fallback = _rounded_quotient(_total(c), F.count(c)), F.avg(c)
+    elif kind == "sum":
+        exact, fallback = F.round(_total(c), 2).cast("double"), F.sum(c)
+    elif kind in ("min", "max"):
+        fallback = {"min": F.min, "max": F.max}[kind](c)
+        exact = F.round(as_decimal(fallback), 2).cast("double")
     else:
         raise ValueError(f"unknown statistic {kind!r}")
     return F.when(_inexact(c) == 0, exact).otherwise(F.round(fallback, 2))
@@ -56,7 +71,6 @@ def round_midpoint_avg(tmax: Column, tmin: Column) -> Column:
     """Mean of (tmax + tmin) / 2 over rows with both values, exact and rounded."""
     both = tmax.isNotNull() & tmin.isNotNull()
     high, low = F.when(both, tmax), F.when(both, tmin)
-    total = F.sum((as_decimal(high) + as_decimal(low)).cast(DECIMAL))
-    exact = _rounded_quotient(total, F.count(high) * 2)
+    exact = _rounded_quotient(_total(high).try_cast(TOTAL) + _total(low).try_cast(TOTAL), F.count(high) * 2)
     return (F.when(_inexact(high) + _inexact(low) == 0, exact)
             .otherwise(F.round(F.avg((high + low) / 2.0), 2)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 import pytest
 
@@ -113,3 +114,19 @@ def test_register_views(tables, spark):
     views.register_views(spark, daily, countries)
     assert spark.sql("SELECT country_name FROM v_most_rainfall LIMIT 1").collect()[0][0] == "Norvale"
     assert spark.table("v_30day_summary").count() == 2
+
+
+def test_hundredths_and_longer_values_add_up_exactly(spark):
+    lows = [0.29, -3.07, 12345678.25, 0.005, 0.000000000001, 9999999.99, None]
+    rows = [("Norvale", D1 + dt.timedelta(days=k), 1.15, low, low, None, None, T) for k, low in enumerate(lows)]
+    daily, values = helpers.table(spark, "daily_weather", rows), [Fraction(repr(low)) for low in lows if low is not None]
+
+    def rounded(value: Fraction) -> float:
+        return float(Fraction(int(value * 100 + Fraction(1, 2)), 100))
+
+    wettest = views.rainfall_ranking(daily)
+    assert [tuple(r) for r in wettest.collect()] == [("Norvale", rounded(sum(values)), rounded(sum(values) / 6), 6)]
+    middle = (sum(values) + 6 * Fraction("1.15")) / 12
+    assert [r["avg_temperature_c"] for r in views.avg_temperature_ranking(daily).collect()] == [rounded(middle)]
+    # Usual values are summed as whole hundredths, not as decimals.
+    assert "as bigint" in wettest._jdf.queryExecution().optimizedPlan().toString()
