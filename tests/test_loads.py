@@ -130,3 +130,22 @@ def test_days_go_straight_into_the_load(spark):
     latest = jobs.accepted_daily_updates(feed, countries, _run_log(spark, [1]))
     assert 'concat({"documents":[' in latest._jdf.queryExecution().optimizedPlan().toString()
     assert [r["temperature_max_c"] for r in latest.collect()] == [1.0]
+
+
+def test_only_bodies_that_could_refuse_a_run_are_parsed_for_it(spark):
+    from skyledger.functions.payloads import may_list_invalid_date
+    long = [str(dt.date(1990, 1, 1) + dt.timedelta(days=k)) for k in range(15_000)]
+    usual = [{"daily_units": {"time": "iso8601"}, **_body(["2026-01-31", "2026-04-30"], [1, 2])}, _body([], []), "cut off",
+             _body([day for day in long if not day.endswith("02-29")], []), '{"daily": {"time" : [ "2026-12-31" ,\n"2026-02-28" ] } }']
+    # Made up for this test: each body lists something that is no date, in a form that is read all the same.
+    broken = [_body(["2026-01-01", "2026-02-30"], []), _body(["2026-04-31"], []), _body(["2026-1-1"], []), _body([None], []), _body([7], []),
+              _body(["0000-13-01"], []), '{"daily": {"\\u0074ime": ["bad"]}}', "{'daily': {'time': ['bad']}}",
+              '{"time": ["2026-01-01"], "daily": {"time": ["2026-01-01", ""]}}']
+    bodies = [*usual, *broken, _body(["2024-02-29"], [])]
+    feed = helpers.weather_feed(spark, bodies).withColumn("run_id", F.col("fetch_id") - 1)
+    countries = helpers.table(spark, "countries", [("Norvale", "Issen", 1.0, 2.0, 1, 1.0, T)])
+    parsed = {r.run_id for r in feed.where(may_list_invalid_date(F.col("body"))).collect()}
+    assert parsed == set(range(len(usual), len(bodies)))
+    refused = {r.run_id for r in jobs.refused_runs(feed, countries).collect()}
+    assert refused == set(range(len(usual), len(bodies) - 1))
+    assert refused == {r.run_id for r in jobs.refused_among(jobs.fetch_outcomes(feed), countries).collect()}
